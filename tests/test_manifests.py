@@ -1,0 +1,28 @@
+"""Manifest listing, profiles and exact splits against DuckDB."""
+
+from __future__ import annotations
+
+import pytest
+
+from folia.plans import manifests as jobs
+from tests.oracle import assert_same
+
+CASES = [
+    ("scan_image_folder", jobs.scan_image_folder, jobs.SCAN_IMAGE_FOLDER_SQL),
+    ("class_counts", jobs.class_counts, jobs.CLASS_COUNTS_SQL),
+    ("class_vocabulary", jobs.class_vocabulary, jobs.CLASS_VOCABULARY_SQL),
+    ("class_extremes", jobs.class_extremes, jobs.CLASS_EXTREMES_SQL),
+    ("class_deficits", jobs.class_deficits, jobs.CLASS_DEFICITS_SQL),
+    ("stratified_split", jobs.stratified_split, jobs.STRATIFIED_SPLIT_SQL),
+    ("split_class_report", jobs.split_class_report, jobs.SPLIT_CLASS_REPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_sql(spark, sf01, name, job, sql):
+    assert_same(job(spark, sf01), sql, sf01)
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_sql_on_odd_rows(spark, odd_dir, name, job, sql):
+    assert_same(job(spark, odd_dir), sql, odd_dir)
