@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # File extensions treated as images, compared case-insensitively.
 IMAGE_EXTENSIONS = ("png", "jpg", "jpeg")
@@ -47,7 +48,7 @@ def normalize_file_uri(path: Column, root: str) -> Column:
             .otherwise(F.concat(F.lit(root), path)))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(labels: pd.Series) -> pd.Series:
     """Unicode NFC form of each string (Spark SQL has no built-in for it)."""
     return labels.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import glob
 import math
 import os
 
 import duckdb
-import numpy as np
-import pandas as pd
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
@@ -23,34 +23,40 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
-    if isinstance(v, (np.floating,)):
-        return _norm(float(v))
-    if isinstance(v, (np.integer,)):
-        return int(v)
+        return round(v, 6) + 0.0
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
-    if isinstance(v, (list, tuple, np.ndarray)):
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     return v
 
 
-def rows(df: pd.DataFrame) -> list[tuple]:
-    out = [tuple(_norm(v) for v in r) for r in df.itertuples(index=False, name=None)]
+def rows(values) -> list[tuple]:
+    out = [tuple(_norm(v) for v in r) for r in values]
     return sorted(out, key=repr)
 
 
 def assert_same(spark_df, sql: str, tables_dir: str) -> None:
     """Equal as multisets of rows, doubles to 6 places, columns by name."""
-    got = spark_df.toPandas()
-    want = duck(tables_dir).sql(sql).df()
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g, w = rows(got), rows(want)
-    assert len(g) == len(w), (len(g), len(w))
-    for a, b in zip(g, w):
+    got_cols = spark_df.columns
+    got = rows(tuple(r) for r in spark_df.collect())
+    rel = duck(tables_dir).sql(sql)
+    want_cols = list(rel.columns)
+    want = rows(rel.fetchall())
+    assert got_cols == want_cols, (got_cols, want_cols)
+    assert len(got) == len(want), (len(got), len(want))
+    for a, b in zip(got, want):
         assert a == b, (a, b)
