@@ -62,13 +62,13 @@ def _unfilter(raw: bytes, height: int, width: int, bpp: int) -> np.ndarray:
     return out.astype(np.uint8)
 
 
-def decode_png(content: bytes) -> np.ndarray:
-    """Decode a complete 8-bit, non-interlaced PNG to ``(h, w, c)`` uint8.
+def _parse_png(content: bytes):
+    """Check a PNG's structure and inflate its pixel stream.
 
     Every chunk's CRC is checked, IHDR must come first and IEND must be
     present, and the compressed stream must end exactly at the expected
-    size, so truncated or corrupted files are rejected. Palette images are
-    expanded to RGB (or RGBA with transparency).
+    size with known scanline filters, so truncated or corrupted files are
+    rejected. Returns ``(width, height, colour, bpp, raw, palette, alpha)``.
     """
     if content is None or not content.startswith(PNG_SIGNATURE):
         raise UndecodableImage("not a PNG")
@@ -85,8 +85,12 @@ def decode_png(content: bytes) -> np.ndarray:
         if header is None and kind != b"IHDR":
             raise UndecodableImage("IHDR is not first")
         if kind == b"IHDR":
+            if length != 13:
+                raise UndecodableImage("bad IHDR")
             header = struct.unpack(">IIBBBBB", body)
         elif kind == b"PLTE":
+            if length % 3:
+                raise UndecodableImage("bad palette")
             palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3)
         elif kind == b"tRNS":
             alpha = np.frombuffer(body, dtype=np.uint8)
@@ -109,10 +113,32 @@ def decode_png(content: bytes) -> np.ndarray:
     if not inflater.eof:
         raise UndecodableImage("compressed data ends early")
     bpp = _PNG_CHANNELS[colour]
+    stride = width * bpp + 1
+    if len(raw) != height * stride:
+        raise UndecodableImage("pixel data has the wrong size")
+    if max(raw[::stride]) > 4:
+        raise UndecodableImage("unknown scanline filter")
+    if colour == 3 and palette is None:
+        raise UndecodableImage("palette image without palette")
+    return width, height, colour, bpp, raw, palette, alpha
+
+
+def png_shape(content: bytes) -> tuple[int, int, int]:
+    """``(height, width, channels)`` of a valid PNG without rebuilding
+    its pixels; palette images count as RGB (RGBA with transparency)."""
+    width, height, colour, bpp, _, _, alpha = _parse_png(content)
+    channels = (4 if alpha is not None else 3) if colour == 3 else bpp
+    return height, width, channels
+
+
+def decode_png(content: bytes) -> np.ndarray:
+    """Decode a complete 8-bit, non-interlaced PNG to ``(h, w, c)`` uint8.
+    Palette images are expanded to RGB (or RGBA with transparency)."""
+    width, height, colour, bpp, raw, palette, alpha = _parse_png(content)
     img = _unfilter(raw, height, width, bpp).reshape(height, width, bpp)
     if colour == 3:
-        if palette is None or int(img.max()) >= len(palette):
-            raise UndecodableImage("bad palette")
+        if int(img.max()) >= len(palette):
+            raise UndecodableImage("bad palette index")
         rgb = palette[img[:, :, 0]]
         if alpha is not None:
             a = np.full(len(palette), 255, dtype=np.uint8)
@@ -146,8 +172,7 @@ def image_shape(content: bytes) -> tuple[int, int, int]:
     """Decoded ``(height, width, channels)`` of a PNG or JPEG, or raise."""
     if content is not None and content.startswith(b"\xff\xd8"):
         return _jpeg_shape(content)
-    img = decode_png(content)
-    return img.shape[0], img.shape[1], img.shape[2]
+    return png_shape(content)
 
 
 def decode_image(content: bytes) -> np.ndarray:

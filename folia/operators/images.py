@@ -334,3 +334,42 @@ def pixel_checksum(data_col: str = "data") -> Column:
     """A position-weighted checksum of pixel bytes for comparisons: a plain
     sum cannot tell a flipped image from the original."""
     return F.xxhash64(F.col(data_col))
+
+
+def decode_rgb(df: DataFrame, content_col: str = "content", size: tuple[int, int] | None = None,
+               method: str = "nearest", scale: float | None = None, offset: float = 0.0,
+               out_col: str | None = None) -> DataFrame:
+    """Decode, convert to RGB and optionally resize in one pass per image;
+    rows whose bytes do not decode are dropped and the bytes column too.
+
+    Without ``scale`` the result is ``data`` bytes (``nearest`` or no
+    resize); with ``scale`` (or a smoothing ``method``) it is
+    ``array<float>`` ``x * scale + offset`` in ``out_col`` (default
+    ``pixels``)."""
+    as_float = scale is not None or (size is not None and method != "nearest")
+    col = out_col or ("pixels" if as_float else "data")
+    fields = SHAPE_FIELDS + [T.StructField(col, T.ArrayType(T.FloatType()) if as_float else T.BinaryType())]
+
+    def run(row):
+        try:
+            img = px.to_rgb(px.decode_image(row[content_col]))
+        except (px.UndecodableImage, ValueError, IndexError):
+            return None
+        if size is not None:
+            img = px.resize(img, size[0], size[1], method)
+        h, w = img.shape[:2]
+        out = {"height": h, "width": w, "channels": 3}
+        if as_float:
+            out[col] = (img.astype(np.float64).reshape(-1) * (1.0 if scale is None else scale)
+                        + offset).astype(np.float32)
+        else:
+            out[col] = np.ascontiguousarray(img, dtype=np.uint8).tobytes()
+        return out
+    return pixel_map(df, run, fields, inputs=[content_col], drop=[content_col], keep_rows=False)
+
+
+def encode_png_files(df: DataFrame, out_col: str = "png") -> DataFrame:
+    """Lossless PNG bytes of each image in ``out_col``."""
+    def run(row):
+        return {out_col: px.encode_png(_image(row))}
+    return pixel_map(df, run, [T.StructField(out_col, T.BinaryType())], inputs=_IMAGE_INPUTS)

@@ -57,3 +57,15 @@ vocabulary AS (
   SELECT label, CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS label_id
   FROM cultivars WHERE in_model
 )"""
+
+
+def corpus_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifest rows with their file bytes in ``content``."""
+    from folia.sources.corpus import corpus_candidates
+    files = leaf_files(spark, tables_dir).select("path", "length", "content")
+    return corpus_candidates(files, LEAF_ROOT).filter(F.col("length") > 0)
+
+
+def image_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifest rows with an image extension and their file bytes."""
+    return corpus_files(spark, tables_dir).filter(is_image_name(F.col("file_name")))
