@@ -373,3 +373,16 @@ def encode_png_files(df: DataFrame, out_col: str = "png") -> DataFrame:
     def run(row):
         return {out_col: px.encode_png(_image(row))}
     return pixel_map(df, run, [T.StructField(out_col, T.BinaryType())], inputs=_IMAGE_INPUTS)
+
+
+def grid_features(df: DataFrame, side: int, grid: int = 4, scale: float = 1 / 255.0,
+                  method: str = "nearest", out_col: str = "features") -> DataFrame:
+    """Image-classifier preprocessing in one pass: resize the RGB image to
+    ``side x side`` ignoring aspect ratio, scale values by ``scale``, then
+    average each channel over a ``grid x grid`` partition of the image,
+    giving ``3 * grid**2`` features in (y, x, c) order."""
+    def run(row):
+        img = px.resize(_image(row), side, side, method).astype(np.float64) * scale
+        pooled = np.einsum("ih,hwc,jw->ijc", px.area_matrix(side, grid), img, px.area_matrix(side, grid))
+        return {out_col: pooled.reshape(-1)}
+    return pixel_map(df, run, [T.StructField(out_col, T.ArrayType(T.DoubleType()))], inputs=_IMAGE_INPUTS)
