@@ -212,3 +212,56 @@ def feature_extraction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
      .write.mode("errorifexists").parquet(out))
     return spark.read.parquet(out)
 
+
+
+def train_resumable(spark: SparkSession, train: DataFrame, valid: DataFrame, vocab: list[str],
+                    checkpoint: str, epochs: int, stop_after: int | None = None,
+                    learning_rate: float = 0.001, seed: int = 0) -> bool:
+    """Train epoch by epoch with a checkpoint after every epoch: the
+    epoch's model, then its record (the record commits the epoch). A call
+    resumes after the last committed epoch, so a stop and a later call
+    neither repeat nor skip epochs. ``stop_after`` stops after that epoch,
+    as an interruption would. Returns True when all epochs are done."""
+    from folia.operators.history import read_history, upsert_latest
+    history_path = join_path(checkpoint, "history")
+    done = read_history(spark, history_path)
+    last = 0 if done is None else (done.agg(F.max("epoch")).first()[0] or 0)
+    weights = None
+    if last:
+        weights = models.load_model(spark, join_path(checkpoint, f"epoch-{last:04d}")).model.weights.toArray()
+    for epoch in range(last + 1, epochs + 1):
+        if stop_after is not None and epoch > stop_after:
+            return False
+        head, rec = models.train_epoch(train, valid, vocab, weights, epoch, learning_rate, seed=seed)
+        models.save_model(spark, head, join_path(checkpoint, f"epoch-{epoch:04d}"))
+        record = spark.createDataFrame(
+            [(rec.epoch, rec.loss, rec.accuracy, rec.val_loss, rec.val_accuracy, rec.elapsed_s)],
+            "epoch int, loss double, accuracy double, val_loss double, val_accuracy double, elapsed_s double")
+        upsert_latest(spark, history_path, record.withColumn("logged_at", F.current_timestamp()),
+                      keys=("epoch",))
+        weights = head.model.weights.toArray()
+    return True
+
+
+def resumable_training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten checkpointed epochs, stopped after epoch 4 and resumed from the
+    checkpoint; the best epoch's model (lowest validation loss, earliest on
+    ties) is saved as the result."""
+    from folia.operators.history import read_history
+    epochs = 10
+    vocab = M.vocabulary_from_catalogue(table(spark, tables_dir, "cultivars"))
+    data = usable_features(spark, tables_dir, "mean_pool", vocab).cache()
+    train, valid = _holdout(data, seed=13)
+    checkpoint = shared_dir(spark, "resumable-training")
+    train_resumable(spark, train, valid, vocab, checkpoint, epochs, stop_after=4, seed=13)
+    train_resumable(spark, train, valid, vocab, checkpoint, epochs, seed=13)
+    history = read_history(spark, join_path(checkpoint, "history")).withColumn("run_id", F.lit(0))
+    best = M.best_epoch(history).select("epoch", "best_epoch")
+    out = history.join(best, "epoch").select(
+        "epoch", "loss", "accuracy", "val_loss", "val_accuracy",
+        (F.col("epoch") == F.col("best_epoch")).alias("is_best"))
+    best_epoch = out.filter("is_best").first()["epoch"]
+    winner = models.load_model(spark, join_path(checkpoint, f"epoch-{best_epoch:04d}"))
+    models.save_model(spark, winner, join_path(checkpoint, "best"))
+    data.unpersist()
+    return out

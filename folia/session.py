@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +36,23 @@ def build_session(master: str | None = None, app_name: str = "folia",
     return builder.getOrCreate()
 
 
+# Folders this process created through ``shared_dir``; only these may be
+# cleared by library code.
+_OWN_FOLDERS: set[str] = set()
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder, read from the session. Only
+    a session without one (a local session) gets a private folder."""
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        base = tempfile.mkdtemp(prefix="folia-")
+        spark.conf.set("spark.checkpoint.dir", base)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
 def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one job's durable output, under the cluster's
     ``spark.checkpoint.dir``.
@@ -43,12 +61,39 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     is read from the session. Only when the session names none (a local
     session) is a private one made and set.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = tempfile.mkdtemp(prefix="folia-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
-    return join_path(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
+    path = join_path(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+    _OWN_FOLDERS.add(path.rstrip("/"))
+    return path
+
+
+def is_own_folder(path: str) -> bool:
+    """True for a folder (or one inside a folder) made by ``shared_dir`` in
+    this process."""
+    path = path.rstrip("/")
+    return any(path == own or path.startswith(own + "/") for own in _OWN_FOLDERS)
+
+
+def filesystem(path: str):
+    """A PyArrow filesystem and the path within it, for local paths and
+    ``file:``, ``hdfs://``, ``s3://`` or ``gs://`` URIs."""
+    from pyarrow import fs
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), local_path(path)
+    if "://" not in path:
+        return fs.LocalFileSystem(), path
+    filesystem_, inner = fs.FileSystem.from_uri(path)
+    return filesystem_, inner
+
+
+def clear_own_folder(path: str) -> None:
+    """Empty a folder this process made with ``shared_dir``. Any other
+    path is refused: library code never deletes what it did not create."""
+    if not is_own_folder(path):
+        raise PermissionError(f"refusing to clear a folder this job did not create: {path}")
+    fsys, inner = filesystem(path)
+    from pyarrow import fs
+    if fsys.get_file_info(inner).type == fs.FileType.Directory:
+        fsys.delete_dir_contents(inner)
 
 
 def join_path(base: str, *parts: str) -> str:
@@ -61,7 +106,7 @@ def join_path(base: str, *parts: str) -> str:
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for code that opens files directly."""
     if path.startswith("file://"):
-        return path[len("file://"):]
+        return urlparse(path).path
     if path.startswith("file:"):
         return path[len("file:"):]
     return path

@@ -18,7 +18,7 @@ from folia.functions.labels import is_hidden_name
 # The fixed schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
-    T.StructField("modification_time", T.TimestampType(), False),
+    T.StructField("modificationTime", T.TimestampType(), False),
     T.StructField("length", T.LongType(), False),
     T.StructField("content", T.BinaryType(), True),
 ])
@@ -27,10 +27,12 @@ MANIFEST_COLUMNS = ["sample_id", "path", "file_name", "label", "length"]
 
 
 def read_file_listing(spark: SparkSession, root: str, glob: str = "*/*") -> DataFrame:
-    """List a corpus folder with the binaryFile source and its fixed schema.
-    ``content`` is only read if a later step selects it."""
+    """List a corpus folder with the binaryFile source and its fixed schema,
+    as ``path, modification_time, length, content``. ``content`` is only
+    read if a later step selects it."""
     return (spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-            .load(root.rstrip("/") + "/" + glob))
+            .load(root.rstrip("/") + "/" + glob)
+            .withColumnRenamed("modificationTime", "modification_time"))
 
 
 def _root(root: str) -> str:
