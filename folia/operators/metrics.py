@@ -51,11 +51,13 @@ def id_to_label(label_id: Column, vocab: Sequence[str]) -> Column:
 
 
 def has_nan(scores: Column) -> Column:
-    return F.exists(scores, lambda x: F.isnan(x))
+    """True when any element is NaN or null (``isnan(null)`` is false in
+    Spark, so nulls are checked explicitly)."""
+    return F.exists(scores, lambda x: x.isNull() | F.isnan(x))
 
 
 def valid_scores(scores: Column) -> Column:
-    """Scores that are present and free of NaN."""
+    """Scores that are present and free of NaN and null elements."""
     return scores.isNotNull() & ~has_nan(scores)
 
 

@@ -152,7 +152,7 @@ def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 STANDARDIZE_FEATURES_SQL = """
 WITH rows AS (
   SELECT vec_id, features FROM feature_rows
-  WHERE extractor = 'mean_pool' AND len(features) = 32 AND len(list_filter(features, lambda x: isnan(x))) = 0
+  WHERE extractor = 'mean_pool' AND len(features) = 32 AND len(list_filter(features, lambda x: x IS NULL OR isnan(x))) = 0
 ),
 cells AS (SELECT vec_id, i, CAST(features[i] AS DOUBLE) AS x FROM rows, range(1, 33) AS t(i)),
 stats AS (SELECT i, avg(x) AS m, var_pop(x) AS v FROM cells GROUP BY i)
