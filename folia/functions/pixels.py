@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import struct
 import zlib
+from functools import lru_cache
 
 import numpy as np
 
@@ -216,12 +217,14 @@ def from_bytes(data: bytes, height: int, width: int, channels: int) -> np.ndarra
 
 # ---- resampling as small matrix products -------------------------------
 
+@lru_cache(maxsize=64)
 def nearest_index(src: int, dst: int) -> np.ndarray:
     """Source index ``floor((i + 0.5) * src / dst)`` in exact integers."""
     i = np.arange(dst)
     return ((2 * i + 1) * src) // (2 * dst)
 
 
+@lru_cache(maxsize=64)
 def area_matrix(src: int, dst: int) -> np.ndarray:
     """``(dst, src)`` weights: each output cell averages the source over
     ``[i * src / dst, (i + 1) * src / dst)``, weighted by overlap."""
@@ -244,10 +247,12 @@ def _kernel_matrix(src: int, dst: int, kernel, support: int) -> np.ndarray:
     return m / m.sum(axis=1, keepdims=True)
 
 
+@lru_cache(maxsize=64)
 def bilinear_matrix(src: int, dst: int) -> np.ndarray:
     return _kernel_matrix(src, dst, lambda d: np.clip(1 - np.abs(d), 0, None), 1)
 
 
+@lru_cache(maxsize=64)
 def bicubic_matrix(src: int, dst: int, a: float = -0.5) -> np.ndarray:
     def cubic(d):
         d = np.abs(d)
@@ -263,7 +268,27 @@ def resize(img: np.ndarray, height: int, width: int, method: str = "nearest") ->
     if method == "nearest":
         return img[nearest_index(h, height)][:, nearest_index(w, width)]
     make = {"area": area_matrix, "bilinear": bilinear_matrix, "bicubic": bicubic_matrix}[method]
-    return np.einsum("ih,hwc,jw->ijc", make(h, height), img.astype(np.float64), make(w, width))
+    return separable(img, make(h, height), make(w, width))
+
+
+@lru_cache(maxsize=256)
+def resize_then_pool(src: int, side: int, grid: int, method: str = "nearest") -> np.ndarray:
+    """``(grid, src)`` weights equal to resizing ``src`` to ``side`` by
+    ``method`` and then area-averaging ``side`` down to ``grid``: both
+    steps are linear, so they fold into one small matrix."""
+    if method == "nearest":
+        step = np.zeros((side, src))
+        step[np.arange(side), nearest_index(src, side)] = 1.0
+    else:
+        step = {"area": area_matrix, "bilinear": bilinear_matrix, "bicubic": bicubic_matrix}[method](src, side)
+    return area_matrix(side, grid) @ step
+
+
+def separable(img: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> np.ndarray:
+    """``rows @ img @ cols.T`` per channel: ``(H, h) x (h, w, c) x (W, w)``
+    gives ``(H, W, c)`` as two matrix products."""
+    tmp = np.tensordot(rows, img.astype(np.float64), axes=(1, 0))
+    return np.tensordot(tmp, cols, axes=(1, 1)).transpose(0, 2, 1)
 
 
 # ---- geometric transforms by inverse mapping ---------------------------

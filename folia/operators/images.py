@@ -382,7 +382,9 @@ def grid_features(df: DataFrame, side: int, grid: int = 4, scale: float = 1 / 25
     average each channel over a ``grid x grid`` partition of the image,
     giving ``3 * grid**2`` features in (y, x, c) order."""
     def run(row):
-        img = px.resize(_image(row), side, side, method).astype(np.float64) * scale
-        pooled = np.einsum("ih,hwc,jw->ijc", px.area_matrix(side, grid), img, px.area_matrix(side, grid))
+        img = _image(row)
+        h, w = img.shape[:2]
+        pooled = px.separable(img, px.resize_then_pool(h, side, grid, method),
+                              px.resize_then_pool(w, side, grid, method)) * scale
         return {out_col: pooled.reshape(-1)}
     return pixel_map(df, run, [T.StructField(out_col, T.ArrayType(T.DoubleType()))], inputs=_IMAGE_INPUTS)

@@ -20,3 +20,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` over the cluster's cores when it has
+    fewer partitions than that (a small input feeding CPU-heavy per-row
+    work); otherwise leave it as it is, adding no shuffle. Hashing a key
+    keeps the placement the same when a task is retried."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, key)
+    return df

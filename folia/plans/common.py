@@ -61,9 +61,10 @@ vocabulary AS (
 
 def corpus_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Manifest rows with their file bytes in ``content``."""
+    from folia.operators.sizing import spread
     from folia.sources.corpus import corpus_candidates
     files = leaf_files(spark, tables_dir).select("path", "length", "content")
-    return corpus_candidates(files, LEAF_ROOT).filter(F.col("length") > 0)
+    return spread(corpus_candidates(files, LEAF_ROOT).filter(F.col("length") > 0), "sample_id")
 
 
 def image_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -144,3 +144,13 @@ def test_preview_halves_with_even_rounding_and_a_white_banner():
     assert small.shape == (8, 8, 3)
     assert (small[:3] == 255).all() and (small[3:] == 0).all()
     assert preview(np.zeros((5, 9, 3), dtype=np.uint8)).shape[:2] == (2, 4)
+
+
+def test_folded_resize_and_pool_equals_the_two_steps():
+    rng = np.random.default_rng(3)
+    img = rng.integers(0, 256, size=(37, 53, 3)).astype(np.uint8)
+    for method in ("nearest", "bilinear"):
+        two_steps = px.separable(px.resize(img, 300, 300, method).astype(float),
+                                 px.area_matrix(300, 4), px.area_matrix(300, 4))
+        folded = px.separable(img, px.resize_then_pool(37, 300, 4, method), px.resize_then_pool(53, 300, 4, method))
+        assert np.allclose(two_steps, folded)
