@@ -48,17 +48,27 @@ def largest_remainder_quotas(counts: DataFrame, fraction: float, n_col: str = "n
     ).drop("_base", "_rem", "_total", "_missing")
 
 
+def stratified_quotas(df: DataFrame, train: float = 0.9, valid_of_rest: float = 0.5,
+                      label_col: str = "label") -> DataFrame:
+    """Per class: ``n``, ``n_train`` and ``n_valid`` of the two stratified
+    cuts (``n_test`` is the rest). Needs only the class counts, so split
+    sizes are known without ranking any row."""
+    counts = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n"))
+    cut1 = largest_remainder_quotas(counts, train, label_col=label_col, out_col="n_train")
+    leftover = cut1.select(label_col, "n", "n_train", (F.col("n") - F.col("n_train")).alias("_m"))
+    cut2 = largest_remainder_quotas(leftover, valid_of_rest, n_col="_m",
+                                    label_col=label_col, out_col="n_valid")
+    return cut2.select(label_col, "n", "n_train", "n_valid")
+
+
 def stratified_split(df: DataFrame, train: float = 0.9, valid_of_rest: float = 0.5,
                      seed: int = 12, id_col: str = "sample_id", label_col: str = "label",
                      split_col: str = "split") -> DataFrame:
     """Two stratified cuts of exact size: ``train`` of all rows, then
     ``valid_of_rest`` of the leftover rows to validation, the rest to test."""
-    counts = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n"))
-    cut1 = largest_remainder_quotas(counts, train, label_col=label_col, out_col="_q_train")
-    leftover = cut1.select(label_col, "_q_train", (F.col("n") - F.col("_q_train")).alias("_m"))
-    cut2 = largest_remainder_quotas(leftover, valid_of_rest, n_col="_m",
-                                    label_col=label_col, out_col="_q_valid")
-    quotas = cut2.select(F.col(label_col).alias("_q_label"), "_q_train", "_q_valid")
+    quotas = stratified_quotas(df, train, valid_of_rest, label_col).select(
+        F.col(label_col).alias("_q_label"), F.col("n_train").alias("_q_train"),
+        F.col("n_valid").alias("_q_valid"))
 
     keyed = df.withColumn("_key", seeded_key(seed, "stratified", F.col(id_col)))
     ranked = seeded_rank(keyed, "_key", by=[label_col], rank_col="_rank", tie_col=id_col)

@@ -96,8 +96,7 @@ def split_class_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     manifest_df = leaf_manifest(spark, tables_dir).filter(
         F.lower(F.substring_index("file_name", ".", -1)).isin("png", "jpg", "jpeg")
         & (F.instr("file_name", ".") > 0))
-    split = splits.stratified_split(manifest_df, 0.9, 0.5, seed=12)
-    return profile.split_class_report(split, target=200)
+    return profile.split_class_report(splits.stratified_quotas(manifest_df, 0.9, 0.5), target=200)
 
 
 SPLIT_CLASS_REPORT_SQL = f"""WITH {IMAGE_MANIFEST_CTE},
@@ -214,8 +213,13 @@ FROM manifest CROSS JOIN (SELECT unnest([1, 2]) AS e)"""
 
 
 def exact_batch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    split = splits.stratified_split(leaf_manifest(spark, tables_dir), 0.9, 0.5, seed=12)
-    return batches.exact_batch_plan(split, max_size=80)
+    """Batch plans of the stratified split's three parts; their sizes follow
+    from the per-class quotas, so no row is ranked."""
+    q = splits.stratified_quotas(leaf_manifest(spark, tables_dir), 0.9, 0.5)
+    sizes = q.agg(F.sum("n_train").alias("train"), F.sum("n_valid").alias("valid"),
+                  F.sum(F.col("n") - F.col("n_train") - F.col("n_valid")).alias("test"))
+    per_split = sizes.unpivot([], ["train", "valid", "test"], "split", "n")
+    return batches.batch_plan_for_sizes(per_split, max_size=80)
 
 
 EXACT_BATCH_PLAN_SQL = f"""WITH {STRATIFIED_SPLIT_CTE},

@@ -69,3 +69,12 @@ def test_batches_and_holdout(spark):
     assert kept.count() == 400
     assert profile.sample_n(df, 30, seed=123).count() == 30
     assert profile.sample_n(df, 300, seed=123).count() == 100
+
+
+def test_report_from_quotas_equals_counting_the_split(spark):
+    df = manifest(spark, {"a": 37, "b": 11, "c": 52, "d": 1, "e": 3})
+    counted = Counter((r["label"], r["split"]) for r in splits.stratified_split(df).collect())
+    report = profile.split_class_report(splits.stratified_quotas(df)).collect()
+    for r in report:
+        assert (r["n_train"], r["n_valid"], r["n_test"]) == tuple(
+            counted[(r["label"], s)] for s in ("train", "valid", "test"))
