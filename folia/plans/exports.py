@@ -82,8 +82,10 @@ def class_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per class: files, rejects by reason, accepted files, mean decoded
     shape, and accepted files that are byte copies of an earlier-listed
     (smaller path) accepted file anywhere in the corpus."""
-    checked = check_corpus(leaf_files(spark, tables_dir), table(spark, tables_dir, "cultivars"),
-                           LEAF_ROOT).cache()
+    staged = join_path(shared_dir(spark, "class-profile"), "checked")
+    check_corpus(leaf_files(spark, tables_dir), table(spark, tables_dir, "cultivars"), LEAF_ROOT) \
+        .write.parquet(staged)
+    checked = spark.read.parquet(staged)
     counts = checked.groupBy("label").agg(
         F.count(F.lit(1)).alias("files"),
         F.count_if(F.col("reason") == "empty").alias("empty"),
@@ -221,10 +223,12 @@ def write_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     back = back.select(F.element_at(parts, -2).alias("label"), F.element_at(parts, -1).alias("file_name"),
                        "content")
     decoded = images.decode_images(back)
-    source = named.select("label", F.col("out_name").alias("file_name"), F.col("data").alias("_source"))
-    both = decoded.join(source, ["label", "file_name"], "left")
+    # Compare digests, so only hashes (not pixels) meet in the join.
+    source = named.select("label", F.col("out_name").alias("file_name"),
+                          F.sha2(F.col("data"), 256).alias("_source"))
+    both = decoded.withColumn("_back", F.sha2(F.col("data"), 256)).join(source, ["label", "file_name"], "left")
     return both.select("label", "file_name", "height", "width",
-                       F.coalesce(F.col("data") == F.col("_source"), F.lit(False)).alias("same"))
+                       F.coalesce(F.col("_back") == F.col("_source"), F.lit(False)).alias("same"))
 
 
 def balanced_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -339,3 +339,34 @@ planned AS (SELECT *, greatest(0, 200 - n) AS d FROM ranked),
 copies AS (SELECT sample_id, label, d // n + CASE WHEN r <= d % n THEN 1 ELSE 0 END AS c FROM planned)
 SELECT sample_id AS source_id, label, CAST(unnest(range(1, c + 1)) AS INTEGER) AS copy_no
 FROM copies WHERE c > 0"""
+
+
+def split_leakage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per class and split of the stratified 90/5/5 split: files, and files
+    whose exact bytes also occur in another split (a copied photo in both
+    training and evaluation inflates the measured accuracy).
+
+    The split is computed on thin rows with a SHA-256 digest of each file;
+    digests in more than one split are found by one aggregation, so a file
+    copied many times is grouped, never paired."""
+    from folia.plans.common import image_files
+    files = image_files(spark, tables_dir).select("sample_id", "label", F.sha2("content", 256).alias("digest"))
+    split = splits.stratified_split(files, 0.9, 0.5, seed=12)
+    leaky = (split.groupBy("digest").agg(F.count_distinct("split").alias("_splits"))
+             .filter(F.col("_splits") > 1).select("digest", F.lit(True).alias("_leaks")))
+    flagged = split.join(leaky, "digest", "left")
+    return flagged.groupBy("label", "split").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(F.coalesce(F.col("_leaks"), F.lit(False))).alias("leaking_files"))
+
+
+IMAGE_STRATIFIED_SPLIT_CTE = STRATIFIED_SPLIT_CTE.replace("FROM manifest", "FROM image_manifest").replace(
+    MANIFEST_CTE, IMAGE_MANIFEST_CTE, 1)
+
+SPLIT_LEAKAGE_CHECK_SQL = f"""WITH {IMAGE_STRATIFIED_SPLIT_CTE},
+digests AS (SELECT substr(path, 21) AS sample_id, sha256(content) AS digest FROM leaf_files),
+image_split AS (SELECT s.sample_id, s.label, s.split, d.digest FROM split s JOIN digests d USING (sample_id)),
+leaky AS (SELECT digest FROM image_split GROUP BY digest HAVING count(DISTINCT split) > 1)
+SELECT label, split, count(*) AS files,
+       count(*) FILTER (WHERE digest IN (SELECT digest FROM leaky)) AS leaking_files
+FROM image_split GROUP BY label, split"""
