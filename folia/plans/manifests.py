@@ -370,3 +370,14 @@ leaky AS (SELECT digest FROM image_split GROUP BY digest HAVING count(DISTINCT s
 SELECT label, split, count(*) AS files,
        count(*) FILTER (WHERE digest IN (SELECT digest FROM leaky)) AS leaking_files
 FROM image_split GROUP BY label, split"""
+
+
+def split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per split of the stratified 90/5/5 split (label null) and per
+    split and class, as one rollup."""
+    split = splits.stratified_split(leaf_manifest(spark, tables_dir), 0.9, 0.5, seed=12)
+    return profile.split_counts(split)
+
+
+SPLIT_COUNTS_SQL = f"""WITH {STRATIFIED_SPLIT_CTE}
+SELECT split, label, count(*) AS n FROM split GROUP BY ROLLUP (split, label) HAVING split IS NOT NULL"""
