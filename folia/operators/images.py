@@ -36,10 +36,19 @@ DATA_FIELD = T.StructField("data", T.BinaryType())
 
 
 def _arrow_column(values: list, field: T.StructField) -> pa.Array:
+    """One output column. Array values are joined into one flat buffer with
+    offsets, far faster than converting each array element by element."""
     arrow_type = to_arrow_schema(T.StructType([field])).field(0).type
-    if isinstance(field.dataType, T.ArrayType):
-        values = [None if v is None else np.asarray(v) for v in values]
-    return pa.array(values, type=arrow_type)
+    if not isinstance(field.dataType, T.ArrayType):
+        return pa.array(values, type=arrow_type)
+    item_type = arrow_type.value_type
+    dtype = item_type.to_pandas_dtype()
+    parts = [np.asarray(v, dtype=dtype) if v is not None else np.empty(0, dtype=dtype) for v in values]
+    offsets = np.zeros(len(parts) + 1, dtype=np.int32)
+    np.cumsum([len(p) for p in parts], out=offsets[1:])
+    flat = pa.array(np.concatenate(parts) if parts else np.empty(0, dtype=dtype), type=item_type)
+    mask = pa.array([v is None for v in values], type=pa.bool_())
+    return pa.ListArray.from_arrays(pa.array(offsets), flat, type=arrow_type, mask=mask)
 
 
 def pixel_map(df: DataFrame, fn: Callable[[dict], dict | None], fields: Sequence[T.StructField],

@@ -139,15 +139,16 @@ def image_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def image_dataset_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """300x300 bilinear RGB float pixels on the 0-255 scale, label ids and a
-    seeded 80/20 training/validation subset."""
+    seeded 80/20 training/validation subset.
+
+    Labels, ids and subsets are settled on thin rows first and joined to the
+    compressed file bytes, so the wide decoded pixels are never shuffled."""
     kept = _decodable(spark, tables_dir).select("sample_id", "label")
     vocab = profile.class_vocabulary(kept)
-    subsets = splits.validation_subset(kept, 0.2, seed=123).select(
-        F.col("sample_id").alias("_s_id"), "subset")
-    rgb = images.decode_rgb(image_files(spark, tables_dir), size=(300, 300), method="bilinear")
-    labelled = encode_labels(rgb, vocab)
-    out = labelled.join(subsets, labelled["sample_id"] == subsets["_s_id"], "inner")
-    return out.select("sample_id", "label", "label_id", "subset", "height", "width", "pixels")
+    subsets = encode_labels(splits.validation_subset(kept, 0.2, seed=123), vocab)
+    files = image_files(spark, tables_dir).select("sample_id", "content")
+    rgb = images.decode_rgb(subsets.join(files, "sample_id"), size=(300, 300), method="bilinear")
+    return rgb.select("sample_id", "label", "label_id", "subset", "height", "width", "pixels")
 
 
 def validation_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
