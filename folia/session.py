@@ -41,16 +41,29 @@ def build_session(master: str | None = None, app_name: str = "folia",
 _OWN_FOLDERS: set[str] = set()
 
 
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, read from the session. Only
-    a session without one (a local session) gets a private folder."""
+    """The cluster's shared checkpoint folder: ``spark.checkpoint.dir`` read
+    from the session, else the context's checkpoint folder. Only a session
+    with neither (a local session, as in tests) gets a private folder, which
+    also becomes its context's checkpoint folder."""
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = tempfile.mkdtemp(prefix="folia-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
-    return base
+    if base:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(base)
+        return base
+    key = id(spark.sparkContext)
+    if key in _LOCAL_ROOTS:
+        return _LOCAL_ROOTS[key]
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    if key not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="folia-")
+        spark.sparkContext.setCheckpointDir(_LOCAL_ROOTS[key])
+    return _LOCAL_ROOTS[key]
 
 
 def shared_dir(spark: SparkSession, purpose: str) -> str:
