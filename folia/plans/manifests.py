@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from folia.operators import batches, manifest, profile, splits
 from folia.plans.common import (
-    IMAGE_MANIFEST_CTE, LEAF_ROOT, MANIFEST_CTE, VOCABULARY_CTE, leaf_files, leaf_manifest, table)
+    IMAGE_MANIFEST_CTE, LEAF_ROOT, MANIFEST_CTE, VOCABULARY_CTE, image_manifest, leaf_files, leaf_manifest, table)
 from folia.sources.corpus import one_folder_below
 
 
@@ -93,9 +93,7 @@ STRATIFIED_SPLIT_SQL = f"WITH {STRATIFIED_SPLIT_CTE} SELECT sample_id, label, sp
 def split_class_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts per class and split after the stratified 90/5/5 split, and the
     images to generate to reach 200 training images per class."""
-    manifest_df = leaf_manifest(spark, tables_dir).filter(
-        F.lower(F.substring_index("file_name", ".", -1)).isin("png", "jpg", "jpeg")
-        & (F.instr("file_name", ".") > 0))
+    manifest_df = image_manifest(spark, tables_dir)
     return profile.split_class_report(splits.stratified_quotas(manifest_df, 0.9, 0.5), target=200)
 
 
