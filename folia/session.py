@@ -11,8 +11,8 @@ from pyspark.sql import SparkSession
 
 # Settings the library relies on: adaptive execution re-plans joins against
 # class-sized tables into broadcasts only when their measured size is small,
-# splits skewed shuffle partitions, and small Arrow batches keep wide image
-# rows within Python worker memory.
+# splits skewed shuffle partitions, and Arrow batches bounded by rows and by
+# bytes keep wide image rows within Python worker memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -20,6 +20,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.ui.enabled": "false",
 }

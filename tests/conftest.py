@@ -30,6 +30,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
+               .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 << 20))
                .config("spark.driver.memory", "8g")
                .config("spark.checkpoint.dir", checkpoints)
                .getOrCreate())
