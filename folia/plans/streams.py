@@ -78,13 +78,33 @@ def write_prediction_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, scored, "prediction-stream", restarts=1)
 
 
-def frame_stream_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed frames, one result per (stream_id, frame_no), missing frames
-    skipped, scored by the saved classifier and appended durably; the query
-    is restarted from its checkpoint once to show nothing repeats."""
-    head = _classifier(spark, tables_dir)
-    frames = S.dedupe_frames(_frames(spark, tables_dir))
+def start_frame_classification(spark: SparkSession, frames_folder: str, model_path: str, out: str,
+                               checkpoint: str, file_pattern: str = "*.parquet",
+                               available_now: bool = False, processing_time: str = "10 seconds"):
+    """The production stream: frames landing in ``frames_folder`` are
+    deduplicated per (stream_id, frame_no), missing ones skipped, turned
+    to RGB, scored once by the classifier saved at ``model_path`` and
+    appended to ``out``. Returns the running query; restart it with the
+    same ``checkpoint`` to resume without repeats or gaps."""
+    head = models.load_model(spark, model_path)
+    frames = S.dedupe_frames(S.read_frame_stream(spark, frames_folder, file_pattern))
     rgb = S.frames_to_rgb(S.drop_missing_frames(frames))
     scored = score_image_table(head, rgb).select("stream_id", "frame_no", "captured_at", "pred_label",
                                                  "confidence")
-    return _run(spark, scored, "frame-classification", restarts=1)
+    return S.write_stream(scored, out, checkpoint, available_now=available_now,
+                          processing_time=processing_time)
+
+
+def frame_stream_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed frames, one result per (stream_id, frame_no), missing frames
+    skipped, scored by a classifier trained on the corpus and saved, and
+    appended durably; the stream is restarted from its checkpoint once to
+    show nothing repeats."""
+    vocab = M.vocabulary_from_catalogue(table(spark, tables_dir, "cultivars"))
+    model_path = train_image_classifier(spark, tables_dir, vocab)
+    base = shared_dir(spark, "frame-classification")
+    out, ckpt = join_path(base, "out"), join_path(base, "checkpoint")
+    for _ in range(2):
+        S.run_to_completion(start_frame_classification(spark, tables_dir, model_path, out, ckpt,
+                                                       FRAME_FILES, available_now=True))
+    return spark.read.parquet(out)

@@ -41,3 +41,20 @@ def read_image_files(spark: SparkSession, root: str, glob: str = "*/*") -> DataF
                 .filter(is_image_name(F.col("file_name"))))
     rows = rows.withColumn("sample_id", F.concat_ws("/", "label", "file_name"))
     return to_rgb(rows, channel_order="bgr")
+
+
+def image_dataset_from_folder(spark: SparkSession, root: str, size: int = 64,
+                              method: str = "nearest") -> DataFrame:
+    """A labelled, resized RGB dataset straight from an image folder tree
+    ``root/<label>/<file>``: image extensions only, undecodable files
+    skipped, ``label_id`` the label's rank among the kept labels by code
+    point, ``data`` ``size x size x 3`` bytes (``nearest``) or
+    ``pixels`` floats (smoothing methods)."""
+    from folia.operators.images import resize_images
+    from folia.operators.labels import encode_labels
+    from folia.operators.profile import class_vocabulary
+    rgb = read_image_files(spark, root)
+    vocab = class_vocabulary(rgb.select("label"))
+    out_col = "data" if method == "nearest" else "pixels"
+    resized = resize_images(rgb, size, size, method, out_col=None if method == "nearest" else out_col)
+    return encode_labels(resized, vocab).select("sample_id", "label", "label_id", out_col)

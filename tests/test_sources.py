@@ -43,3 +43,13 @@ def test_image_source_paths_and_channel_order(spark, tmp_path):
     listing = read_file_listing(spark, "file:" + str(tmp_path)).select("path")
     joined = read_image_files(spark, "file:" + str(tmp_path)).join(listing, "path")
     assert joined.filter(F.col("label") == "a").count() == 2
+
+
+def test_dataset_from_folder(spark, tmp_path):
+    make_tree(tmp_path)
+    from folia.sources.images import image_dataset_from_folder
+    rows = {r["sample_id"]: r for r in image_dataset_from_folder(spark, "file:" + str(tmp_path), size=4).collect()}
+    assert set(rows) == {"a/a (1).png", "a/x+y (2).png", "b/grey (3).png"}
+    assert rows["a/a (1).png"]["label_id"] == 0 and rows["b/grey (3).png"]["label_id"] == 1
+    assert len(rows["a/a (1).png"]["data"]) == 4 * 4 * 3
+    assert bytes(rows["a/a (1).png"]["data"])[:3] == bytes([10, 20, 30])
