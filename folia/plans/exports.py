@@ -20,8 +20,9 @@ from folia.operators.labels import encode_labels
 from folia.operators.sizing import broadcast_if_small
 from folia.plans.common import LEAF_ROOT, corpus_files, image_files, leaf_files, leaf_manifest, table
 from folia.session import clear_own_folder, join_path, shared_dir
-from folia.sinks.files import write_files
-from folia.sources.corpus import corpus_candidates, read_file_listing
+from folia.sinks.files import write_files, write_image_tree, write_tree
+from folia.sinks.tables import read_partitioned, write_partitioned
+from folia.sources.corpus import corpus_candidates, read_tree
 
 # ---- ingest and quarantine -------------------------------------------------
 
@@ -59,9 +60,9 @@ def corpus_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     check_corpus(leaf_files(spark, tables_dir), table(spark, tables_dir, "cultivars"), LEAF_ROOT) \
         .write.parquet(staged)
     checked = spark.read.parquet(staged)
-    (checked.filter(F.col("reason").isNull())
-     .select("sample_id", "path", "file_name", "label", "length", "height", "width", "channels")
-     .write.partitionBy("label").parquet(accepted_path))
+    accepted_rows = checked.filter(F.col("reason").isNull()).select(
+        "sample_id", "path", "file_name", "label", "length", "height", "width", "channels")
+    write_partitioned(accepted_rows, accepted_path, ["label"])
     checked.filter(F.col("reason").isNotNull()).select(*INGEST_COLUMNS, "path").write.parquet(rejects_path)
     accepted = read_partitioned(spark, accepted_path, ["label"]).select(
         "sample_id", "label", "length", "height", "width", "channels", F.lit(None).cast("string").alias("reason"))
@@ -69,15 +70,6 @@ def corpus_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accepted.unionByName(rejects)
 
 
-def read_partitioned(spark: SparkSession, path: str, string_columns: list[str]) -> DataFrame:
-    """Read a table written with ``partitionBy``, keeping partition values
-    as the exact strings written (no number or date inference)."""
-    sample = spark.read.option("basePath", path).parquet(path)
-    fields = [f for f in sample.schema.fields if f.name not in string_columns]
-    schema = T.StructType(fields + [T.StructField(c, T.StringType()) for c in string_columns])
-    return spark.read.schema(schema).parquet(path)
-
-
 def class_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per class: files, rejects by reason, accepted files, mean decoded
     shape, and accepted files that are byte copies of an earlier-listed
@@ -133,7 +125,7 @@ def write_split_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     partitioned by split and label, read back."""
     split = splits.per_class_split(leaf_manifest(spark, tables_dir), train=0.8, seed=0)
     out = join_path(shared_dir(spark, "split-dataset"), "dataset")
-    split.select("sample_id", "length", "split", "label").write.partitionBy("split", "label").parquet(out)
+    write_partitioned(split.select("sample_id", "length", "split", "label"), out, ["split", "label"])
     return read_partitioned(spark, out, ["split", "label"]).select("sample_id", "label", "split", "length")
 
 
@@ -143,24 +135,14 @@ def export_split_tree(spark: SparkSession, tables_dir: str, out: str, seed: int
     ``floor(0.8 n)`` seeded picks train. Returns the written files."""
     files = image_files(spark, tables_dir)
     split = splits.per_class_split(files, train=0.8, seed=seed, names=("training", "testing"))
-    rel = F.concat_ws("/", "split", "label", "file_name")
-    written = write_files(split.withColumn("_rel", rel), out, "_rel", "content")
-    written.write.parquet(out + "-written")
+    write_tree(split, out, ["split", "label"], "file_name", "content").write.parquet(out + "-written")
     return spark.read.parquet(out + "-written")
 
 
 def read_split_tree(spark: SparkSession, out: str) -> DataFrame:
-    """A split tree read back with the binary file source: ``split``,
-    ``label``, ``file_name``, ``sample_id`` (label/file), ``length`` and
-    the lazily read ``content``."""
-    listing = read_file_listing(spark, out, "*/*/*")
-    prefix = out.rstrip("/") + "/"
-    rel = F.regexp_replace(F.col("path"), r"^file:(//)?", "")
-    local_prefix = prefix[len("file:"):] if prefix.startswith("file:") else prefix
-    parts = F.split(F.substring(rel, len(local_prefix) + 1, 1 << 30), "/")
-    return listing.select(F.element_at(parts, 1).alias("split"), F.element_at(parts, 2).alias("label"),
-                          F.element_at(parts, 3).alias("file_name"), "length", "content").withColumn(
-        "sample_id", F.concat_ws("/", "label", "file_name"))
+    """An exported split tree read back: ``split``, ``label``,
+    ``file_name``, ``sample_id`` (label/file), ``length``, ``content``."""
+    return read_tree(spark, out, ["split", "label"])
 
 
 def split_tree_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,7 +179,7 @@ def training_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
             .unionByName(valid_px.select(*cols, F.lit("validation").alias("role"))))
     feed = encode_labels(feed, vocab, one_hot=True)
     feed_path = join_path(base, "feed")
-    feed.write.partitionBy("role").parquet(feed_path)
+    write_partitioned(feed, feed_path, ["role"])
     return read_partitioned(spark, feed_path, ["role"]).select(
         "sample_id", "role", "batch_id", "label_id", "one_hot")
 
@@ -212,20 +194,14 @@ def write_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded RGB images stored losslessly as ``<label>/aug-<stem>.png``
     in an emptied output folder; read back and compared with the input."""
     rgb = images.decode_rgb(corpus_files(spark, tables_dir))
-    named = rgb.withColumn("out_name", F.concat(F.lit("aug-"), _stem(F.col("file_name")), F.lit(".png")))
     out = join_path(shared_dir(spark, "generated"), "images")
     clear_own_folder(out)
-    pngs = images.encode_png_files(named).withColumn("_rel", F.concat_ws("/", "label", "out_name"))
-    write_files(pngs, out, "_rel", "png").write.parquet(out + "-written")
-
-    back = read_file_listing(spark, out, "*/*")
-    parts = F.split(F.col("path"), "/")
-    back = back.select(F.element_at(parts, -2).alias("label"), F.element_at(parts, -1).alias("file_name"),
-                       "content")
-    decoded = images.decode_images(back)
+    write_image_tree(rgb, out, prefix="aug-").write.parquet(out + "-written")
+
+    decoded = images.decode_images(read_tree(spark, out, ["label"]))
     # Compare digests, so only hashes (not pixels) meet in the join.
-    source = named.select("label", F.col("out_name").alias("file_name"),
-                          F.sha2(F.col("data"), 256).alias("_source"))
+    source = rgb.select("label", F.concat(F.lit("aug-"), _stem(F.col("file_name")), F.lit(".png")).alias("file_name"),
+                        F.sha2(F.col("data"), 256).alias("_source"))
     both = decoded.withColumn("_back", F.sha2(F.col("data"), 256)).join(source, ["label", "file_name"], "left")
     return both.select("label", "file_name", "height", "width",
                        F.coalesce(F.col("_back") == F.col("_source"), F.lit(False)).alias("same"))

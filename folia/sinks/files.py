@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folia.session import filesystem
@@ -48,3 +50,22 @@ def write_files(df: DataFrame, out: str, path_col: str, bytes_col: str) -> DataF
                 [pa.array(rels, pa.string()), pa.array([len(b) for b in blobs], pa.int64())],
                 names=["relative_path", "length"])
     return df.select(path_col, bytes_col).mapInArrow(run, WRITTEN_SCHEMA)
+
+
+def write_tree(df: DataFrame, out: str, folders: Sequence[str], name_col: str, bytes_col: str) -> DataFrame:
+    """Write each row's bytes to ``out/<folder values...>/<name>``, one
+    folder level per column in ``folders`` (e.g. split and label). Lazy,
+    like ``write_files``."""
+    rel = F.concat_ws("/", *[F.col(c) for c in folders], F.col(name_col))
+    return write_files(df.withColumn("_relative", rel), out, "_relative", bytes_col)
+
+
+def write_image_tree(images: DataFrame, out: str, label_col: str = "label", name_col: str = "file_name",
+                     prefix: str = "aug-") -> DataFrame:
+    """Store RGB image rows losslessly as ``out/<label>/<prefix><stem>.png``
+    (the stem is the name without its extension). Lazy, like
+    ``write_files``; returns the written files."""
+    from folia.operators.images import encode_png_files
+    stem = F.regexp_replace(F.col(name_col), r"\.[^./]*$", "")
+    named = encode_png_files(images).withColumn("_png_name", F.concat(F.lit(prefix), stem, F.lit(".png")))
+    return write_tree(named, out, [label_col], "_png_name", "png")

@@ -76,3 +76,18 @@ def one_folder_below(files: DataFrame, root: str) -> DataFrame:
             .select(rel.alias("sample_id"), parts.alias("_parts"), "length")
             .filter((F.size("_parts") == 2) & (F.length(F.element_at("_parts", 1)) > 0))
             .select("sample_id", F.element_at("_parts", 1).alias("label"), "length"))
+
+
+def read_tree(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+    """Files exactly ``len(folders) + 1`` levels below ``root``, naming each
+    folder level (e.g. ``["split", "label"]``): those columns,
+    ``file_name``, ``sample_id`` (last folder and file name), ``path``,
+    ``length`` and the lazily read ``content``."""
+    listing = read_file_listing(spark, root, "/".join(["*"] * (len(folders) + 1)))
+    parts = F.split(F.col("path"), "/")
+    depth = len(folders) + 1
+    cols = [F.element_at(parts, -depth + i).alias(name) for i, name in enumerate(folders)]
+    out = listing.select(*cols, F.element_at(parts, -1).alias("file_name"), "path", "length", "content")
+    last = folders[-1] if folders else None
+    sample = F.concat_ws("/", F.col(last), F.col("file_name")) if last else F.col("file_name")
+    return out.withColumn("sample_id", sample)
