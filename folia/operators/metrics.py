@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A vocabulary is embedded in expressions; beyond this size use a join.
-MAX_VOCABULARY = 100_000
+# A model vocabulary is embedded in expressions as literals; larger label
+# sets belong in a table joined with ``folia.operators.labels.encode_labels``.
+MAX_VOCABULARY = 10_000
 
 
 def vocabulary_from_catalogue(catalogue: DataFrame, label_col: str = "label",
