@@ -67,7 +67,7 @@ def head_training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     vocab = M.vocabulary_from_catalogue(table(spark, tables_dir, "cultivars"))
     data = usable_features(spark, tables_dir, "mean_pool", vocab)
     train, holdout = _holdout(data, seed=7)
-    head = models.fit_classifier(train, vocab, seed=7, max_iter=200,
+    head = models.fit_classifier(train, vocab, seed=7, max_iter=100,
                                  preprocessing={"features": "mean_pool", "size": FEATURE_SIZE})
     path = shared_dir(spark, "head-model")
     models.save_model(spark, head, path)
@@ -89,7 +89,7 @@ def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     vocab = M.vocabulary_from_catalogue(table(spark, tables_dir, "cultivars"))
     data = usable_features(spark, tables_dir, "mean_pool", vocab)
     train, _ = _holdout(data, seed=7)
-    head = models.fit_classifier(train, vocab, seed=7, max_iter=200,
+    head = models.fit_classifier(train, vocab, seed=7, max_iter=100,
                                  preprocessing={"features": "mean_pool", "size": FEATURE_SIZE})
     path = shared_dir(spark, "saved-model")
     before = models.predict(head, train).select("sample_id", F.col("pred_label").alias("pred_before"))
@@ -179,7 +179,9 @@ def train_image_classifier(spark: SparkSession, tables_dir: str, vocab: list[str
     labelled = rgb.withColumn("label_id", M.label_to_id(F.col("label"), vocab)).filter(
         F.col("label_id").isNotNull())
     feats = image_features(labelled, spec).select("features", "label_id")
-    head = models.fit_classifier(feats, vocab, seed=0, max_iter=100, preprocessing=dict(spec),
+    # Each optimizer iteration is a distributed pass; 40 L-BFGS iterations
+    # settle a softmax head over 48 pooled features.
+    head = models.fit_classifier(feats, vocab, seed=0, max_iter=40, preprocessing=dict(spec),
                                  n_features=3 * spec["grid"] ** 2)
     path = shared_dir(spark, "image-classifier")
     models.save_model(spark, head, path)
