@@ -52,6 +52,7 @@ def test_previews_have_banners(spark, sf01):
 
 
 def _log(rows):
+    """Made-up epoch records: (run_id, epoch, val_loss, minutes after a start)."""
     t0 = dt.datetime(2026, 6, 1)
     return pa.table({
         "run_id": pa.array([r[0] for r in rows], pa.int64()), "epoch": pa.array([r[1] for r in rows], pa.int32()),
@@ -77,6 +78,7 @@ def test_upsert_is_idempotent_in_any_grouping(spark, tmp_path):
 
 
 def test_chains_follow_links_to_the_first_run(spark):
+    # Made-up runs: a chain 4 -> 3 -> 2 -> 1, a link to a missing run, a lone run.
     runs = spark.createDataFrame([(1, None), (2, 1), (3, 2), (4, 3), (5, 99), (6, None)],
                                  "run_id bigint, resumed_from bigint")
     epochs = spark.createDataFrame([(1, 5), (2, 3), (3, 2), (4, 1), (5, 7)], "run_id bigint, n bigint")

@@ -16,6 +16,7 @@ SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[Healt
 
 
 def manifest(spark, counts):
+    # Made-up manifest rows: one file name per index in each class.
     rows = [(f"{label}/{i}.png", label) for label, n in counts.items() for i in range(n)]
     return spark.createDataFrame(rows, "sample_id string, label string")
 

@@ -12,6 +12,7 @@ from folia.sources.images import read_image_files
 
 
 def make_tree(root):
+    """A made-up image folder tree: two classes, names with a space and '+'."""
     rgb = np.array([[[10, 20, 30], [40, 50, 60]]], dtype=np.uint8)
     (root / "a").mkdir()
     (root / "b").mkdir()

@@ -11,6 +11,7 @@ from folia.operators import augment, batches, profile, splits
 
 
 def manifest(spark, counts: dict[str, int]):
+    # Made-up manifest rows: one file name per index in each class.
     rows = [(f"{label}/{label} ({i}).png", label) for label, n in counts.items() for i in range(n)]
     return spark.createDataFrame(rows, "sample_id string, label string")
 
