@@ -83,3 +83,26 @@ def run_to_completion(query: StreamingQuery, timeout_s: float = 3600) -> None:
         query.stop()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+def read_image_frame_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 64) -> DataFrame:
+    """Frames landed as image files ``folder/<stream_id>/<frame_no>.<ext>``
+    (PNG or JPEG), decoded by Spark's ``image`` source into the frame
+    schema: ``stream_id`` is the camera folder, ``frame_no`` the number in
+    the file name, ``captured_at`` and ``arrived_at`` are null (image files
+    carry no times), bytes stay in the source's B, G, R(, A) order.
+    Undecodable files arrive as frames with an empty ``data`` and height
+    -1, as undecodable camera reads do."""
+    from pyspark.ml.image import ImageSchema
+    raw = (spark.readStream.format("image").schema(ImageSchema.imageSchema)
+           .option("maxFilesPerTrigger", max_files_per_trigger)
+           .load(folder.rstrip("/") + "/*"))
+    parts = F.split(F.col("image.origin"), "/")
+    name = F.element_at(parts, -1)
+    return raw.select(
+        F.url_decode(F.replace(F.element_at(parts, -2), F.lit("+"), F.lit("%2B"))).alias("stream_id"),
+        F.regexp_extract(name, r"(\d+)", 1).cast("bigint").alias("frame_no"),
+        F.lit(None).cast("timestamp").alias("captured_at"),
+        F.lit(None).cast("timestamp").alias("arrived_at"),
+        F.col("image.height").alias("height"), F.col("image.width").alias("width"),
+        F.col("image.nChannels").alias("channels"), F.col("image.data").alias("data"))

@@ -91,3 +91,22 @@ def test_streamed_scores_equal_batch_scores(spark, tiny_tables, tmp_path):
     assert rows == {(r["frame_no"], r["pred_label"], round(r["confidence"], 9)) for r in batch.collect()}
     assert len(rows) == 3 and all(label in vocab for _, label, _ in rows)
     assert got.filter(F.col("confidence") <= 0).count() == 0
+
+
+def test_image_file_frames_stream(spark, tmp_path):
+    from folia.functions.pixels import encode_png
+    cam = tmp_path / "frames" / "cam-7"
+    cam.mkdir(parents=True)
+    # Made-up camera frames: two PNG files and one broken file.
+    rgb = np.array([[[10, 20, 30], [40, 50, 60]]], dtype=np.uint8)
+    (cam / "000001.png").write_bytes(encode_png(rgb))
+    (cam / "000002.png").write_bytes(encode_png(rgb[:, ::-1]))
+    (cam / "000003.png").write_bytes(b"broken")
+    base = shared_dir(spark, "image-frames")
+    out, ckpt = join_path(base, "out"), join_path(base, "ckpt")
+    frames = S.read_image_frame_stream(spark, str(tmp_path / "frames"))
+    rgb_frames = S.frames_to_rgb(S.drop_missing_frames(frames)).select("stream_id", "frame_no", "data")
+    S.run_to_completion(S.write_stream(rgb_frames, out, ckpt))
+    rows = {r["frame_no"]: r for r in spark.read.parquet(out).collect()}
+    assert set(rows) == {1, 2} and rows[1]["stream_id"] == "cam-7"
+    assert bytes(rows[1]["data"]) == bytes([10, 20, 30, 40, 50, 60])
