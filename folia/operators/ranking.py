@@ -13,7 +13,6 @@ tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,32 +20,40 @@ from pyspark.sql import functions as F
 BUCKET_HEX_DIGITS = 3
 
 
+def _group_key(col: str):
+    """A null-free string standing exactly for a group value: null and each
+    value map to different keys, so plain equality joins on it."""
+    c = F.col(col)
+    return F.concat(F.when(c.isNull(), F.lit("\u0001")).otherwise(F.lit("\u0002")),
+                    F.coalesce(c.cast("string"), F.lit("")))
+
+
 def seeded_rank(df: DataFrame, key_col: str, by: Sequence[str] = (),
                 rank_col: str = "rank", tie_col: str | None = None,
                 total_col: str | None = None) -> DataFrame:
     """Add ``rank_col``: 1-based position of each row ordered by the hex key
     ``key_col`` (then ``tie_col``) within groups of ``by``. With ``total_col``
-    the group's row count is added too, read from the same small table."""
+    the group's row count is added too, read from the same small table.
+
+    The window and the join with the offsets use the same null-free keys
+    ``(groups..., bucket)``, so the join can reuse the window's partitioning
+    when the offsets are too large to broadcast."""
     by = list(by)
+    groups = [f"_g{i}" for i in range(len(by))]
     bucket = F.conv(F.substring(F.col(key_col), 1, BUCKET_HEX_DIGITS), 16, 10).cast("int")
     keyed = df.withColumn("_bucket", bucket)
+    for g, c in zip(groups, by):
+        keyed = keyed.withColumn(g, _group_key(c))
 
-    counts = keyed.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    extra = [F.sum("_n").over(Window.partitionBy(*by)).alias(total_col)] if total_col else []
-    offsets = counts.select(
-        *[F.col(c).alias(f"_o_{c}") for c in by],
-        F.col("_bucket").alias("_o_bucket"),
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        *extra,
-    )
+    counts = keyed.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    extra = [F.sum("_n").over(Window.partitionBy(*groups)).alias(total_col)] if total_col else []
+    offsets = counts.select(*groups, "_bucket",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"), *extra)
 
     order = [F.col(key_col)] + ([F.col(tie_col)] if tie_col else [])
-    inside = Window.partitionBy(*by, "_bucket").orderBy(*order)
+    inside = Window.partitionBy(*groups, "_bucket").orderBy(*order)
     ranked = keyed.withColumn("_inside", F.row_number().over(inside))
-
-    conds = [ranked["_bucket"] == offsets["_o_bucket"]]
-    conds += [ranked[c].eqNullSafe(offsets[f"_o_{c}"]) for c in by]
-    joined = ranked.join(offsets, reduce(lambda a, b: a & b, conds), "inner")
+    joined = ranked.join(offsets, [*groups, "_bucket"], "inner")
     return joined.withColumn(rank_col, (F.col("_offset") + F.col("_inside")).cast("bigint")).drop(
-        "_bucket", "_inside", "_offset", "_o_bucket", *[f"_o_{c}" for c in by])
+        "_bucket", "_inside", "_offset", *groups)
