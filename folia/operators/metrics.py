@@ -94,11 +94,11 @@ def dedupe_logged(df: DataFrame, id_col: str = "score_id") -> DataFrame:
 
 def clean_scores(score_log: DataFrame, vocab: Sequence[str]) -> DataFrame:
     """Deduplicated score rows with a known label and usable scores, with
-    ``true_id`` and ``pred_id``."""
-    deduped = dedupe_logged(score_log)
-    return (deduped
+    ``true_id`` and ``pred_id``. Copies share their validity, so unusable
+    rows are dropped before the deduplicating shuffle."""
+    usable = score_log.filter(label_to_id(F.col("label"), vocab).isNotNull() & valid_scores(F.col("scores")))
+    return (dedupe_logged(usable)
             .withColumn("true_id", label_to_id(F.col("label"), vocab))
-            .filter(F.col("true_id").isNotNull() & valid_scores(F.col("scores")))
             .withColumn("pred_id", top_index(F.col("scores"))))
 
 
