@@ -57,3 +57,32 @@ def seeded_rank(df: DataFrame, key_col: str, by: Sequence[str] = (),
     joined = ranked.join(offsets, [*groups, "_bucket"], "inner")
     return joined.withColumn(rank_col, (F.col("_offset") + F.col("_inside")).cast("bigint")).drop(
         "_bucket", "_inside", "_offset", *groups)
+
+
+def value_rank(df: DataFrame, value_col: str, rank_col: str = "rank",
+               partitions: int | None = None) -> DataFrame:
+    """SQL ``rank()`` by a numeric ``value_col`` ascending with nulls last
+    (ties share the smaller rank) without a single-task window.
+
+    Approximate quantiles give up to ``partitions - 1`` cut points (a list
+    of that size reaches the driver). A row's bucket is the number of cut
+    points below its value, a pure function of the value: equal values and
+    all nulls share a bucket and buckets are ordered. ``rank()`` runs inside
+    each bucket, and each bucket's offset is the number of rows in the
+    buckets before it, read from a table with one row per bucket.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    value = F.col(value_col)
+    probs = [i / n for i in range(1, n)]
+    cuts = sorted(set(df.approxQuantile(value_col, probs, 0.001))) if probs else []
+    below = F.size(F.filter(F.array(*[F.lit(float(c)) for c in cuts]).cast("array<double>"),
+                            lambda c: c < value.cast("double")))
+    bucketed = df.withColumn("_bucket", F.when(value.isNull(), F.lit(len(cuts) + 1)).otherwise(below))
+    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy("_bucket").orderBy(value.asc_nulls_last())
+    ranked = bucketed.withColumn("_inside", F.rank().over(inside))
+    return (ranked.join(F.broadcast(offsets), "_bucket")
+            .withColumn(rank_col, (F.col("_before") + F.col("_inside")).cast("int"))
+            .drop("_bucket", "_inside", "_before"))

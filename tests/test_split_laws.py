@@ -79,3 +79,16 @@ def test_report_from_quotas_equals_counting_the_split(spark):
     for r in report:
         assert (r["n_train"], r["n_valid"], r["n_test"]) == tuple(
             counted[(r["label"], s)] for s in ("train", "valid", "test"))
+
+
+def test_value_rank_equals_a_global_rank(spark):
+    from pyspark.sql import Window
+
+    from folia.operators.ranking import value_rank
+    # Made-up losses with ties and nulls.
+    values = [0.5, 0.1, None, 0.5, 0.3, 0.1, None, 0.9, 0.5, 0.2] * 7
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, v double")
+    want = {r["id"]: r["r"] for r in df.select("id", F.rank().over(Window.orderBy(F.col("v").asc_nulls_last())).alias("r")).collect()}
+    for parts in (1, 3, 8):
+        got = {r["id"]: r["rank"] for r in value_rank(df.repartition(5), "v", partitions=parts).collect()}
+        assert got == want
