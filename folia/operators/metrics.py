@@ -228,3 +228,11 @@ def best_epoch(history: DataFrame, metric: str = "val_loss") -> DataFrame:
     out = out.withColumn("improved", F.coalesce(improved, F.lit(False)))
     return out.withColumn("best_epoch", F.coalesce(
         F.max(F.when(F.col("improved"), F.col("epoch"))).over(whole), F.lit(1)).cast("int"))
+
+
+def confusion_table(long: DataFrame, vocab: Sequence[str], by: Sequence[str] = ("run_id",)) -> DataFrame:
+    """The confusion matrix in wide form: one row per group and actual
+    class, one column per predicted class in vocabulary order. The pivot
+    values are the known vocabulary, so Spark needs no pass to find them."""
+    return (long.groupBy(*by, "actual").pivot("predicted", list(vocab)).agg(F.sum("n"))
+            .na.fill(0, subset=list(vocab)))

@@ -94,3 +94,10 @@ def test_best_epoch_latest_record_strict_and_nan(spark, score_tables):
     assert rows[2]["improved"] is False and math.isnan(rows[2]["val_loss"])
     assert rows[3]["prev_min"] == 0.9 and rows[5]["prev_min"] == 0.45
     assert {r["best_epoch"] for r in rows.values()} == {4}
+
+
+def test_confusion_table_is_the_wide_form(spark, score_tables):
+    from folia.operators.metrics import confusion_table
+    long = evaluation.confusion_matrix(spark, score_tables)
+    wide = {r["actual"]: r for r in confusion_table(long, ["A", "B", "C"]).collect()}
+    assert (wide["A"]["A"], wide["A"]["B"], wide["C"]["A"], wide["C"]["C"]) == (2, 1, 1, 0)
