@@ -31,8 +31,13 @@ def usable_features(spark: SparkSession, tables_dir: str, extractor: str, vocab:
     return first.select("sample_id", "r.vec_id", "r.label", "r.label_id", "r.features")
 
 
-def _holdout(df: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    cut = splits.validation_subset(df, 0.2, seed=seed)
+def _holdout(spark: SparkSession, df: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """A seeded 80/20 cut of the samples, written once to shared storage so
+    training iterations, predictions and counts read the thin table instead
+    of recomputing the filtering and the split."""
+    path = join_path(shared_dir(spark, "holdout"), "split")
+    splits.validation_subset(df, 0.2, seed=seed).write.partitionBy("subset").parquet(path)
+    cut = spark.read.parquet(path)
     return (cut.filter(F.col("subset") == "training").drop("subset"),
             cut.filter(F.col("subset") == "validation").drop("subset"))
 
@@ -51,13 +56,11 @@ def fit_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A head with one hidden layer of 64 units on max-pooled features,
     holdout accuracy on a seeded fifth of the samples."""
     vocab = M.vocabulary_from_catalogue(table(spark, tables_dir, "cultivars"))
-    data = usable_features(spark, tables_dir, "max_pool", vocab).cache()
-    train, holdout = _holdout(data, seed=3)
+    data = usable_features(spark, tables_dir, "max_pool", vocab)
+    train, holdout = _holdout(spark, data, seed=3)
     head = models.fit_classifier(train, vocab, hidden=(64,), l2=0.016, seed=3, max_iter=200)
     acc = _accuracy(models.predict(head, holdout))
-    out = _summary(spark, train.count(), holdout.count(), len(vocab), acc)
-    data.unpersist()
-    return out
+    return _summary(spark, train.count(), holdout.count(), len(vocab), acc)
 
 
 def head_training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +69,7 @@ def head_training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     and report holdout accuracy."""
     vocab = M.vocabulary_from_catalogue(table(spark, tables_dir, "cultivars"))
     data = usable_features(spark, tables_dir, "mean_pool", vocab)
-    train, holdout = _holdout(data, seed=7)
+    train, holdout = _holdout(spark, data, seed=7)
     head = models.fit_classifier(train, vocab, seed=7, max_iter=100,
                                  preprocessing={"features": "mean_pool", "size": FEATURE_SIZE})
     path = shared_dir(spark, "head-model")
@@ -74,13 +77,12 @@ def head_training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     reloaded = models.load_model(spark, path)
     before = models.predict(head, holdout).select("sample_id", "label_id", F.col("pred_id").alias("p1"))
     after = models.predict(reloaded, holdout).select("sample_id", F.col("pred_id").alias("p2"))
-    both = before.join(after, "sample_id").cache()
-    if both.filter(~F.col("p1").eqNullSafe(F.col("p2"))).limit(1).count():
+    row = before.join(after, "sample_id").agg(
+        F.count_if(~F.col("p1").eqNullSafe(F.col("p2"))).alias("changed"),
+        F.avg((F.col("p1") == F.col("label_id")).cast("double")).alias("acc")).first()
+    if row["changed"]:
         raise RuntimeError("reloaded model does not reproduce the holdout predictions")
-    acc = _accuracy(both.withColumnRenamed("p1", "pred_id"))
-    out = _summary(spark, train.count(), holdout.count(), len(vocab), acc)
-    both.unpersist()
-    return out
+    return _summary(spark, train.count(), holdout.count(), len(vocab), float(row["acc"] or 0.0))
 
 
 def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +90,7 @@ def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     reloading in a new session."""
     vocab = M.vocabulary_from_catalogue(table(spark, tables_dir, "cultivars"))
     data = usable_features(spark, tables_dir, "mean_pool", vocab)
-    train, _ = _holdout(data, seed=7)
+    train, _ = _holdout(spark, data, seed=7)
     head = models.fit_classifier(train, vocab, seed=7, max_iter=100,
                                  preprocessing={"features": "mean_pool", "size": FEATURE_SIZE})
     path = shared_dir(spark, "saved-model")
@@ -100,7 +102,7 @@ def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     fresh = spark.newSession()
     reloaded = models.load_model(fresh, join_path(path, "model"))
     fresh_train = usable_features(fresh, tables_dir, "mean_pool", reloaded.vocab)
-    fresh_train, _ = _holdout(fresh_train, seed=7)
+    fresh_train, _ = _holdout(fresh, fresh_train, seed=7)
     after = models.predict(reloaded, fresh_train).select("sample_id", F.col("pred_label").alias("pred_after"))
     after_path = join_path(path, "after")
     after.write.parquet(after_path)
@@ -130,14 +132,12 @@ def fit_with_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to 40 validated, timed epochs with a callback that halts after
     epoch 5; the best epoch's model is kept and saved."""
     vocab = M.vocabulary_from_catalogue(table(spark, tables_dir, "cultivars"))
-    data = usable_features(spark, tables_dir, "mean_pool", vocab).cache()
-    train, valid = _holdout(data, seed=11)
+    data = usable_features(spark, tables_dir, "mean_pool", vocab)
+    train, valid = _holdout(spark, data, seed=11)
     best, records, best_epoch = models.fit_with_validation(
         train, valid, vocab, epochs=40, learning_rate=0.001, on_epoch=halt_after(5), seed=11)
     models.save_model(spark, best, shared_dir(spark, "best-epoch-model"))
-    out = _history_frame(spark, records, best_epoch)
-    data.unpersist()
-    return out
+    return _history_frame(spark, records, best_epoch)
 
 
 def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,8 +252,8 @@ def resumable_training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from folia.operators.history import read_history
     epochs = 10
     vocab = M.vocabulary_from_catalogue(table(spark, tables_dir, "cultivars"))
-    data = usable_features(spark, tables_dir, "mean_pool", vocab).cache()
-    train, valid = _holdout(data, seed=13)
+    data = usable_features(spark, tables_dir, "mean_pool", vocab)
+    train, valid = _holdout(spark, data, seed=13)
     checkpoint = shared_dir(spark, "resumable-training")
     train_resumable(spark, train, valid, vocab, checkpoint, epochs, stop_after=4, seed=13)
     train_resumable(spark, train, valid, vocab, checkpoint, epochs, seed=13)
@@ -265,5 +265,4 @@ def resumable_training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     best_epoch = out.filter("is_best").first()["epoch"]
     winner = models.load_model(spark, join_path(checkpoint, f"epoch-{best_epoch:04d}"))
     models.save_model(spark, winner, join_path(checkpoint, "best"))
-    data.unpersist()
     return out
