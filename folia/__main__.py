@@ -32,8 +32,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("out")
     parser.add_argument("--mode", default="errorifexists", help="save mode for the result")
     args = parser.parse_args(argv)
+    job = find_job(args.job)
     spark = build_session(app_name=f"folia-{args.job}")
-    find_job(args.job)(spark, args.tables_dir).write.mode(args.mode).parquet(args.out)
+    job(spark, args.tables_dir).write.mode(args.mode).parquet(args.out)
 
 
 if __name__ == "__main__":
