@@ -58,3 +58,20 @@ def image_dataset_from_folder(spark: SparkSession, root: str, size: int = 64,
     out_col = "data" if method == "nearest" else "pixels"
     resized = resize_images(rgb, size, size, method, out_col=None if method == "nearest" else out_col)
     return encode_labels(resized, vocab).select("sample_id", "label", "label_id", out_col)
+
+
+def load_manifest_images(spark: SparkSession, manifest: DataFrame, root: str,
+                         path_col: str = "path") -> DataFrame:
+    """Decode the images a manifest names, keeping its columns.
+
+    Manifest paths may be relative to ``root``, ``file:/`` paths or
+    percent-encoded ``file:///`` URIs; they are normalized to the listing
+    form and equi-joined to the decoded files, so names with spaces, '+'
+    or '%' find their own file. Rows whose file is missing or does not
+    decode give no row (``validate_manifest`` reports them)."""
+    from folia.functions.labels import normalize_file_uri
+    root = root if root.endswith("/") else root + "/"
+    decoded = read_image_files(spark, root).select(
+        F.col("path").alias("_file"), "height", "width", "channels", "data")
+    named = manifest.withColumn("_file", normalize_file_uri(F.col(path_col), root))
+    return named.join(decoded, "_file").drop("_file")

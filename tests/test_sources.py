@@ -54,3 +54,17 @@ def test_dataset_from_folder(spark, tmp_path):
     assert rows["a/a (1).png"]["label_id"] == 0 and rows["b/grey (3).png"]["label_id"] == 1
     assert len(rows["a/a (1).png"]["data"]) == 4 * 4 * 3
     assert bytes(rows["a/a (1).png"]["data"])[:3] == bytes([10, 20, 30])
+
+
+def test_manifest_images_by_normalized_path(spark, tmp_path):
+    make_tree(tmp_path)
+    from folia.sources.images import load_manifest_images
+    root = "file:" + str(tmp_path)
+    # Made-up manifest lines: relative, percent-encoded URI, plain URI, and a missing file.
+    encoded = "file://" + str(tmp_path).replace(" ", "%20") + "/a/x+y%20(2).png"
+    manifest = spark.createDataFrame(
+        [(1, "a/a (1).png"), (2, encoded), (3, root + "/b/grey (3).png"), (4, "a/missing (9).png")],
+        "row_no long, path string")
+    rows = {r["row_no"]: r for r in load_manifest_images(spark, manifest, root).collect()}
+    assert set(rows) == {1, 2, 3}
+    assert bytes(rows[2]["data"])[:3] == bytes([40, 50, 60]) and rows[3]["channels"] == 3
