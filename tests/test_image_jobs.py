@@ -115,3 +115,17 @@ def test_split_tree_export_counts(spark, tiny_tables):
     n_alba = 6  # image-extension, non-empty, visible files of Alba
     assert rows[("training", "Alba")]["n_files"] == (n_alba * 4) // 5
     assert rows[("testing", "Alba")]["n_files"] == n_alba - (n_alba * 4) // 5
+
+
+def test_zero_strength_preset_and_shape_checks(spark, tiny_tables):
+    import pytest
+
+    from folia.operators import augment
+    from folia.operators import images as ops
+    from folia.plans.common import corpus_files
+    rgb = ops.decode_rgb(corpus_files(spark, tiny_tables))
+    same = augment.augment_images(rgb, augment.Preset(), seed=1, epochs=(1, 2))
+    pairs = same.join(rgb.select("sample_id", rgb["data"].alias("_in")), "sample_id").collect()
+    assert len(pairs) == 18 and all(bytes(r["data"]) == bytes(r["_in"]) for r in pairs)
+    with pytest.raises(Exception, match="changed shape"):
+        ops.map_images(rgb, lambda img: img[:1]).collect()
