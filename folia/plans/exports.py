@@ -18,7 +18,9 @@ from folia.operators import augment, batches, images, metrics as M, profile, spl
 from folia.operators.images import pixel_map
 from folia.operators.labels import encode_labels
 from folia.operators.sizing import broadcast_if_small
-from folia.plans.common import LEAF_ROOT, corpus_files, image_files, leaf_files, leaf_manifest, table
+from folia.plans.common import (
+    IMAGE_MANIFEST_CTE, LEAF_ROOT, MANIFEST_CTE, corpus_files, image_files, leaf_files, leaf_manifest, table)
+from folia.plans.manifests import IMAGE_STRATIFIED_SPLIT_CTE
 from folia.session import clear_own_folder, join_path, shared_dir
 from folia.sinks.files import write_files, write_image_tree, write_tree
 from folia.sinks.tables import read_partitioned, write_partitioned
@@ -279,3 +281,34 @@ def prediction_previews(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = join_path(shared_dir(spark, "previews"), "previews")
     previews.select("score_id", "sample_id", "caption", "height", "width", "banner_rows", "png").write.parquet(out)
     return spark.read.parquet(out).select("score_id", "height", "width", "banner_rows", "caption")
+
+
+# SQL statements of the results of the writing jobs above, over the table views.
+WRITE_SPLIT_DATASET_SQL = f"""WITH {MANIFEST_CTE},
+ranked AS (SELECT sample_id, label, length,
+                  row_number() OVER (PARTITION BY label ORDER BY md5(concat_ws(':', '0', 'per_class', sample_id)),
+                                     sample_id) AS r,
+                  count(*) OVER (PARTITION BY label) AS n FROM manifest)
+SELECT sample_id, label, CASE WHEN r <= (n * 4) // 5 THEN 'train' ELSE 'test' END AS split, length FROM ranked"""
+
+SPLIT_TREE_EXPORT_SQL = f"""WITH {IMAGE_MANIFEST_CTE},
+ranked AS (SELECT label, length,
+                  row_number() OVER (PARTITION BY label ORDER BY md5(concat_ws(':', '0', 'per_class', sample_id)),
+                                     sample_id) AS r,
+                  count(*) OVER (PARTITION BY label) AS n FROM image_manifest)
+SELECT CASE WHEN r <= (n * 4) // 5 THEN 'training' ELSE 'testing' END AS split, label,
+       count(*) AS n_files, sum(length) AS total_bytes
+FROM ranked GROUP BY ALL"""
+
+BALANCED_TRAINING_SET_SQL = f"""WITH {IMAGE_STRATIFIED_SPLIT_CTE},
+train AS (SELECT sample_id, label FROM split WHERE split = 'train'),
+train_ranked AS (SELECT sample_id, label,
+                  row_number() OVER (PARTITION BY label ORDER BY md5(concat_ws(':', '2', 'balance', sample_id)),
+                                     sample_id) AS r,
+                  count(*) OVER (PARTITION BY label) AS n FROM train),
+copies AS (SELECT sample_id, label, greatest(0, 200 - n) // n
+                  + CASE WHEN r <= greatest(0, 200 - n) % n THEN 1 ELSE 0 END AS c FROM train_ranked)
+SELECT sample_id, sample_id AS source_id, label, 0 AS copy_no, false AS is_generated FROM train
+UNION ALL
+SELECT sample_id || '#aug-' || CAST(k AS VARCHAR), sample_id, label, CAST(k AS INTEGER), true
+FROM (SELECT *, unnest(range(1, c + 1)) AS k FROM copies WHERE c > 0)"""
