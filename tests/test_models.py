@@ -36,3 +36,23 @@ def test_resumed_training_runs_each_epoch_once(spark, sf01):
     assert sorted(r["epoch"] for r in rows) == list(range(1, 11))
     best = [r for r in rows if r["is_best"]]
     assert len(best) == 1 and best[0]["val_accuracy"] >= 0.6
+
+
+def test_callback_changes_the_step_size_and_halts(spark, sf01):
+    from folia.operators import metrics as M
+    from folia.operators import models as ops
+    from folia.plans.common import table
+    vocab = M.vocabulary_from_catalogue(table(spark, sf01, "cultivars"))
+    data = models.usable_features(spark, sf01, "mean_pool", vocab)
+    train, valid = models._holdout(spark, data, seed=11)
+
+    def callback(record):
+        if record.epoch == 2:
+            return {"learning_rate": record.learning_rate / 2}
+        return {"halt": True} if record.epoch == 3 else None
+
+    best, records, best_epoch = ops.fit_with_validation(train, valid, vocab, epochs=40, learning_rate=0.001,
+                                                        on_epoch=callback, iterations=2, seed=11)
+    assert [r.epoch for r in records] == [1, 2, 3]
+    assert [r.learning_rate for r in records] == [0.001, 0.001, 0.0005]
+    assert best_epoch in (1, 2, 3) and best.vocab == vocab
