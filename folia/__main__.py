@@ -18,6 +18,7 @@ JOB_MODULES = (manifests, evaluation, images, models, exports, streams)
 
 
 def find_job(name: str):
+    """The job function of that name in the plan modules."""
     for module in JOB_MODULES:
         job = getattr(module, name, None)
         if callable(job) and not name.startswith("_") and name.islower():
@@ -26,6 +27,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job and save its result."""
     parser = argparse.ArgumentParser(prog="folia", description=__doc__.splitlines()[0])
     parser.add_argument("job")
     parser.add_argument("tables_dir")

@@ -20,6 +20,7 @@ def extension(file_name: Column) -> Column:
 
 
 def is_image_name(file_name: Column) -> Column:
+    """True for png, jpg or jpeg extensions, any case."""
     return extension(file_name).isin(*IMAGE_EXTENSIONS)
 
 

@@ -212,6 +212,7 @@ def to_rgb(img: np.ndarray, order: str = "rgb") -> np.ndarray:
 
 
 def from_bytes(data: bytes, height: int, width: int, channels: int) -> np.ndarray:
+    """View row-major bytes as a ``(height, width, channels)`` image."""
     return np.frombuffer(data, dtype=np.uint8).reshape(height, width, channels)
 
 
@@ -249,11 +250,13 @@ def _kernel_matrix(src: int, dst: int, kernel, support: int) -> np.ndarray:
 
 @lru_cache(maxsize=64)
 def bilinear_matrix(src: int, dst: int) -> np.ndarray:
+    """``(dst, src)`` bilinear weights with half-pixel centres."""
     return _kernel_matrix(src, dst, lambda d: np.clip(1 - np.abs(d), 0, None), 1)
 
 
 @lru_cache(maxsize=64)
 def bicubic_matrix(src: int, dst: int, a: float = -0.5) -> np.ndarray:
+    """``(dst, src)`` bicubic (a = -0.5) weights with half-pixel centres."""
     def cubic(d):
         d = np.abs(d)
         return np.where(d <= 1, (a + 2) * d**3 - (a + 3) * d**2 + 1,
@@ -326,6 +329,7 @@ def affine_points(h: int, w: int, angle_deg: float = 0.0, shift_y: float = 0.0,
 
 
 def affine(img: np.ndarray, **params) -> np.ndarray:
+    """Apply ``affine_points`` to an image with nearest sampling and edge fill."""
     h, w = img.shape[:2]
     return warp(img, *affine_points(h, w, **params))
 
@@ -340,6 +344,7 @@ def shift_whole(img: np.ndarray, dy: int, dx: int) -> np.ndarray:
 
 
 def flip(img: np.ndarray, horizontal: bool, vertical: bool) -> np.ndarray:
+    """Mirror vertically and/or horizontally."""
     out = img
     if vertical:
         out = out[::-1]

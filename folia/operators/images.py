@@ -187,6 +187,7 @@ def _draw_cols(seed: int, epoch: int | None, id_col: str):
 
 def draw_flips(df: DataFrame, horizontal: bool = True, vertical: bool = True, seed: int = 0,
                epoch: int | None = None, id_col: str = "sample_id") -> DataFrame:
+    """Add seeded ``flip_h`` and ``flip_v`` draws, each true with probability one half."""
     tag, ids = _draw_cols(seed, epoch, id_col)
     return (df.withColumn("flip_h", coin(0.5, seed, f"flip_h{tag}", *ids) if horizontal else F.lit(False))
               .withColumn("flip_v", coin(0.5, seed, f"flip_v{tag}", *ids) if vertical else F.lit(False)))
@@ -258,6 +259,7 @@ def shear_images(df: DataFrame, degrees: float = 0.15, seed: int = 7, id_col: st
 # ---- photometric transforms ------------------------------------------------
 
 def brighten(img: np.ndarray, factor: float) -> np.ndarray:
+    """Multiply by a factor, round and clip to 0-255."""
     return np.clip(np.rint(img.astype(np.float64) * factor), 0, 255).astype(np.uint8)
 
 
@@ -274,6 +276,7 @@ def adjust_brightness(df: DataFrame, low: float = 0.6, high: float = 1.4, seed:
 
 
 def channel_shift(x: np.ndarray, offset: float) -> np.ndarray:
+    """Add an offset and clip to the image's own smallest and largest value."""
     lo, hi = float(x.min()), float(x.max())
     return np.clip(x.astype(np.float64) + offset, lo, hi)
 

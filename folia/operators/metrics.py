@@ -38,6 +38,7 @@ def label_ids(vocab: Sequence[str]) -> Column:
 
 
 def labels_array(vocab: Sequence[str]) -> Column:
+    """Array expression of the vocabulary labels in id order."""
     return F.array(*[F.lit(v) for v in vocab])
 
 

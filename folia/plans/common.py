@@ -14,10 +14,12 @@ LEAF_ROOT = "file:/data/leafbank/"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One table of a tables folder."""
     return spark.read.parquet(join_path(tables_dir, f"{name}.parquet"))
 
 
 def leaf_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus file listing."""
     return table(spark, tables_dir, "leaf_files")
 
 

@@ -148,6 +148,7 @@ def read_split_tree(spark: SparkSession, out: str) -> DataFrame:
 
 
 def split_tree_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per split and class of an exported 80/20 split tree, read back: files and bytes."""
     out = join_path(shared_dir(spark, "split-tree"), "tree")
     export_split_tree(spark, tables_dir, out)
     tree = read_split_tree(spark, out)

@@ -28,11 +28,13 @@ def _rgb(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def to_rgb(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every decodable corpus image as three-channel RGB bytes."""
     decoded = images.decode_images(corpus_files(spark, tables_dir))
     return images.to_rgb(decoded).select("sample_id", "height", "width", "data")
 
 
 def resize_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RGB images at 32x32 by nearest neighbour (bytes) and by area averaging (reals)."""
     rgb = _rgb(spark, tables_dir)
     near = images.resize_images(rgb, 32, 32, "nearest", out_col="nearest")
     both = images.resize_images(near, 32, 32, "area", out_col="area")
@@ -40,49 +42,59 @@ def resize_images(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flip_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeded horizontal and vertical flips with the draws as columns."""
     out = images.flip_images(_rgb(spark, tables_dir), horizontal=True, vertical=True, seed=3)
     return out.select("sample_id", "flip_h", "flip_v", "data")
 
 
 def rotate_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeded rotation within plus or minus 20 degrees, nearest edge fill."""
     return images.rotate_images(_rgb(spark, tables_dir), degrees=20, seed=4).select("sample_id", "angle", "data")
 
 
 def shift_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeded whole-pixel shifts up to a fifth of each side, nearest edge fill."""
     out = images.shift_images(_rgb(spark, tables_dir), width=0.2, height=0.2, seed=5)
     return out.select("sample_id", "dx", "dy", "data")
 
 
 def zoom_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeded per-axis zoom within 0.8 to 1.2 about the centre."""
     out = images.zoom_images(_rgb(spark, tables_dir), zoom=0.2, seed=6)
     return out.select("sample_id", "zoom_y", "zoom_x", "data")
 
 
 def shear_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeded shear within plus or minus 0.15 degrees."""
     return images.shear_images(_rgb(spark, tables_dir), degrees=0.15, seed=7).select("sample_id", "shear", "data")
 
 
 def adjust_brightness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeded brightness factor within 0.6 to 1.4, clipped to 0-255."""
     out = images.adjust_brightness(_rgb(spark, tables_dir), 0.6, 1.4, seed=8)
     return out.select("sample_id", "factor", "data")
 
 
 def shift_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeded channel offset within plus or minus 0.7, clipped to each image's own range."""
     out = images.shift_channels(_rgb(spark, tables_dir), intensity=0.7, seed=9)
     return out.select("sample_id", "offset", "pixels")
 
 
 def normalize_pixels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pixel values scaled to [0, 1] and to [-1, 1]."""
     return images.normalize_pixels(_rgb(spark, tables_dir)).select("sample_id", "unit", "symmetric")
 
 
 def augment_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The geometric preset for epochs 1 and 2, with each epoch's draws beside the pixels."""
     out = augment.augment_images(_rgb(spark, tables_dir), "geometric", seed=11, epochs=(1, 2))
     return out.select("sample_id", "epoch", "angle", "shift_x", "shift_y", "zoom_x", "zoom_y",
                       "flip_h", "data")
 
 
 def photometric_augmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The photometric preset at 227x227, scaled to [-1, 1], with its draws."""
     rgb = images.decode_rgb(corpus_files(spark, tables_dir), size=(227, 227), method="nearest")
     out = augment.augment_images(rgb, "photometric", seed=13, epochs=(1,))
     return out.select("sample_id", "angle", "shift_x", "shift_y", "zoom_x", "zoom_y", "shear",
@@ -95,10 +107,12 @@ def invert(img: np.ndarray) -> np.ndarray:
 
 
 def map_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A user's per-image function (here the negative image) applied to every image."""
     return images.map_images(_rgb(spark, tables_dir), invert).select("sample_id", "height", "width", "data")
 
 
 def pool_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-channel global mean and maximum of every image."""
     return images.pool_features(_rgb(spark, tables_dir)).select("sample_id", "mean", "max")
 
 
@@ -110,6 +124,7 @@ CONV_FILTERS = np.array([
 
 
 def conv_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two fixed 3x3 filters, ReLU and 2x2 max-pool on 16x16 images, flattened."""
     small = images.decode_rgb(corpus_files(spark, tables_dir), size=(16, 16), method="nearest")
     return images.conv_features(small, CONV_FILTERS).select("sample_id", "features")
 
@@ -152,11 +167,13 @@ def image_dataset_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validation_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decodable images split by one seeded order: the last fifth validates."""
     kept = _decodable(spark, tables_dir).select("sample_id", "label")
     return splits.validation_subset(kept, 0.2, seed=123).select("sample_id", "label", "subset")
 
 
 def holdout_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation images in seeded batches of 8; the first fifth of the batches test."""
     kept = _decodable(spark, tables_dir).select("sample_id", "label")
     valid = splits.subset(kept, "validation", 0.2, seed=123)
     return batches.holdout_batches(valid, batch_size=8, divisor=5, seed=123).select(
@@ -164,6 +181,7 @@ def holdout_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def limit_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decodable images in seeded batches of 100, keeping the first four batches."""
     kept = _decodable(spark, tables_dir).select("sample_id")
     batched = batches.assign_batches(kept, 100, shuffle=True, seed=1, epoch=1)
     return batches.limit_steps(batched, 4).select("sample_id", "batch_id")

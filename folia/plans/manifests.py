@@ -12,6 +12,7 @@ from folia.sources.corpus import one_folder_below
 
 
 def scan_image_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus manifest: one row per visible, non-empty file one folder below the root."""
     return leaf_manifest(spark, tables_dir)
 
 
@@ -19,6 +20,7 @@ SCAN_IMAGE_FOLDER_SQL = f"WITH {MANIFEST_CTE} SELECT sample_id, path, file_name,
 
 
 def class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifest rows per class label."""
     return profile.class_counts(leaf_manifest(spark, tables_dir))
 
 
@@ -26,6 +28,7 @@ CLASS_COUNTS_SQL = f"WITH {MANIFEST_CTE} SELECT label, count(*) AS n FROM manife
 
 
 def class_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted distinct labels with zero-based ids and the class count."""
     return profile.class_vocabulary(leaf_manifest(spark, tables_dir))
 
 
@@ -37,6 +40,7 @@ FROM labels"""
 
 
 def class_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest and smallest class, ties to the first label by code point."""
     return profile.class_extremes(leaf_manifest(spark, tables_dir))
 
 
@@ -49,6 +53,7 @@ FROM big, small"""
 
 
 def class_deficits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per class, rows missing to reach 200, and their total."""
     return profile.class_deficits(leaf_manifest(spark, tables_dir), target=200)
 
 
@@ -59,6 +64,7 @@ FROM counts"""
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each manifest row's split in an exact stratified 90/5/5 split."""
     split = splits.stratified_split(leaf_manifest(spark, tables_dir), 0.9, 0.5, seed=12)
     return split.select("sample_id", "label", "split")
 
@@ -108,6 +114,7 @@ FROM cut2"""
 
 
 def filter_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifest rows whose class does not start with 'G'."""
     kept = manifest.filter_classes(leaf_manifest(spark, tables_dir), include=(), exclude_prefix="G")
     return kept.select("sample_id", "label")
 
@@ -116,6 +123,7 @@ FILTER_CLASSES_SQL = f"WITH {MANIFEST_CTE} SELECT sample_id, label FROM manifest
 
 
 def drop_empty_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every file one folder below the root, flagged kept when non-empty."""
     files = one_folder_below(leaf_files(spark, tables_dir), LEAF_ROOT)
     return manifest.drop_empty_files(files).select("sample_id", "label", "length", "kept")
 
@@ -129,6 +137,7 @@ WHERE starts_with(path, 'file:/data/leafbank/') AND len(string_split(substr(path
 
 
 def as_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged feature rows projected to manifest path and label."""
     rows = table(spark, tables_dir, "feature_rows").withColumn(
         "path", F.concat(F.lit(LEAF_ROOT), F.col("sample_id")))
     return manifest.as_manifest(rows, "path", "label")
@@ -138,6 +147,7 @@ AS_MANIFEST_SQL = "SELECT 'file:/data/leafbank/' || sample_id AS path, label FRO
 
 
 def union_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The folder manifest and the typed sheet appended, with each row's origin."""
     scan = leaf_manifest(spark, tables_dir).select("path", "label")
     sheet = table(spark, tables_dir, "sheet_rows").select(F.col("file_path").alias("path"), "label")
     return manifest.union_manifests(scan, sheet, origins=["scan", "sheet"])
@@ -153,6 +163,7 @@ def _key_sql(seed, purpose: str, *cols: str) -> str:
 
 
 def random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each manifest row's split in an exact unstratified 64/16/20 split."""
     out = splits.random_split(leaf_manifest(spark, tables_dir), test=0.2, valid=0.2, seed=0)
     return out.select("sample_id", "label", "split")
 
@@ -168,6 +179,7 @@ FROM cuts"""
 
 
 def per_class_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each manifest row's split when every class puts a seeded 80 % in train."""
     out = splits.per_class_split(leaf_manifest(spark, tables_dir), train=0.8, seed=0)
     return out.select("sample_id", "label", "split")
 
@@ -180,6 +192,7 @@ SELECT sample_id, label, CASE WHEN r <= (n * 4) // 5 THEN 'train' ELSE 'test' EN
 
 
 def shuffle_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A seeded permutation of the manifest with each row's new position."""
     return batches.shuffle_rows(leaf_manifest(spark, tables_dir), seed=5).select("sample_id", "label", "rank")
 
 
@@ -189,6 +202,7 @@ FROM manifest"""
 
 
 def sample_n(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A seeded sample of exactly 100 manifest rows (or all of them)."""
     return profile.sample_n(leaf_manifest(spark, tables_dir), n=100, seed=123).select("sample_id", "label")
 
 
@@ -197,6 +211,7 @@ SELECT sample_id, label FROM manifest ORDER BY {_key_sql(123, 'sample', 'sample_
 
 
 def assign_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeded batches of 16 for epochs 1 and 2, reshuffled per epoch."""
     rows = leaf_manifest(spark, tables_dir).select("sample_id")
     per_epoch = [batches.assign_batches(rows, 16, shuffle=True, seed=7, epoch=e)
                  .select("sample_id", F.lit(e).alias("epoch"), "batch_id") for e in (1, 2)]
@@ -227,6 +242,7 @@ FROM split_sizes CROSS JOIN range(1, 81) AS t(d) WHERE n % d = 0 GROUP BY split,
 
 
 def encode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each manifest row's label id and one-hot target."""
     from folia.operators.labels import encode_labels as encode
     return encode(leaf_manifest(spark, tables_dir), one_hot=True).select(
         "sample_id", "label", "label_id", "one_hot")
@@ -241,6 +257,7 @@ FROM manifest m JOIN vocab v USING (label)"""
 
 
 def labels_from_filenames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels parsed from file names and the paths rebuilt from them."""
     return manifest.labels_from_filenames(leaf_manifest(spark, tables_dir), LEAF_ROOT)
 
 
@@ -254,6 +271,7 @@ FROM manifest"""
 
 
 def validate_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of parsed-label manifest rows kept, missing and without an image extension."""
     parsed = manifest.labels_from_filenames(leaf_manifest(spark, tables_dir), LEAF_ROOT)
     checked = manifest.validate_manifest(parsed, leaf_files(spark, tables_dir))
     return manifest.validation_counts(checked)
@@ -299,6 +317,7 @@ FROM typed t LEFT JOIN present p ON p.path = t.path"""
 
 
 def model_vocabulary_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corpus classes against the catalogue and the model vocabulary, with file counts."""
     return profile.model_vocabulary_check(leaf_manifest(spark, tables_dir), table(spark, tables_dir, "cultivars"))
 
 
@@ -311,6 +330,7 @@ LEFT JOIN vocabulary v ON v.label = coalesce(f.label, c.label)"""
 
 
 def folder_vs_filename_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per folder: rows whose file-name label agrees, agrees up to case and form, or differs."""
     rows = leaf_manifest(spark, tables_dir).withColumnRenamed("label", "folder_label")
     parsed = rows.withColumn("label", F.substring_index("file_name", " (", 1))
     return profile.folder_vs_filename_labels(parsed)
@@ -325,6 +345,7 @@ FROM parsed GROUP BY label"""
 
 
 def balance_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned augmented copies topping every class up to 200 rows."""
     from folia.operators.augment import plan_copies
     return plan_copies(leaf_manifest(spark, tables_dir), target=200, seed=2)
 

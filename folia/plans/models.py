@@ -195,6 +195,7 @@ def score_image_table(head: models.HeadModel, rgb: DataFrame) -> DataFrame:
 
 
 def score_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every decodable corpus image scored by a saved image classifier."""
     vocab = M.vocabulary_from_catalogue(table(spark, tables_dir, "cultivars"))
     head = models.load_model(spark, train_image_classifier(spark, tables_dir, vocab))
     rgb = images.decode_rgb(corpus_files(spark, tables_dir))

@@ -33,6 +33,7 @@ def _frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_frame_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed frame row, read as a stream with a declared schema."""
     stream = _frames(spark, tables_dir).select(
         "stream_id", "frame_no", F.col("captured_at").alias("ts"), "height", "width", "channels", "data")
     return _run(spark, stream, "frame-stream")
@@ -43,6 +44,7 @@ SELECT stream_id, frame_no, captured_at AS ts, height, width, channels, data FRO
 
 
 def drop_missing_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed frames with bytes and a positive shape, read as a stream."""
     return _run(spark, S.drop_missing_frames(_frames(spark, tables_dir)), "kept-frames")
 
 
@@ -52,6 +54,7 @@ WHERE data IS NOT NULL AND octet_length(data) > 0 AND height > 0 AND width > 0""
 
 
 def frames_to_rgb(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable landed frames converted to RGB, read as a stream."""
     rgb = S.frames_to_rgb(S.drop_missing_frames(_frames(spark, tables_dir)))
     return _run(spark, rgb.select("stream_id", "frame_no", "height", "width", "data"), "rgb-frames")
 
