@@ -117,7 +117,7 @@ def test_split_tree_export_counts(spark, tiny_tables):
     assert rows[("testing", "Alba")]["n_files"] == n_alba - (n_alba * 4) // 5
 
 
-def test_zero_strength_preset_and_shape_checks(spark, tiny_tables):
+def test_zero_strength_preset_and_shape_guard(spark, tiny_tables):
     import pytest
 
     from folia.operators import augment
