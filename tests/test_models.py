@@ -56,3 +56,17 @@ def test_callback_changes_the_step_size_and_halts(spark, sf01):
     assert [r.epoch for r in records] == [1, 2, 3]
     assert [r.learning_rate for r in records] == [0.001, 0.001, 0.0005]
     assert best_epoch in (1, 2, 3) and best.vocab == vocab
+
+
+def test_gradient_descent_epochs_follow_the_step_size(spark, sf01):
+    from folia.operators import metrics as M
+    from folia.operators import models as ops
+    from folia.plans.common import table
+    vocab = M.vocabulary_from_catalogue(table(spark, sf01, "cultivars"))
+    data = models.usable_features(spark, sf01, "mean_pool", vocab)
+    train, valid = models._holdout(spark, data, seed=11)
+    _, small, _ = ops.fit_with_validation(train, valid, vocab, epochs=2, learning_rate=1e-6, iterations=3,
+                                          seed=11, solver="gd")
+    _, large, _ = ops.fit_with_validation(train, valid, vocab, epochs=2, learning_rate=1.0, iterations=3,
+                                          seed=11, solver="gd")
+    assert large[-1].loss < small[-1].loss
