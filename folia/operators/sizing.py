@@ -27,7 +27,12 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     fewer partitions than that (a small input feeding CPU-heavy per-row
     work); otherwise leave it as it is, adding no shuffle. Hashing a key
     keeps the placement the same when a task is retried."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return df
+    if current < target:
         return df.repartition(target, key)
     return df
