@@ -117,7 +117,6 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = np.zeros(len(batch))
-        sizes = 0
         for start, left in text_slices(batch.column(2)):
             for inner, right in text_slices(batch.column(3).slice(start, len(left))):
                 parts = []
@@ -127,7 +126,6 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     parts.append([(shingle[x:y], count[x:y]) for x, y in zip(at[:-1], at[1:])])
                 for k, (x, y) in enumerate(zip(*parts)):
                     out[start + inner + k] = similarity(x, y)
-            sizes += len(left)
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out)], names=["a", "b", "similarity"])
 
 
@@ -154,16 +152,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     same = staged(marks.groupBy("key_a", "key_b").agg(F.min(F.struct("id", "buckets", "signature")).alias("first"))
                   .select("key_a", "key_b", F.col("first.id").alias("node"), "first.buckets", "first.signature"),
                   "classes")
-    labels = _connect(same, docs, threshold)
+    labels = _connect(same, docs, threshold, rows)
     member = (marks.select("id", "key_a", "key_b").join(same.select("node", "key_a", "key_b"), ["key_a", "key_b"])
               .join(labels, "node", "left").groupBy("id").agg(F.min(F.coalesce("component", "node")).alias("class_id")))
     return (docs.select("id").distinct().join(member, "id", "left")
             .select("id", F.coalesce("class_id", "id").alias("class_id")))
 
 
-def _connect(same: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+def _connect(same: DataFrame, docs: DataFrame, threshold: float, rows: int) -> DataFrame:
     """``(node, component)`` of the nodes that are linked with another one."""
-    entries = same.select("node", F.explode("buckets").alias("bucket"))
+    entries = same.select("node", F.posexplode("buckets").alias("band", "bucket"))
     crowded = staged(entries.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1"), "buckets")
     entries = staged(entries.join(crowded, "bucket"), "members")
     # The text that others were copied from shares the most with all of them.
@@ -176,7 +174,7 @@ def _connect(same: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     first = staged(compare_pairs(_ordered(pairs, "node", "pivot"), texts), "compared")
     labels = components(first.filter(F.col("similarity") >= threshold))
 
-    entries = staged(entries.select("node", "bucket").join(labels, "node", "left")
+    entries = staged(entries.select("node", "band", "bucket").join(labels, "node", "left")
                      .withColumn("component", F.coalesce("component", "node")), "members")
     apart = staged(entries.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                                  F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
@@ -186,8 +184,8 @@ def _connect(same: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     blocks = (entries.join(apart, "bucket").join(same.select("node", "signature"), "node")
               .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                      "node", "component", "signature"))
-    alike = blocks.groupBy("bucket", "i", "j").applyInPandas(_likely(threshold), "node long, pivot long")
+                      "band", "node", "component", "signature"))
+    alike = blocks.groupBy("bucket", "i", "j").applyInPandas(_likely(threshold, rows), "node long, pivot long")
     rest = _ordered(alike, "node", "pivot").join(first, ["a", "b"], "left_anti")
     second = staged(compare_pairs(rest, texts), "compared")
     links = first.union(second).filter(F.col("similarity") >= threshold)
@@ -198,20 +196,22 @@ def _ordered(pairs: DataFrame, x: str, y: str) -> DataFrame:
     return pairs.select(F.greatest(x, y).alias("a"), F.least(x, y).alias("b")).distinct()
 
 
-def _likely(threshold: float):
+def _likely(threshold: float, rows: int):
     """Pairs of different components in a group whose signatures agree in as many
     registers as texts of the threshold's similarity do, less four standard
-    deviations."""
+    deviations. A pair that shares several buckets is named in the first one only."""
     def run(group: pd.DataFrame) -> pd.DataFrame:
         marks = np.frombuffer(b"".join(group["signature"]), np.uint8).reshape(len(group), -1)
         node, component = group["node"].to_numpy(), group["component"].to_numpy()
         size = marks.shape[1]
         least = size * (threshold - 4 * (threshold * (1 - threshold) / size) ** 0.5)
+        bands, band = marks.reshape(len(group), -1, rows), group["band"].iloc[0]
         names, counts = np.unique(component, return_counts=True)
         found = [np.empty((0, 2), np.int64)]
         # A pair across components has a member outside the largest one.
         for k in np.flatnonzero(component != names[counts.argmax()]):
             near = np.flatnonzero(((marks == marks[k]).sum(axis=1) >= least) & (component != component[k]))
+            near = near[(bands[near] == bands[k]).all(axis=2).argmax(axis=1) == band]
             found.append(np.stack([np.full(len(near), node[k]), node[near]], axis=1))
         return pd.DataFrame(np.concatenate(found), columns=["node", "pivot"])
     return run
