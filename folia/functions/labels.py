@@ -37,13 +37,14 @@ def label_from_file_name(file_name: Column) -> Column:
 def normalize_file_uri(path: Column, root: str) -> Column:
     """Bring a typed path to the ``file:/...`` form of file listings.
 
-    ``file:///`` becomes ``file:/`` and the rest is percent-decoded; a path
+    ``file:///`` becomes ``file:/`` and the rest is percent-decoded, or kept
+    as typed where it is not valid percent-encoding; a path
     without a ``file:`` scheme is taken relative to ``root``; ``file:/``
     paths stay as they are.
     """
     rest = F.substring(path, len("file:///") + 1, 1 << 30)
     # '+' is literal in file names, so it must not decode to a space.
-    decoded = F.url_decode(F.replace(rest, F.lit("+"), F.lit("%2B")))
+    decoded = F.coalesce(F.try_url_decode(F.replace(rest, F.lit("+"), F.lit("%2B"))), rest)
     return (F.when(path.startswith("file:///"), F.concat(F.lit("file:/"), decoded))
             .when(path.startswith("file:"), path)
             .otherwise(F.concat(F.lit(root), path)))

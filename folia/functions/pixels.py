@@ -163,6 +163,8 @@ def _jpeg_shape(content: bytes) -> tuple[int, int, int]:
             continue
         (length,) = struct.unpack(">H", content[pos + 2:pos + 4])
         if marker in (0xC0, 0xC1, 0xC2):
+            if pos + 10 > len(content):
+                raise UndecodableImage("JPEG ends in its frame header")
             _, h, w, c = struct.unpack(">BHHB", content[pos + 4:pos + 10])
             return h, w, c
         pos += 2 + length

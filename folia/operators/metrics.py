@@ -76,14 +76,17 @@ def softmax(scores: Column) -> Column:
     return F.transform(shifted, lambda x: x / total)
 
 
-def true_class_probability(scores: Column, true_id: Column, output_kind: Column) -> Column:
-    """p(true class): softmax of logits (not clipped), or the probability
-    share ``s[true] / sum(s)`` clipped into [1e-7, 1 - 1e-7]."""
-    total = F.aggregate(scores, F.lit(0.0), lambda acc, x: acc + x)
-    share = F.try_divide(F.element_at(scores, true_id + 1), total)
+def true_class_loss(scores: Column, true_id: Column, output_kind: Column) -> Column:
+    """``-ln p(true class)``: for logits ``max + ln(sum(exp(s - max))) -
+    s[true]``, which stays finite where the softmax underflows; for
+    probabilities the share ``s[true] / sum(s)`` clipped into
+    [1e-7, 1 - 1e-7]."""
+    plus = lambda acc, x: acc + x
+    share = F.try_divide(F.element_at(scores, true_id + 1), F.aggregate(scores, F.lit(0.0), plus))
     clipped = F.least(F.greatest(share, F.lit(1e-7)), F.lit(1 - 1e-7))
-    soft = F.element_at(softmax(scores), true_id + 1)
-    return F.when(output_kind == "logits", soft).otherwise(clipped)
+    top = F.array_max(scores)
+    spread = F.aggregate(F.transform(scores, lambda x: F.exp(x - top)), F.lit(0.0), plus)
+    return F.when(output_kind == "logits", top + F.log(spread) - F.element_at(scores, true_id + 1)).otherwise(-F.log(clipped))
 
 
 def dedupe_logged(df: DataFrame, id_col: str = "score_id") -> DataFrame:
@@ -115,9 +118,9 @@ def accuracy(clean: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFrame:
 
 def cross_entropy(clean: DataFrame, by: Sequence[str] = ("run_id", "split")) -> DataFrame:
     """Mean of ``-ln p(true class)``, with ``n`` the rows used."""
-    p = true_class_probability(F.col("scores"), F.col("true_id"), F.col("output_kind"))
+    loss = true_class_loss(F.col("scores"), F.col("true_id"), F.col("output_kind"))
     return clean.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
-                                  F.avg(-F.log(p)).alias("cross_entropy"))
+                                  F.avg(loss).alias("cross_entropy"))
 
 
 def per_class_counts(clean: DataFrame, by: Sequence[str]) -> DataFrame:

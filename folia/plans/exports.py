@@ -166,8 +166,10 @@ def training_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = shared_dir(spark, "training-feed")
     tree_path = join_path(base, "tree")
     export_split_tree(spark, tables_dir, tree_path)
-    tree = images.image_shapes(read_split_tree(spark, tree_path)).filter(F.col("height").isNotNull())
+    tree = read_split_tree(spark, tree_path)
+    # A class whose files are all undecodable still has its place in the targets.
     vocab = profile.class_vocabulary(tree.select("label"))
+    tree = images.image_shapes(tree).filter(F.col("height").isNotNull())
     train = tree.filter(F.col("split") == "training")
     valid = tree.filter(F.col("split") == "testing")
     epoch = 1

@@ -90,8 +90,8 @@ def start_frame_classification(spark: SparkSession, frames_folder: str, model_pa
     appended to ``out``. Returns the running query; restart it with the
     same ``checkpoint`` to resume without repeats or gaps."""
     head = models.load_model(spark, model_path)
-    frames = S.dedupe_frames(S.read_frame_stream(spark, frames_folder, file_pattern))
-    rgb = S.frames_to_rgb(S.drop_missing_frames(frames))
+    frames = S.drop_missing_frames(S.read_frame_stream(spark, frames_folder, file_pattern))
+    rgb = S.frames_to_rgb(S.dedupe_frames(frames))
     scored = score_image_table(head, rgb).select("stream_id", "frame_no", "captured_at", "pred_label",
                                                  "confidence")
     return S.write_stream(scored, out, checkpoint, available_now=available_now,

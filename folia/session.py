@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
@@ -61,9 +63,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    if key not in _LOCAL_ROOTS:
-        _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="folia-")
-        spark.sparkContext.setCheckpointDir(_LOCAL_ROOTS[key])
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+    _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="folia-")
+    spark.sparkContext.setCheckpointDir(_LOCAL_ROOTS[key])
     return _LOCAL_ROOTS[key]
 
 

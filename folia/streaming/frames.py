@@ -51,13 +51,11 @@ def frames_to_rgb(frames: DataFrame) -> DataFrame:
     return images.to_rgb(frames, channel_order="bgr")
 
 
-def dedupe_frames(frames: DataFrame, delay: str = "1 day") -> DataFrame:
-    """One row per (stream_id, frame_no). Copies of a frame land as
-    identical rows, so deduplicating within a watermark on ``arrived_at``
-    keeps the state bounded by ``delay`` of landing time; capture time may
-    lag arbitrarily."""
-    return (frames.withWatermark("arrived_at", delay)
-            .dropDuplicatesWithinWatermark(["stream_id", "frame_no"]))
+def dedupe_frames(frames: DataFrame) -> DataFrame:
+    """One row per (stream_id, frame_no), however late a frame or its copy
+    lands. The keys seen so far are the query's state; ``RECOMMENDED_CONF``
+    keeps them in RocksDB, on disk rather than in executor memory."""
+    return frames.dropDuplicates(["stream_id", "frame_no"])
 
 
 def write_stream(df: DataFrame, out: str, checkpoint: str, available_now: bool = True,
@@ -76,11 +74,15 @@ def write_stream(df: DataFrame, out: str, checkpoint: str, available_now: bool =
     return writer.start()
 
 
-def run_to_completion(query: StreamingQuery, timeout_s: float = 3600) -> None:
-    """Wait until an ``availableNow`` query has stopped; re-raise its error."""
-    query.awaitTermination(timeout_s)
-    if query.isActive:
+def run_to_completion(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait until an ``availableNow`` query has stopped; re-raise its error.
+    With ``timeout_s``, a query that still runs then is stopped and a
+    ``TimeoutError`` tells that its result is incomplete."""
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
+        raise TimeoutError(f"the stream was stopped after {timeout_s} s with input left")
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
