@@ -45,9 +45,12 @@ WITH RECURSIVE tokens(word, ids, more) AS (
 SELECT ids FROM tokens WHERE NOT more ORDER BY word
 """
 
+# One sort for all texts; the connection has one thread, so the aggregate takes the rows in
+# their order. (A sort inside the aggregate is one for each text and takes twice as long.)
 DECODE_SQL = """
-SELECT string_agg(bytes, '' ORDER BY position) AS bytes
-FROM ids JOIN vocabulary USING (id) GROUP BY text ORDER BY text
+SELECT string_agg(bytes, '') AS bytes
+FROM (SELECT text, bytes FROM ids JOIN vocabulary USING (id) ORDER BY text, position)
+GROUP BY text ORDER BY text
 """
 
 
@@ -106,7 +109,8 @@ class Tokenizer:
         if len(self.pieces) > CACHED_PIECES:
             self.pieces = {"": b""}
         new = [p for p in set().union(*cut) if p not in self.pieces]
-        words = [self.split(p) for p in new]
+        # A run of letters is one word of the pattern, with or without a space before it.
+        words = [[p] if p.isalpha() or p[:1] == " " and p[1:].isalpha() else self.split(p) for p in new]
         distinct = list(set().union(*words)) if words else []
         ids = dict(zip(distinct, self.encode_words(distinct)))
         self.pieces.update((p, b"".join(map(ids.__getitem__, own))) for p, own in zip(new, words))
