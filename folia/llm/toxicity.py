@@ -19,6 +19,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -123,7 +124,7 @@ class ToxicityModel:
 
 
 def _sentence_words(text: str) -> set[str]:
-    return {w for w in (re.sub(r"[\W\d_]+", "", w) for s in re.split(r"[.!?\n]+\s", text.lower()) for w in s.split())
+    return {intern(w) for w in (re.sub(r"[\W\d_]+", "", w) for s in re.split(r"[.!?\n]+\s", text.lower()) for w in s.split())
             if 3 <= len(w) <= 40}
 
 
@@ -146,6 +147,7 @@ def fit_machine(texts: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS)
     bad = [sorted(own) for own, label in zip(words, toxic) if label]
     clean = sorted(set().union(*(own for own, label in zip(words, toxic) if not label)))
     rank = {w: odds(w) for own in bad for w in own}
+    del words, seen
     common = set(clean)
     least = min(2.3, max(rank.values(), default=0.0))
     picked = Counter(w for own in bad for w in sorted(own, key=rank.get)[-6:] if rank[w] >= least and w not in common)
@@ -169,7 +171,8 @@ def fit_machine(texts: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS)
         fitted = fit_svm(x, sign, weight)
         model = ToxicityModel((basis.T @ (root @ fitted[:-1])).astype(np.float32), float(fitted[-1]), np.zeros(3))
         # Next: the clean words it takes for toxic, and each toxic text's highest words.
-        order = lambda ws: word_scores(_spaced(ws), model.table)[0] + model.intercept
+        order = lambda ws: model.intercept + np.concatenate(
+            [word_scores(_spaced(ws[i:i + 20_000]), model.table)[0] for i in range(0, len(ws), 20_000)])
         decision = order(clean)
         hard = [clean[i] for i in np.argsort(decision)[-3000:]]
         negative = sorted(set(hard) | set(rng.choice(clean, min(len(clean), 6000), replace=False)))
