@@ -101,3 +101,22 @@ def test_confusion_table_is_the_wide_form(spark, score_tables):
     long = evaluation.confusion_matrix(spark, score_tables)
     wide = {r["actual"]: r for r in confusion_table(long, ["A", "B", "C"]).collect()}
     assert (wide["A"]["A"], wide["A"]["B"], wide["C"]["A"], wide["C"]["C"]) == (2, 1, 1, 0)
+
+
+def test_extreme_logits_count_in_the_loss(spark):
+    """A true class whose softmax underflows costs its logit gap, not nothing."""
+    from pyspark.sql import functions as F
+
+    from folia.operators import metrics
+    rows = spark.createDataFrame([([1000.0, 0.0], 1, "logits")], "scores array<double>, true_id int, output_kind string")
+    loss = metrics.true_class_loss(F.col("scores"), F.col("true_id"), F.col("output_kind"))
+    assert rows.select(loss).first()[0] == 1000.0
+
+
+def test_typed_path_with_a_stray_percent_sign(spark):
+    from pyspark.sql import functions as F
+
+    from folia.functions.labels import normalize_file_uri
+    rows = spark.createDataFrame([("file:///data/100%.png",), ("file:///data/a%20b.png",)], "p string")
+    got = [r[0] for r in rows.select(normalize_file_uri(F.col("p"), "file:/data/")).collect()]
+    assert got == ["file:/data/100%.png", "file:/data/a b.png"]

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import numpy as np
+import pytest
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -110,3 +111,34 @@ def test_image_file_frames_stream(spark, tmp_path):
     rows = {r["frame_no"]: r for r in spark.read.parquet(out).collect()}
     assert set(rows) == {1, 2} and rows[1]["stream_id"] == "cam-7"
     assert bytes(rows[1]["data"]) == bytes([10, 20, 30, 40, 50, 60])
+
+
+def test_late_frames_survive_a_restart(spark, tmp_path):
+    """A file with much older frames that lands after a restart is kept; copies are not."""
+    import datetime as dt
+
+    landing = tmp_path / "late"
+    base = shared_dir(spark, "late-frames")
+    out, ckpt = join_path(base, "out"), join_path(base, "ckpt")
+    # Made-up frames: day 20 first, then day 5 with a copy of an earlier frame.
+    for day, numbers in ((20, [1, 2]), (5, [2, 3])):
+        when = dt.datetime(2026, 4, day)
+        rows = [("cam", n, when, when, 1, 1, 3, bytearray(b"abc")) for n in numbers]
+        spark.createDataFrame(rows, S.FRAME_SCHEMA).write.mode("append").parquet(str(landing))
+        S.run_to_completion(S.write_stream(S.dedupe_frames(S.read_frame_stream(spark, str(landing))), out, ckpt))
+    assert sorted(r["frame_no"] for r in spark.read.parquet(out).collect()) == [1, 2, 3]
+
+
+def test_an_expired_timeout_raises():
+    class Running:
+        """A made-up query that never ends."""
+        def awaitTermination(self, timeout=None):
+            return False
+
+        def stop(self):
+            self.stopped = True
+
+    query = Running()
+    with pytest.raises(TimeoutError):
+        S.run_to_completion(query, timeout_s=1)
+    assert query.stopped
