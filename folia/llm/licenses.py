@@ -92,16 +92,17 @@ def train_licenses(docs: DataFrame, background_rows: int = 2000) -> LicenseModel
              .select(F.lit(NONE).alias("family"), _words("text").alias("words"), F.lit(False).alias("held")))
     rows = variants.union(plain).withColumn("words", F.transform("words", lambda w: F.rtrim(w, F.lit("."))))
     stages = [
-        StringIndexer(inputCol="family", outputCol="label", handleInvalid="keep", stringOrderType="alphabetAsc"),
+        StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc"),
         NGram(n=2, inputCol="words", outputCol="pairs"),
         HashingTF(inputCol="words", outputCol="one", numFeatures=2048, binary=True),
         HashingTF(inputCol="pairs", outputCol="two", numFeatures=4096, binary=True),
         VectorAssembler(inputCols=["one", "two"], outputCol="features"),
         LogisticRegression(regParam=0.001, elasticNetParam=0.9, maxIter=40, standardization=False),
     ]
-    train = rows.filter("not held").drop("held").cache()
+    # The sample is a few thousand rows: in one partition, each of the fit's many passes is one short task.
+    train = rows.filter("not held").drop("held").coalesce(1).cache()
     fitted = Pipeline(stages=stages).fit(train)
-    families = [*fitted.stages[0].labels, NONE]
+    families = list(fitted.stages[0].labels)
     train.unpersist()
     scorer = LicenseModel(PipelineModel(fitted.stages[1:]), families, 0.0)
     held = _classify(rows.filter(F.col("held") & (F.col("family") != NONE)), scorer).filter("top = family")
