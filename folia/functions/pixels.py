@@ -298,13 +298,20 @@ def separable(img: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> np.ndarray
 
 # ---- geometric transforms by inverse mapping ---------------------------
 
-def warp(img: np.ndarray, src_y: np.ndarray, src_x: np.ndarray) -> np.ndarray:
-    """Sample each output pixel at a real source point: nearest pixel,
-    coordinates clamped into the image (nearest edge fill)."""
+def _inside(at: np.ndarray, size: int, fill: str) -> np.ndarray:
+    """Whole coordinates within ``0 .. size - 1``: clamped for ``nearest``, mirrored
+    with the edge pixel repeated (dcba|abcd|dcba) for ``reflect``."""
+    if fill == "reflect":
+        at = np.mod(at, 2 * size)
+        at = np.minimum(at, 2 * size - 1 - at)
+    return np.clip(at, 0, size - 1).astype(np.intp)
+
+
+def warp(img: np.ndarray, src_y: np.ndarray, src_x: np.ndarray, fill: str = "nearest") -> np.ndarray:
+    """Sample each output pixel at a real source point: nearest pixel, with
+    points outside the image filled from its edge (``nearest``) or by ``reflect``."""
     h, w = img.shape[:2]
-    yi = np.clip(np.rint(src_y), 0, h - 1).astype(np.intp)
-    xi = np.clip(np.rint(src_x), 0, w - 1).astype(np.intp)
-    return img[yi, xi]
+    return img[_inside(np.rint(src_y), h, fill), _inside(np.rint(src_x), w, fill)]
 
 
 def affine_points(h: int, w: int, angle_deg: float = 0.0, shift_y: float = 0.0,
@@ -330,10 +337,10 @@ def affine_points(h: int, w: int, angle_deg: float = 0.0, shift_y: float = 0.0,
     return cy + sy * zoom_y, cx + sx * zoom_x
 
 
-def affine(img: np.ndarray, **params) -> np.ndarray:
-    """Apply ``affine_points`` to an image with nearest sampling and edge fill."""
+def affine(img: np.ndarray, fill: str = "nearest", **params) -> np.ndarray:
+    """Apply ``affine_points`` to an image with nearest sampling."""
     h, w = img.shape[:2]
-    return warp(img, *affine_points(h, w, **params))
+    return warp(img, *affine_points(h, w, **params), fill)
 
 
 def shift_whole(img: np.ndarray, dy: int, dx: int) -> np.ndarray:

@@ -2,49 +2,35 @@
 
 Scores are ``array<double>`` in model-vocabulary order. The vocabulary is
 model metadata (a list of class names); it is passed as a Python list and
-turned into literal map and array expressions, so lookups stay inside
-whole-stage code generation and need no join.
+turned into one constant array, so lookups need no join.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A model vocabulary is embedded in expressions as literals; larger label
-# sets belong in a table joined with ``folia.operators.labels.encode_labels``.
-MAX_VOCABULARY = 10_000
-
 
 def vocabulary_from_catalogue(catalogue: DataFrame, label_col: str = "label",
                               flag_col: str | None = "in_model") -> list[str]:
     """The model vocabulary: flagged catalogue labels sorted by code point.
-    Only the class-sized label list reaches the driver; its size is checked."""
+    Only the label list reaches the driver, as long as one row of the model's scores."""
     rows = catalogue.filter(F.col(flag_col)) if flag_col else catalogue
-    labels = rows.select(label_col).distinct().limit(MAX_VOCABULARY + 1).collect()
-    if len(labels) > MAX_VOCABULARY:
-        raise ValueError("vocabulary too large to embed in expressions")
+    labels = rows.select(label_col).distinct().collect()
     return sorted((r[0] for r in labels if r[0] is not None), key=lambda s: s.encode("utf-8"))
 
 
-def label_ids(vocab: Sequence[str]) -> Column:
-    """Map expression label -> zero-based id."""
-    pairs = []
-    for i, label in enumerate(vocab):
-        pairs += [F.lit(label), F.lit(i)]
-    return F.create_map(*pairs)
-
-
 def labels_array(vocab: Sequence[str]) -> Column:
-    """Array expression of the vocabulary labels in id order."""
-    return F.array(*[F.lit(v) for v in vocab])
+    """The vocabulary in id order, as one constant that Spark folds when it plans."""
+    return F.from_json(F.lit(json.dumps(list(vocab))), "array<string>")
 
 
 def label_to_id(label: Column, vocab: Sequence[str]) -> Column:
     """Id of the label, null when null or not in the vocabulary."""
-    return F.element_at(label_ids(vocab), label).cast("int")
+    return (F.nullif(F.array_position(labels_array(vocab), label), F.lit(0).cast("long")) - 1).cast("int")
 
 
 def id_to_label(label_id: Column, vocab: Sequence[str]) -> Column:
@@ -138,7 +124,8 @@ def per_class_counts(clean: DataFrame, by: Sequence[str]) -> DataFrame:
                        F.coalesce("correct", F.lit(0)).alias("correct"))
 
 
-def _prf(counts: DataFrame) -> DataFrame:
+def with_f1(counts: DataFrame) -> DataFrame:
+    """Add ``precision``, ``recall`` and ``f1`` (0 where undefined) to per-class counts."""
     precision = F.coalesce(F.try_divide(F.col("correct"), F.col("predicted")), F.lit(0.0))
     recall = F.coalesce(F.try_divide(F.col("correct"), F.col("support")), F.lit(0.0))
     out = counts.withColumn("precision", precision.cast("double")).withColumn("recall", recall.cast("double"))
@@ -150,7 +137,7 @@ def _prf(counts: DataFrame) -> DataFrame:
 def f1_summary(clean: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: macro F1 over classes true or predicted, and F1 weighted
     by true count."""
-    scored = _prf(per_class_counts(clean, by))
+    scored = with_f1(per_class_counts(clean, by))
     return scored.groupBy(*by).agg(
         F.avg("f1").alias("macro_f1"),
         (F.sum(F.col("f1") * F.col("support")) / F.sum("support")).alias("weighted_f1"))
@@ -161,7 +148,7 @@ def classification_report(clean: DataFrame, vocab: Sequence[str],
     """Precision, recall, F1 and support per class (0 when undefined),
     rounded to 4 places, plus 'macro avg' and 'weighted avg' rows computed
     from unrounded values."""
-    scored = _prf(per_class_counts(clean, by))
+    scored = with_f1(per_class_counts(clean, by))
     per_class = scored.select(
         *by, id_to_label(F.col("class_id"), vocab).alias("class"),
         F.round("precision", 4).alias("precision"), F.round("recall", 4).alias("recall"),

@@ -1,25 +1,19 @@
-"""Size-checked broadcasts.
-
-A side is broadcast only after counting it against a row bound; beyond the
-bound the plain join is kept and adaptive execution picks the strategy
-from measured sizes.
-"""
+"""Tables of a known size, and inputs spread over the cluster."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Class- or run-sized tables stay far below this many rows.
-BROADCAST_MAX_ROWS = 1_000_000
+from folia.session import shared_dir
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``.
-    The check reads at most ``max_rows + 1`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def measured(df: DataFrame) -> DataFrame:
+    """``df`` written to shared storage and read back. Spark then knows its size in
+    bytes before it plans a join: it broadcasts the table only below
+    ``spark.sql.autoBroadcastJoinThreshold`` and never computes it twice."""
+    path = shared_dir(df.sparkSession, "measured")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:

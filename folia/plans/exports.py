@@ -17,7 +17,7 @@ from folia.functions.labels import is_image_name
 from folia.operators import augment, batches, images, metrics as M, profile, splits
 from folia.operators.images import pixel_map
 from folia.operators.labels import encode_labels
-from folia.operators.sizing import broadcast_if_small
+from folia.operators.sizing import measured
 from folia.plans.common import (
     IMAGE_MANIFEST_CTE, LEAF_ROOT, MANIFEST_CTE, corpus_files, image_files, leaf_files, leaf_manifest, table)
 from folia.plans.manifests import IMAGE_STRATIFIED_SPLIT_CTE
@@ -43,7 +43,7 @@ def check_corpus(files: DataFrame, catalogue: DataFrame, root: str) -> DataFrame
     staged = (cands.withColumn("content_sha", F.when(F.col("length") > 0, F.sha2("content", 256)))
               .withColumn("content", F.when(worth, F.col("content"))))
     shaped = images.image_shapes(staged).drop("content")
-    known = broadcast_if_small(catalogue.select(F.col("label").alias("_known")).distinct())
+    known = measured(catalogue.select(F.col("label").alias("_known")).distinct())
     joined = shaped.join(known, shaped["label"] == known["_known"], "left")
     reason = (F.when(F.col("length") == 0, "empty")
               .when(~is_image_name(F.col("file_name")), "not_image")
@@ -212,6 +212,27 @@ def write_images(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.coalesce(F.col("_back") == F.col("_source"), F.lit(False)).alias("same"))
 
 
+def write_copies(files: DataFrame, copies: DataFrame, out: str, side: int, seed: int) -> None:
+    """Draw each of ``copies`` (``sample_id, source_id, copy_no``) from its source's
+    bytes with the geometric preset at ``side x side`` pixels, and store it as
+    ``out/<label>/aug-<source file>-<copy_no>.png``."""
+    sources = files.select(F.col("sample_id").alias("source_id"), "label", "file_name", "content")
+    # With a measured plan of copies, Spark moves the file bytes only where the plan is too large to broadcast.
+    to_draw = sources.join(measured(copies.select("sample_id", "source_id", "copy_no")), "source_id")
+    small = images.decode_rgb(to_draw, size=(side, side), method="nearest")
+    preset = augment.PRESETS["geometric"]
+    drawn = augment.draw_params(small, preset, seed=seed, epoch=1, id_col="sample_id")
+
+    def render(row):
+        return {"png": px.encode_png(augment.apply_preset(images._image(row), row, preset).astype("uint8"))}
+    pngs = pixel_map(drawn, render, [T.StructField("png", T.BinaryType())],
+                     inputs=["height", "width", "channels", "data", "angle", "shift_x", "shift_y",
+                             "zoom_x", "zoom_y", "flip_h"])
+    rel = F.concat_ws("/", "label", F.concat(F.lit("aug-"), "file_name", F.lit("-"),
+                                            F.col("copy_no").cast("string"), F.lit(".png")))
+    write_files(pngs.withColumn("_rel", rel), out, "_rel", "png").write.parquet(out + "-written")
+
+
 def balanced_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stratified train split topped up to 200 rows per class with
     augmented copies (geometric preset at 200x200); the generated images
@@ -227,25 +248,8 @@ def balanced_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
                              F.lit(0).alias("copy_no"), F.lit(False).alias("is_generated"))
     rows = originals.unionByName(generated)
 
-    # The plan holds at most target rows per class: a checked broadcast.
-    sources = image_files(spark, tables_dir).select(F.col("sample_id").alias("source_id"), "file_name",
-                                                    "content")
-    to_draw = sources.join(broadcast_if_small(generated), "source_id")
-    small = images.decode_rgb(to_draw, size=(target, target), method="nearest")
-    drawn = augment.draw_params(small, augment.PRESETS["geometric"], seed=seed, epoch=1, id_col="sample_id")
-    preset = augment.PRESETS["geometric"]
-
-    def render(row):
-        img = augment.apply_preset(images._image(row), row, preset).astype("uint8")
-        return {"png": px.encode_png(img)}
-    pngs = pixel_map(drawn, render, [T.StructField("png", T.BinaryType())],
-                     inputs=["height", "width", "channels", "data", "angle", "shift_x", "shift_y",
-                             "zoom_x", "zoom_y", "flip_h"])
-    rel = F.concat_ws("/", "label", F.concat(F.lit("aug-"), _stem(F.col("file_name")), F.lit("-"),
-                                            F.col("copy_no").cast("string"), F.lit(".png")))
     out = join_path(shared_dir(spark, "balanced"), "images")
-    clear_own_folder(out)
-    write_files(pngs.withColumn("_rel", rel), out, "_rel", "png").write.parquet(out + "-written")
+    write_copies(image_files(spark, tables_dir), generated, out, target, seed)
     return rows
 
 
@@ -267,12 +271,13 @@ def preview(img, caption_rows: int = BANNER_ROWS):
 
 def prediction_previews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each usable score row, a half-size preview of its image with a
-    white caption banner; previews are stored with their caption as PNG."""
+    white caption banner. Each image's preview is made and stored once, as PNG;
+    the captions are stored beside them, one per score row."""
     vocab = M.vocabulary_from_catalogue(table(spark, tables_dir, "cultivars"))
     scored = table(spark, tables_dir, "score_log").filter(M.valid_scores(F.col("scores"))).select(
         "score_id", "sample_id", M.id_to_label(M.top_index(F.col("scores")), vocab).alias("caption"))
     files = corpus_files(spark, tables_dir).select("sample_id", "content")
-    rgb = images.decode_rgb(scored.join(files, "sample_id"))
+    rgb = images.decode_rgb(files.join(measured(scored.select("sample_id").distinct()), "sample_id", "left_semi"))
 
     def run(row):
         small = preview(images._image(row))
@@ -281,9 +286,11 @@ def prediction_previews(spark: SparkSession, tables_dir: str) -> DataFrame:
     fields = [T.StructField("height", T.IntegerType()), T.StructField("width", T.IntegerType()),
               T.StructField("banner_rows", T.IntegerType()), T.StructField("png", T.BinaryType())]
     previews = pixel_map(rgb, run, fields, inputs=["height", "width", "channels", "data"], drop=["data"])
-    out = join_path(shared_dir(spark, "previews"), "previews")
-    previews.select("score_id", "sample_id", "caption", "height", "width", "banner_rows", "png").write.parquet(out)
-    return spark.read.parquet(out).select("score_id", "height", "width", "banner_rows", "caption")
+    base = shared_dir(spark, "previews")
+    previews.select("sample_id", "height", "width", "banner_rows", "png").write.parquet(join_path(base, "previews"))
+    made = spark.read.parquet(join_path(base, "previews")).drop("png")
+    scored.join(made, "sample_id").write.parquet(join_path(base, "captions"))
+    return spark.read.parquet(join_path(base, "captions")).select("score_id", "height", "width", "banner_rows", "caption")
 
 
 # SQL statements of the results of the writing jobs above, over the table views.

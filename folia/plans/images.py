@@ -101,6 +101,13 @@ def photometric_augmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
                       "brightness", "channel_offset", "flip_h", "pixels")
 
 
+def flip_rotate_augmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every image scaled to [-1, 1], flipped on both axes at random and turned by up
+    to 72 degrees with reflected edges, with its draws."""
+    out = augment.augment_images(_rgb(spark, tables_dir), "flip_rotate", seed=123, epochs=(1,))
+    return out.select("sample_id", "angle", "flip_h", "flip_v", "height", "width", "pixels")
+
+
 def invert(img: np.ndarray) -> np.ndarray:
     """The negative of an image: 255 - x on every byte."""
     return 255 - img

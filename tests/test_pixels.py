@@ -154,3 +154,17 @@ def test_folded_resize_and_pool_equals_the_two_steps():
                                  px.area_matrix(300, 4), px.area_matrix(300, 4))
         folded = px.separable(img, px.resize_then_pool(37, 300, 4, method), px.resize_then_pool(53, 300, 4, method))
         assert np.allclose(two_steps, folded)
+
+
+def test_flip_rotate_preset_flips_then_turns_with_reflected_edges():
+    rng = np.random.default_rng(3)
+    pic = rng.integers(0, 256, size=(7, 9, 3), dtype=np.uint8)
+    preset = PRESETS["flip_rotate"]
+    still = apply_preset(pic, {"angle": 0.0, "flip_h": True, "flip_v": False}, preset)
+    assert np.allclose(still, pic[:, ::-1] / 127.5 - 1)
+    turned = apply_preset(pic, {"angle": 50.0, "flip_h": True, "flip_v": True}, preset)
+    assert np.allclose(turned, px.affine(pic[::-1, ::-1], "reflect", angle_deg=50.0) / 127.5 - 1)
+    assert np.ptp(apply_preset(np.full((7, 9, 3), 40, np.uint8), {"angle": 72.0}, preset)) == 0
+    # Two places to the right of a row a b c d: c d d c.
+    row = np.array([[1, 2, 3, 4]])
+    assert px.warp(row, np.zeros((1, 4)), np.arange(2, 6)[None], "reflect").tolist() == [[3, 4, 4, 3]]
