@@ -200,7 +200,7 @@ def write_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     in an emptied output folder; read back and compared with the input."""
     rgb = images.decode_rgb(corpus_files(spark, tables_dir))
     out = join_path(shared_dir(spark, "generated"), "images")
-    clear_own_folder(out)
+    clear_own_folder(spark, out)
     write_image_tree(rgb, out, prefix="aug-").write.parquet(out + "-written")
 
     decoded = images.decode_images(read_tree(spark, out, ["label"]))
@@ -212,13 +212,16 @@ def write_images(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.coalesce(F.col("_back") == F.col("_source"), F.lit(False)).alias("same"))
 
 
-def write_copies(files: DataFrame, copies: DataFrame, out: str, side: int, seed: int) -> None:
+def write_copies(files: DataFrame, copies: DataFrame, out: str, side: int, seed: int) -> DataFrame:
     """Draw each of ``copies`` (``sample_id, source_id, copy_no``) from its source's
     bytes with the geometric preset at ``side x side`` pixels, and store it as
-    ``out/<label>/aug-<source file>-<copy_no>.png``."""
+    ``out/<label>/aug-<source file>-<copy_no>.png``. ``copies`` is a stored table, so
+    that Spark moves the file bytes only where it is too large to broadcast.
+
+    Returns ``(sample_id, source_id, copy_no, reason)`` of the copies without an image,
+    which is also stored, as ``out-missing``."""
     sources = files.select(F.col("sample_id").alias("source_id"), "label", "file_name", "content")
-    # With a measured plan of copies, Spark moves the file bytes only where the plan is too large to broadcast.
-    to_draw = sources.join(measured(copies.select("sample_id", "source_id", "copy_no")), "source_id")
+    to_draw = sources.join(copies.select("sample_id", "source_id", "copy_no"), "source_id")
     small = images.decode_rgb(to_draw, size=(side, side), method="nearest")
     preset = augment.PRESETS["geometric"]
     drawn = augment.draw_params(small, preset, seed=seed, epoch=1, id_col="sample_id")
@@ -228,22 +231,31 @@ def write_copies(files: DataFrame, copies: DataFrame, out: str, side: int, seed:
     pngs = pixel_map(drawn, render, [T.StructField("png", T.BinaryType())],
                      inputs=["height", "width", "channels", "data", "angle", "shift_x", "shift_y",
                              "zoom_x", "zoom_y", "flip_h"])
-    rel = F.concat_ws("/", "label", F.concat(F.lit("aug-"), "file_name", F.lit("-"),
-                                            F.col("copy_no").cast("string"), F.lit(".png")))
+    # A source's id is its label and its file name.
+    rel = F.regexp_replace(F.concat("source_id", F.lit("-"), F.col("copy_no").cast("string"), F.lit(".png")),
+                           "^([^/]*)/", "$1/aug-")
     write_files(pngs.withColumn("_rel", rel), out, "_rel", "png").write.parquet(out + "-written")
 
+    spark = files.sparkSession
+    written = spark.read.parquet(out + "-written").select(F.col("relative_path").alias("_rel"))
+    (copies.withColumn("_rel", rel).join(written, "_rel", "left_anti")
+     .select("sample_id", "source_id", "copy_no", F.lit("the source does not decode").alias("reason"))
+     .write.parquet(out + "-missing"))
+    return spark.read.parquet(out + "-missing")
+
 
 def balanced_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stratified train split topped up to 200 rows per class with
     augmented copies (geometric preset at 200x200); the generated images
-    are written by class with the prefix 'aug-'."""
+    are written by class with the prefix 'aug-'. Copies whose source does not
+    decode stay in the result and are listed beside the images."""
     target, seed = 200, 2
     manifest = image_files(spark, tables_dir).drop("content")
     train = splits.stratified_split(manifest, 0.9, 0.5, seed=12).filter(F.col("split") == "train")
     plan = augment.plan_copies(train, target=target, seed=seed)
     new_id = F.concat(F.col("source_id"), F.lit("#aug-"), F.col("copy_no").cast("string"))
-    generated = plan.select(new_id.alias("sample_id"), "source_id", "label", "copy_no",
-                            F.lit(True).alias("is_generated"))
+    generated = measured(plan.select(new_id.alias("sample_id"), "source_id", "label", "copy_no",
+                                     F.lit(True).alias("is_generated")))
     originals = train.select("sample_id", F.col("sample_id").alias("source_id"), "label",
                              F.lit(0).alias("copy_no"), F.lit(False).alias("is_generated"))
     rows = originals.unionByName(generated)

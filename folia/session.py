@@ -90,9 +90,18 @@ def is_own_folder(path: str) -> bool:
     return any(path == own or path.startswith(own + "/") for own in _OWN_FOLDERS)
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop filesystem and the full path that Spark itself uses for ``path``:
+    one without a scheme belongs to the session's default filesystem."""
+    named = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fsys = named.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return fsys, fsys.makeQualified(named)
+
+
 def filesystem(path: str):
     """A PyArrow filesystem and the path within it, for local paths and
-    ``file:``, ``hdfs://``, ``s3://`` or ``gs://`` URIs."""
+    ``file:``, ``hdfs://``, ``s3://`` or ``gs://`` URIs. Paths that Spark also
+    reads or writes go through ``hadoop_path`` first, which adds the scheme."""
     from pyarrow import fs
     if path.startswith("file:"):
         return fs.LocalFileSystem(), local_path(path)
@@ -102,12 +111,12 @@ def filesystem(path: str):
     return filesystem_, inner
 
 
-def clear_own_folder(path: str) -> None:
+def clear_own_folder(spark: SparkSession, path: str) -> None:
     """Empty a folder this process made with ``shared_dir``. Any other
     path is refused: library code never deletes what it did not create."""
     if not is_own_folder(path):
         raise PermissionError(f"refusing to clear a folder this job did not create: {path}")
-    fsys, inner = filesystem(path)
+    fsys, inner = filesystem(hadoop_path(spark, path)[1].toString())
     from pyarrow import fs
     if fsys.get_file_info(inner).type == fs.FileType.Directory:
         fsys.delete_dir_contents(inner)

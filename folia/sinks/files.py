@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from folia.session import filesystem
+from folia.session import filesystem, hadoop_path
 
 WRITTEN_SCHEMA = T.StructType([T.StructField("relative_path", T.StringType()),
                                T.StructField("length", T.LongType())])
@@ -30,8 +30,10 @@ def write_files(df: DataFrame, out: str, path_col: str, bytes_col: str) -> DataF
     one row per written file (``relative_path``, ``length``); writing
     happens when that result is computed, for example when it is saved as
     the output's manifest."""
+    full = hadoop_path(df.sparkSession, out)[1].toString()
+
     def run(batches):
-        fsys, base = filesystem(out)
+        fsys, base = filesystem(full)
         made = set()
         for batch in batches:
             rels = batch.column(path_col).to_pylist()

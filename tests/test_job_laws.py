@@ -11,8 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from folia.operators.history import read_history, resolve_chains, upsert_latest
+from folia.operators.images import decode_images
 from folia.plans import exports, manifests
+from folia.plans.common import image_files
 from folia.session import join_path, shared_dir
+from folia.sources.corpus import read_tree
 
 
 def test_write_split_dataset_reads_back_unchanged(spark, sf01):
@@ -37,6 +40,19 @@ def test_balanced_training_set_fills_each_class(spark, sf01):
         assert max(counts) - min(counts) <= 1
 
 
+def test_copies_without_an_image_are_listed(spark, tiny_tables):
+    files = image_files(spark, tiny_tables)
+    made = [("Beta/Beta (11).png", 1), ("Beta/Beta (11).png", 2), ("Alba/x+y (2).png", 1), ("Alba/broken (6).png", 1)]
+    copies = spark.createDataFrame([(f"{s}#aug-{n}", s, n) for s, n in made], "sample_id string, source_id string, copy_no int")
+    out = join_path(shared_dir(spark, "copies"), "images")
+    missing = exports.write_copies(files, copies, out, 20, seed=1).collect()
+    assert [r["sample_id"] for r in missing] == ["Alba/broken (6).png#aug-1"]
+    images = {(r["label"], r["file_name"]): (r["height"], r["width"], r["channels"])
+              for r in decode_images(read_tree(spark, out, ["label"])).collect()}
+    assert images == {("Beta", "aug-Beta (11).png-1.png"): (20, 20, 3), ("Beta", "aug-Beta (11).png-2.png"): (20, 20, 3),
+                      ("Alba", "aug-x+y (2).png-1.png"): (20, 20, 3)}
+
+
 def test_training_feed_batches(spark, tiny_tables):
     rows = exports.training_feed(spark, tiny_tables).collect()
     roles = Counter(r["role"] for r in rows)
@@ -77,6 +93,22 @@ def test_upsert_is_idempotent_in_any_grouping(spark, tmp_path):
     assert rows(one) == rows(two) == [(1, 1, "0.9"), (1, 2, "0.7"), (2, 1, "nan")]
 
 
+def test_history_without_a_scheme_lives_on_the_default_filesystem(spark, tmp_path):
+    conf = {"fs.defaultFS": "viewfs://histories/", "fs.viewfs.mounttable.histories.link./shared": f"file://{tmp_path}"}
+    batches = [spark.createDataFrame([(run, 1, 0.5, dt.datetime(2026, 6, 1))],
+                                     "run_id long, epoch int, val_loss double, logged_at timestamp") for run in (1, 2)]
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        for batch in batches:
+            upsert_latest(spark, "/shared/history", batch)
+        assert {r["run_id"] for r in read_history(spark, "/shared/history").collect()} == {1, 2}
+    finally:
+        for key in conf:
+            spark.conf.unset(key)
+    assert (tmp_path / "history" / "version=000002" / "_SUCCESS").exists()
+
+
 def test_chains_follow_links_to_the_first_run(spark):
     # Made-up runs: a chain 4 -> 3 -> 2 -> 1, a link to a missing run, a lone run.
     runs = spark.createDataFrame([(1, None), (2, 1), (3, 2), (4, 3), (5, 99), (6, None)],
