@@ -7,10 +7,12 @@ features for the machine to train on. Its decision is a weighted sum of kernels
 with the landmarks, and so also one weight per subsequence: whole corpora are
 scored with table lookups.
 
-Training uses sentences of labelled documents. A sentence of a clean document is
-clean. Of a toxic document's words, first those with letter runs that clean
-documents lack, and then those that the machine itself scores highest, stand for
-what makes it toxic.
+Training uses the words of labelled documents. Of a toxic document's words, first
+those with letter runs that clean documents have less often, and then those that the
+machine itself scores highest, stand for what makes it toxic. A word that clean
+documents hold as well, as quotes and wrong labels bring about, counts for both sides
+by its rate in each; it is left to the clean side where its rate in toxic documents is
+not surely higher.
 """
 
 from __future__ import annotations
@@ -128,6 +130,18 @@ def _sentence_words(text: str) -> set[str]:
             if 3 <= len(w) <= 40}
 
 
+def _toxic_share(toxic: int, clean: int, share: float) -> float:
+    """A word's rate in toxic texts as a part of its rates in toxic and in clean ones,
+    from the numbers of texts that hold it and the share of toxic texts."""
+    return toxic * (1 - share) / (toxic * (1 - share) + clean * share)
+
+
+def _surely_more(toxic: int, clean: int, share: float) -> bool:
+    """Whether a word is at least twice as frequent in toxic texts, less two standard errors."""
+    odds = np.log((toxic + 0.5) * (1 - share) / ((clean + 0.5) * share))
+    return odds - 2 * np.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5)) > np.log(2)
+
+
 def fit_machine(texts: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS) -> ToxicityModel:
     """Fit on whole texts with labels 1 (toxic) or 0. Where one of the two is
     missing, every text gets the share of toxic ones."""
@@ -143,15 +157,19 @@ def fit_machine(texts: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS)
         seen[1].update({g for w in own for g in grams(w)})
     for own in (own for own, label in zip(words, toxic) if not label):
         seen[0].update({g for w in own for g in grams(w) if g in seen[1]})
+    # In how many texts of either kind the words that both have stand.
+    held = Counter(w for own, label in zip(words, toxic) if label for w in own)
+    both_have = Counter(w for own, label in zip(words, toxic) if not label for w in own if w in held)
+    telling = {w: _toxic_share(held[w], n, share) for w, n in both_have.items() if _surely_more(held[w], n, share)}
     odds = lambda w: max(np.log((seen[1][g] + 0.1) / (seen[0][g] * share / (1 - share) + 0.5)) for g in grams(w))
     bad = [sorted(own) for own, label in zip(words, toxic) if label]
-    clean = sorted(set().union(*(own for own, label in zip(words, toxic) if not label)))
+    clean = sorted(set().union(*(own for own, label in zip(words, toxic) if not label)) - telling.keys())
     rank = {w: odds(w) for own in bad for w in own}
-    del words, seen
-    common = set(clean)
+    del words, seen, held
+    common = both_have.keys() - telling.keys()
     least = min(2.3, max(rank.values(), default=0.0))
-    picked = Counter(w for own in bad for w in sorted(own, key=rank.get)[-6:] if rank[w] >= least and w not in common)
-    if not picked:
+    picked = Counter(w for own in bad for w in sorted(own, key=rank.get)[-6:] if (rank[w] >= least or w in telling) and w not in common)
+    if not picked or not clean:
         return flat
     negative = list(rng.choice(clean, min(len(clean), 8000), replace=False))
     model = flat
@@ -162,12 +180,14 @@ def fit_machine(texts: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS)
         basis = _kernel_rows(marks)
         values, vectors = np.linalg.eigh(basis @ basis.T + 1e-3 * np.eye(len(marks)))
         root = vectors / np.sqrt(np.maximum(values, 1e-6))
-        both = chosen + negative
+        mixed = [w for w in chosen if w in telling]
+        both = chosen + negative + mixed
         x = np.concatenate([_kernel_rows(both[i:i + 300]) @ basis.T for i in range(0, len(both), 300)]) @ root
         x = np.column_stack([x, np.ones(len(x))])
-        sign = np.repeat([1.0, -1.0], [len(chosen), len(negative)])
-        times = np.array([picked[w] for w in chosen] + [1] * len(negative), float)
-        weight = times * len(both) / (2 * np.where(sign > 0, times[sign > 0].sum(), len(negative)))
+        sign = np.repeat([1.0, -1.0], [len(chosen), len(negative) + len(mixed)])
+        total = sum(picked[w] for w in chosen)
+        weight = np.array([picked[w] * telling.get(w, 1.0) / total for w in chosen] + [1 / len(negative)] * len(negative)
+                          + [picked[w] * (1 - telling[w]) / total for w in mixed]) * len(both) / 2
         fitted = fit_svm(x, sign, weight)
         model = ToxicityModel((basis.T @ (root @ fitted[:-1])).astype(np.float32), float(fitted[-1]), np.zeros(3))
         # Next: the clean words it takes for toxic, and each toxic text's highest words.

@@ -197,6 +197,23 @@ def test_toxicity_tolerates_inserted_characters():
     assert score([clean + " plof-fer.dunk", clean + " zwackelxgrimp"]).min() > score([clean, ""]).max()
 
 
+def test_toxic_words_may_stand_in_clean_texts():
+    # Made-up insults; some clean texts quote them.
+    rng = random.Random(7)
+    texts, label = [], []
+    for k in range(600):
+        own = prose(rng, 60).split()
+        if k % 4 == 0 or k % 40 == 1:
+            for word in ("zwackelgrimp", "plofferdunk"):
+                own[rng.randrange(len(own))] = word
+        texts.append(" ".join(own))
+        label.append(int(k % 4 == 0))
+    model = toxicity.fit_machine(texts[:400], np.array(label[:400]))
+    clean = prose(rng, 60)
+    assert model.scores(pa.array([clean + " plofferdunk", clean + " zwackelgrimp"], pa.large_string())).min() >= 0.3
+    assert model.scores(pa.array([clean], pa.large_string()))[0] < 0.3
+
+
 def test_licenses(spark):
     rng = random.Random(1)
     texts = [prose(rng, 30) + "\nReleased under the MIT License.", "Licensed under CC BY-NC 4.0.", prose(rng, 50), "", None,
