@@ -38,9 +38,12 @@ DECAY = 0.7
 # Distances from the first to the second and from the second to the third letter.
 GAPS = [(1, 1), (1, 2), (2, 1), (1, 3), (2, 2), (3, 1)]
 LETTERS = 32
+# Shorter texts count as this long: they are too short for chance to matter.
+LEAST_WORDS = 50
 
 # White space starts a word and counts as its first letter, which tells beginnings
-# from middles; other signs and digits inside words are skipped.
+# from middles; other signs and digits inside words are skipped. Single letters that
+# follow each other are one word, spelled with spaces.
 _LETTER = np.zeros(256, np.int32)
 _LETTER[:33] = 31
 _LETTER[ord("a"):ord("z") + 1] = np.arange(1, 27)
@@ -48,6 +51,27 @@ _LETTER[0x80:0xC0] = 27 + np.arange(64) % 4
 _LETTER[0xC0:] = 0
 
 
+def _join_single_letters(raw: np.ndarray, at: np.ndarray, codes: np.ndarray, begins: np.ndarray) -> None:
+    """Make one word of single letters in a row, by clearing the white space between
+    them in ``codes`` and ``begins``. Words without any letter do not part them."""
+    starts = np.flatnonzero(begins)
+    if not len(starts):
+        return
+    letters = np.add.reduceat(((codes > 0) & (codes < 27)) | (raw >= 0xC0), starts, dtype=np.int32)
+    solid = np.flatnonzero(letters)
+    one = letters[solid] == 1
+    follows = np.flatnonzero(one[1:] & one[:-1]) + 1
+    if not len(follows):
+        return
+    text = lambda k: np.searchsorted(at, starts[solid[k]], side="right")
+    joined = np.zeros(len(solid) + 1, bool)
+    joined[follows[text(follows) == text(follows - 1)]] = True
+    has = letters > 0
+    inner = starts[joined[np.cumsum(has) - has]]
+    codes[inner] = 0
+    begins[inner] = False
+
+
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Letter codes without skipped characters, the word each belongs to, and the
     text of each word."""
@@ -55,6 +79,7 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     codes = _LETTER[raw]
     begins = codes == 31
     begins[at[:-1][at[:-1] < at[1:]]] = True
+    _join_single_letters(raw, at, codes, begins)
     word = np.cumsum(begins, dtype=np.int32)
     kept = np.flatnonzero(codes > 0)
     word = word[kept]
@@ -112,22 +137,25 @@ class ToxicityModel:
     calibration: np.ndarray
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """Per text: the highest word decision, the number of positive words and a constant."""
+        """Per text: the highest word decision, the sum of the positive ones, the number of
+        words, as long texts have more of them by chance, and a constant."""
         scores, texts_of = word_scores(texts, self.table)
         scores = scores + self.intercept
         best = np.full(len(texts), -2.0)
         np.maximum.at(best, texts_of, scores)
-        many = np.log1p(np.bincount(texts_of[scores > 0], minlength=len(texts)))
-        return np.column_stack([np.clip(best, -2, 2), many, np.ones(len(texts))])
+        many = np.log1p(np.bincount(texts_of, np.clip(scores, 0, 2), minlength=len(texts)))
+        length = np.log(np.maximum(np.bincount(texts_of, minlength=len(texts)), LEAST_WORDS))
+        return np.column_stack([np.clip(best, -2, 2), many, length, np.ones(len(texts))])
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """0 to 1, higher for texts that are more likely toxic."""
         return 1 / (1 + np.exp(-np.clip(self.evidence(texts) @ self.calibration, -30, 30)))
 
 
-def _sentence_words(text: str) -> set[str]:
-    return {intern(w) for w in (re.sub(r"[\W\d_]+", "", w) for s in re.split(r"[.!?\n]+\s", text.lower()) for w in s.split())
-            if 3 <= len(w) <= 40}
+def _text_words(text: str) -> set[str]:
+    plain = " ".join(filter(None, (re.sub(r"[\W\d_]+", "", w) for w in text.lower().split())))
+    # Single letters in a row are one word.
+    return {intern(w) for w in re.sub(r"(?<!\S)(\S) (?=\S(?!\S))", r"\1", plain).split() if 3 <= len(w) <= 40}
 
 
 def _toxic_share(toxic: int, clean: int, share: float) -> float:
@@ -147,10 +175,10 @@ def fit_machine(texts: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS)
     missing, every text gets the share of toxic ones."""
     rng = np.random.default_rng(11)
     share = float(np.clip(toxic.mean() if len(toxic) else 0.0, 0.001, 0.999))
-    flat = ToxicityModel(np.zeros(LETTERS ** 3, np.float32), 0.0, np.array([0, 0, np.log(share / (1 - share))]))
+    flat = ToxicityModel(np.zeros(LETTERS ** 3, np.float32), 0.0, np.array([0, 0, 0, np.log(share / (1 - share))]))
     if not (toxic == 1).any() or not (toxic == 0).any():
         return flat
-    words = [_sentence_words(t) for t in texts]
+    words = [_text_words(t) for t in texts]
     seen = (Counter(), Counter())
     grams = lambda w: {w[i:i + 5] for i in range(len(w) - 4)} | {" " + w[:k] for k in range(3, min(len(w), 8) + 1)}
     for own in (own for own, label in zip(words, toxic) if label):
@@ -189,7 +217,7 @@ def fit_machine(texts: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS)
         weight = np.array([picked[w] * telling.get(w, 1.0) / total for w in chosen] + [1 / len(negative)] * len(negative)
                           + [picked[w] * (1 - telling[w]) / total for w in mixed]) * len(both) / 2
         fitted = fit_svm(x, sign, weight)
-        model = ToxicityModel((basis.T @ (root @ fitted[:-1])).astype(np.float32), float(fitted[-1]), np.zeros(3))
+        model = ToxicityModel((basis.T @ (root @ fitted[:-1])).astype(np.float32), float(fitted[-1]), np.zeros(4))
         # Next: the clean words it takes for toxic, and each toxic text's highest words.
         order = lambda ws: model.intercept + np.concatenate(
             [word_scores(_spaced(ws[i:i + 20_000]), model.table)[0] for i in range(0, len(ws), 20_000)])

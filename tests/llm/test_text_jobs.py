@@ -214,6 +214,19 @@ def test_toxic_words_may_stand_in_clean_texts():
     assert model.scores(pa.array([clean], pa.large_string()))[0] < 0.3
 
 
+def test_toxic_words_may_be_spelled_with_spaces():
+    # Made-up insults, in training only with spaces.
+    rng = random.Random(9)
+    texts = [prose(rng, 60) + (" " + " ".join("plofferdunk") + " " + prose(rng, 9) if k % 4 == 0 else "") for k in range(400)]
+    model = toxicity.fit_machine(texts, np.array([int(k % 4 == 0) for k in range(400)]))
+    clean = prose(rng, 60)
+    spelled = ["plofferdunk", "p l o f f e r d u n k", "P  l\no f - f e r. d u n k!"]
+    assert model.scores(pa.array([f"{clean} {w} {clean}" for w in spelled], pa.large_string())).min() >= 0.3
+    assert model.scores(pa.array([clean, "p l o f", "f e r d", ""], pa.large_string()))[[0, 3]].max() < 0.3
+    joined, apart = (toxicity._letters(pa.array(t, pa.large_string())) for t in (["a b", "c"], ["ab", "c"]))
+    assert all((x == y).all() for x, y in zip(joined, apart))
+
+
 def test_licenses(spark):
     rng = random.Random(1)
     texts = [prose(rng, 30) + "\nReleased under the MIT License.", "Licensed under CC BY-NC 4.0.", prose(rng, 50), "", None,
