@@ -4,11 +4,14 @@ A sparse logistic regression over word n-grams names the licence family of a
 paragraph. It learns from notice templates with words left out and other words
 around them, and from paragraphs without a notice. Predictions below the calibrated
 probability become ``unknown``; the share of a template's words that the paragraph
-holds confirms the others. Only DataFrame operations and MLlib are used.
+holds confirms the others. Lines that hold most of a template are paragraphs of their
+own; other lines belong together up to the next blank one, so notices may be wrapped
+and may stand inside prose. Only DataFrame operations and MLlib are used.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -34,6 +37,13 @@ TEMPLATES = [
     ("CC", "Licensed under CC BY-NC 4.0."),
     ("CC", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("public domain", "This is free and unencumbered software released into the public domain."),
+    ("GPL", "Under GPL v3."),
+    ("LGPL", "Under LGPL v2.1."),
+    ("AGPL", "Under AGPL v3."),
+    ("Apache", "Under Apache 2.0."),
+    ("MPL", "Under MPL 2.0."),
+    ("CC", "Under CC BY 4.0."),
+    ("CC", "Under CC BY-SA 4.0."),
     ("proprietary", "Copyright. All rights reserved. No part of this may be copied without written permission."),
 ]
 # Sentences that use a notice's words without being one.
@@ -46,10 +56,14 @@ OTHER = [
     "Terms and conditions of the general sale apply.",
 ]
 # Every template has one of these; a paragraph without any is not looked at.
-CUES = ["licen", "permission", "redistribut", "copyright", "public domain", "creative commons", "rights reserved"]
+CUES = ["licen", "permission", "redistribut", "copyright", "public domain", "creative commons", "rights reserved",
+        "gpl", "apache", " mpl", "(mpl", "cc by", "cc-by", "cc0", " bsd", "under mit"]
 NONE = "none"
 VARIANTS = 60
 MARGIN = 0.02
+CONFIRMS = 0.6
+# Families share words: a single line of a wrapped notice may hold 0.6 of another one's template.
+STANDS_ALONE = 0.8
 
 
 @dataclass(frozen=True)
@@ -62,11 +76,18 @@ class LicenseModel:
 
 
 def _words(text: str):
-    return F.filter(F.split(F.lower(text), "[^a-z0-9.+-]+"), lambda w: F.length(w) > 0)
+    low = F.replace(F.lower(text), F.lit("gplv"), F.lit("gpl v"))
+    return F.filter(F.transform(F.split(low, "[^a-z0-9.+]+"), lambda w: F.rtrim(w, F.lit("."))), lambda w: F.length(w) > 0)
+
+
+def _template_share(words, text: str):
+    """The share of a template's words that are among ``words``."""
+    own = sorted({w.rstrip(".") for w in re.split("[^a-z0-9.+]+", text.lower())} - {""})
+    return F.size(F.array_intersect(words, F.array(*map(F.lit, own)))) / len(own)
 
 
 def _classify(rows: DataFrame, model: LicenseModel) -> DataFrame:
-    scored = model.pipeline.transform(rows.withColumn("words", F.transform("words", lambda w: F.rtrim(w, F.lit(".")))))
+    scored = model.pipeline.transform(rows)
     shares = vector_to_array("probability")
     best = F.array_max(shares)
     names = F.array(*map(F.lit, model.families))
@@ -90,7 +111,7 @@ def train_licenses(docs: DataFrame, background_rows: int = 2000) -> LicenseModel
     plain = (docs.filter(~_cued("text") & (F.length("text") > 0)).select("doc_id", F.substring("text", 1, 400).alias("text"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(background_rows)
              .select(F.lit(NONE).alias("family"), _words("text").alias("words"), F.lit(False).alias("held")))
-    rows = variants.union(plain).withColumn("words", F.transform("words", lambda w: F.rtrim(w, F.lit("."))))
+    rows = variants.union(plain)
     stages = [
         StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc"),
         NGram(n=2, inputCol="words", outputCol="pairs"),
@@ -111,25 +132,37 @@ def train_licenses(docs: DataFrame, background_rows: int = 2000) -> LicenseModel
 
 
 def _cued(text: str):
-    low = F.lower(text)
+    low = F.concat(F.lit(" "), F.lower(text))
     cue = F.lit(False)
     for c in CUES:
         cue = cue | low.contains(c)
     return cue
 
 
+def _paragraphs(text: str):
+    """The paragraphs of a text, each line behind its number and a control character."""
+    def part(line, number):
+        whole = F.greatest(*(_template_share(_words(line), t) for _, t in TEMPLATES)) >= STANDS_ALONE
+        marked = F.concat(number.cast("string"), F.lit("\x01"), line)
+        return (F.when(~line.rlike("[\\p{L}\\p{N}]"), "")
+                .when(_cued(line) & whole, F.concat(F.lit("\n"), marked, F.lit("\n"))).otherwise(marked))
+    return F.split(F.array_join(F.transform(F.split(text, "\r?\n"), part), "\n"), "\n{2,}")
+
+
 def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """``(doc_id, paragraph, family, probability, template_match, confirmed)`` for each
-    paragraph (line) that is a notice. ``family`` is ``unknown`` where the model is unsure
-    or no template agrees. Null and empty texts have none."""
-    lines = (docs.filter(_cued("text")).select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-             .filter(_cued("line")).withColumn("words", _words("line")))
-    scored = _classify(lines, model).filter(F.col("top") != NONE)
-    own = F.array_distinct("words")
-    share = lambda text: F.size(F.array_intersect(own, _words(F.lit(text)))) / F.size(F.array_distinct(_words(F.lit(text))))
-    match = F.greatest(*(F.when(F.col("top") == family, share(text)).otherwise(F.lit(0.0)) for family, text in TEMPLATES))
+    paragraph that is a notice; ``paragraph`` is the number of its first line. ``family``
+    is ``unknown`` where the model is unsure or no template agrees. Null and empty texts
+    have none."""
+    parts = (docs.filter(_cued("text")).select("doc_id", F.explode(_paragraphs("text")).alias("part"))
+             .select("doc_id", F.regexp_extract("part", "([0-9]+)\x01", 1).alias("paragraph"),
+                     F.regexp_replace("part", "(?m)^[0-9]+\x01", "").alias("part"))
+             .filter(_cued("part")).select("doc_id", F.col("paragraph").cast("int").alias("paragraph"), _words("part").alias("words")))
+    scored = _classify(parts, model).filter(F.col("top") != NONE)
+    match = F.greatest(*(F.when(F.col("top") == family, _template_share(F.col("words"), text)).otherwise(F.lit(0.0))
+                         for family, text in TEMPLATES))
     return (scored.withColumn("template_match", match)
-            .withColumn("confirmed", (F.col("share") >= model.least) & (F.col("template_match") >= 0.6))
+            .withColumn("confirmed", (F.col("share") >= model.least) & (F.col("template_match") >= CONFIRMS))
             .select(F.col("doc_id").cast("long").alias("doc_id"), "paragraph",
                     F.when(F.col("confirmed"), F.col("top")).otherwise(F.lit("unknown")).alias("family"),
                     F.col("share").alias("probability"), "template_match", "confirmed"))

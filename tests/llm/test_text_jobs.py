@@ -238,6 +238,20 @@ def test_licenses(spark):
     assert got == {0: "MIT", 1: "CC", 6: "GPL"}
 
 
+def test_wrapped_and_short_licence_notices(spark):
+    rng = random.Random(3)
+    header = ["This program is free software: you can redistribute it and/or modify",
+              "it under the terms of the GNU General Public License as published by",
+              "the Free Software Foundation, either version 3 of the License, or", "(at your option) any later version."]
+    texts = ["\n".join(header), "\n".join(["/*", *(" * " + h for h in header), " */", prose(rng, 40)]),
+             "\n".join([prose(rng, 12), *header, prose(rng, 12)]), "Distributed under GPL v3", prose(rng, 20) + "\nAvailable under CC BY-SA 4.0",
+             "Licensed under the BSD 3-Clause License.\nReleased under the MIT License."] + [prose(rng, 20) for _ in range(50)]
+    docs = documents(spark, texts)
+    got = licenses.find_licenses(docs, licenses.train_licenses(docs)).filter("confirmed").collect()
+    assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in got) == [
+        (0, 0, "GPL"), (1, 1, "GPL"), (2, 0, "GPL"), (3, 0, "GPL"), (4, 1, "CC"), (5, 0, "BSD"), (5, 1, "MIT")]
+
+
 def test_secrets_are_replaced_and_look_alikes_stay(spark):
     # Made-up keys.
     key = hashlib.sha1(b"made up").hexdigest()
