@@ -2,8 +2,10 @@
 
 Each pass sorts the vectors of a label by a string of random hyperplane bits and
 compares every vector with its next neighbours in that order; similar vectors share
-long prefixes, so few passes bring each pair close at least once. Verified pairs of
-all passes join components. Inside a component, which holds all links of its members,
+long prefixes, so few passes bring each pair close at least once. The bits are taken
+after the label's mean is subtracted: what all its vectors have in common would make
+them share prefixes too. Verified pairs of all passes join components, and passes are
+added until they join almost no more of them. Inside a component, which holds all links of its members,
 blocks of vectors are multiplied with each other to count every link exactly.
 """
 
@@ -20,7 +22,9 @@ from folia.llm.graph import components
 from folia.llm.staging import staged
 
 COSINE = 0.98
-PASSES = 16
+PASSES = 24
+# Passes end when they join fewer than one component for so many linked vectors.
+SETTLED = 1000
 WINDOW = 32
 BLOCK = 2000
 
@@ -30,13 +34,35 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _keys(passes: int):
+def _sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sums of unit vectors by label and length, one or a few for each partition."""
+    held = {}
+
+    def out() -> pd.DataFrame:
+        return pd.DataFrame([(label, dim, n, total) for (label, dim), (n, total) in held.items()],
+                            columns=["label", "dim", "n", "total"])
+    for rows in batches:
+        for key, same in rows.groupby(["label", "dim"]):
+            n, total = held.get(key, (0, 0.0))
+            held[key] = n + len(same), total + _unit(same["vector"]).sum(axis=0)
+        if len(held) > 2000:
+            yield out()
+            held.clear()
+    if held:
+        yield out()
+
+
+def _mean(group: pd.DataFrame) -> pd.DataFrame:
+    return group.head(1)[["label", "dim"]].assign(centre=[np.stack(group["total"].to_list()).sum(axis=0) / group["n"].sum()])
+
+
+def _keys(first: int, passes: int):
     """For each vector and pass, the bits of 63 random hyperplanes as a number."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for dim, same in rows.groupby("dim"):
-                x = _unit(same["vector"])
-                for p in range(passes):
+                x = _unit(same["vector"]) - np.stack(same["centre"].to_list())
+                for p in range(first, first + passes):
                     planes = np.random.default_rng([p, dim]).standard_normal((dim, 63))
                     key = ((x @ planes > 0) @ (1 << np.arange(62, -1, -1, dtype=np.int64)))
                     yield same.assign(turn=p, key=key)[["turn", "label", "dim", "key", "node", "vector"]]
@@ -91,13 +117,30 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE, passes: int = PA
         F.min(F.struct("vec_id", "vector")).alias("first"), F.count("*").alias("copies"))
         .select("label", "digest", F.col("first.vec_id").alias("node"), "first.vector", "copies",
                 F.size("first.vector").alias("dim")), "vectors")
-    turns = nodes.select("label", "dim", "node", "vector").mapInPandas(
-        _keys(passes), f"turn int, label {vectors.schema['label'].dataType.simpleString()}, dim int, key long, "
-                       "node long, vector array<double>")
+    kind = vectors.schema["label"].dataType.simpleString()
+    sums = nodes.select("label", "dim", "vector").mapInPandas(_sums, f"label {kind}, dim int, n long, total array<double>")
+    centres = staged(sums.groupBy("label", "dim").applyInPandas(_mean, f"label {kind}, dim int, centre array<double>"), "centres")
+    centred = nodes.select("label", "dim", "node", "vector").join(centres, ["label", "dim"])
     order = ["turn", "label", "dim", "key", "node"]
-    pairs = turns.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
-        _neighbours(window, cosine), "a long, b long")
+
+    def near(first: int) -> DataFrame:
+        turns = centred.mapInPandas(_keys(first, passes), f"turn int, label {kind}, dim int, key long, node long, vector array<double>")
+        return staged(turns.repartitionByRange(*order).sortWithinPartitions(*order)
+                      .mapInPandas(_neighbours(window, cosine), "a long, b long").distinct(), "pairs")
+
+    pairs, first = near(0), passes
     labels = components(pairs)
+    while True:
+        more = near(first)
+        of = lambda node: labels.select(F.col("node").alias(node), F.col("component").alias(f"{node}_in"))
+        joining = staged(more.join(of("a"), "a", "left").join(of("b"), "b", "left")
+                         .filter(F.coalesce("a_in", "a") != F.coalesce("b_in", "b")).select("a", "b"), "joining")
+        joined = joining.count()
+        if joined:
+            pairs, first = pairs.union(joining), first + passes
+            labels = components(pairs)
+        if joined * SETTLED <= labels.count():
+            break
     linked = staged(labels.join(nodes.select("node", "vector", "copies", "dim"), "node"), "linked")
     blocks = linked.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), "blocks").cast("int")

@@ -156,6 +156,19 @@ def test_similar_vectors_match_brute_force(spark):
     assert [got[k]["n_links"] for k in range(200)] == (near.sum(axis=1) - 1).tolist()
 
 
+def test_similar_vectors_are_found_in_dense_labels(spark):
+    rng = np.random.default_rng(12)
+    common = rng.standard_normal(32)
+    # Any two vectors have a cosine of about 0.9; each of the last 300 is a near copy of one before.
+    x = common + rng.standard_normal((6000, 32)) / 3
+    x[-300:] = x[:300] + rng.standard_normal((300, 32)) * 0.1
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.985
+    table = spark.createDataFrame([(k, v.tolist(), 0) for k, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: r["n_links"] for r in embeddings.similar_vectors(table, cosine=0.985, passes=6, window=4).collect()}
+    assert sum(got.values()) >= 0.99 * (near.sum() - len(x)) > 500
+
+
 def test_leaks_are_found_and_clean_texts_left_alone(spark):
     rng = random.Random(8)
     items = [prose(rng, n) for n in (14, 30, 59)] + ["too short"]
