@@ -1,5 +1,8 @@
 """Secrets in texts: patterns propose candidates, a random forest removes the false ones.
 
+Candidates are runs of 16 or more characters with a digit, and whatever of 8 or more
+characters is assigned to a name such as ``password`` or ``api_key``.
+
 The forest sees a candidate's length, how its characters change kind, how much of it
 common words cover, whether it looks like a path or an address, and the words around
 it. It learns from labelled findings; ``labelled_findings`` makes a set of them from
@@ -17,10 +20,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LEAST_CHARS = 16
-CANDIDATE = r"(?<![A-Za-z0-9+/=_.@-])(?=[A-Za-z+/=_.@-]*+[0-9])[A-Za-z0-9+/=_.@-]{16,}+"
+# Names to which secrets are assigned, and what stands between name and secret.
+NAMED = r"(?i:token|secret|passw(?:or)?d|passphrase|pwd|api.?key|access.?key|private.?key|credentials?)"
+ASSIGNED = r"[\"']?\s{0,3}[=:]\s{0,3}[\"']?"
+# The short look-behind spares most positions the long one.
+CANDIDATE = (rf"(?<=[=:]\s{{0,3}}[\"']?)(?<={NAMED}{ASSIGNED})[^\s\"'<>,;=:][^\s\"'<>,;]{{7,}}+"
+             rf"|(?<![A-Za-z0-9+/=_.@-])(?![A-Za-z0-9_.-]{{0,40}}{NAMED}=[^\s\"'<>,;=:][^\s\"'<>,;]{{7}})"
+             r"(?=[A-Za-z+/=_.@-]*+[0-9])[A-Za-z0-9+/=_.@-]{16,}+")
 # Words that real secrets rarely hold.
 COMMON = ("the|and|for|with|this|that|from|your|example|sample|test|dummy|user|name|file|data|main|index|version|image|"
-          "page|http|https|www|com|org|net|src|lib|bin|home|doc|mail|order|number|report|table|model|config|value")
+          "page|http|https|www|com|org|net|src|lib|bin|home|doc|mail|order|number|report|table|model|config|value|"
+          "required|optional|disabled|enabled|undefined|default|null|none|true|false|string|environ|expired|changed|"
+          "invalid|missing|forgotten|incorrect|function|localhost|settings|please|cannot|should|must")
 SECRET_WORDS = r"(token|secret|passw|pwd|api.?key|apikey|access.?key|private.?key|credential|bearer|auth)"
 OTHER_WORDS = r"(sha|md5|commit|hash|checksum|digest|uuid|guid|revision|build|path|file|url|order|isbn|invoice)"
 FEATURES = ["chars", "changes", "digits", "uppers", "variety", "hex", "covered", "slashes", "dots", "secret_near",
@@ -62,7 +73,15 @@ def labelled_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     words = F.concat(pick(["user", "report", "image", "example", "main"], 4), pick(["_data_", "-file-", "/src/", ".index."], 5),
                      pick(["version", "table", "model", "page"], 6), F.substring(number, 1, 3))
     address = F.concat(pick(["the", "and", "info", "mail"], 7), F.lit("."), F.substring(number, 1, 2), F.lit("@mail.example.com"))
+    assigned = pick(["password = ", "password: ", "passwd=", "secret = '", "api_key = \"", "pwd: ", "token="], 8)
+    letters = F.translate(F.substring(mixed, 1, 40), "0123456789", "")
+    size = lambda text: F.substring(text, F.lit(1), (F.pmod(F.xxhash64("id", F.lit(9)), F.lit(8)) + 8).cast("int"))
+    spoken = F.concat(pick(["sunny", "tiger", "dragon", "blue", "coffee", "summer"], 10), pick(["flower", "river", "monkey", "horse", "castle"], 11))
+    filler = pick(["required", "optional", "disabled", "undefined", "os.environ", "settings.value", "forgotten", "incorrect",
+                   "config.default", "function(user)", "missing.", "your-password-must", "changed."], 12)
     forms = [
+        (assigned, size(mixed), 1), (assigned, size(letters), 1), (assigned, letters, 1), (assigned, spoken, 1),
+        (assigned, F.concat(spoken, F.substring(number, 1, 2)), 1), (assigned, filler, 0), (assigned, filler, 0), (assigned, filler, 0),
         (named, F.substring(h, 1, 40), 1), (named, F.upper(F.substring(h, 1, 40)), 1), (named, F.substring(mixed, 1, 32), 1),
         (named, F.substring(h, 1, 32), 1), (loose, F.concat(F.lit("AKIA"), F.upper(F.substring(mixed, 1, 16))), 1),
         (loose, F.concat(F.lit("ghp_"), F.substring(mixed, 1, 36)), 1), (loose, F.concat(F.lit("sk_live_"), F.substring(mixed, 1, 24)), 1),
@@ -101,7 +120,7 @@ def find_secrets(docs: DataFrame, model: PipelineModel) -> DataFrame:
 def redact_secrets(docs: DataFrame, model: PipelineModel, mark: str = "[SECRET]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced; other columns stay."""
     found = (find_secrets(docs, model).filter("is_secret").groupBy("doc_id")
-             .agg(F.collect_set("secret").alias("_secrets")).withColumnRenamed("doc_id", "_id"))
+             .agg(F.array_sort(F.collect_set("secret"), lambda a, b: F.length(b) - F.length(a)).alias("_secrets")).withColumnRenamed("doc_id", "_id"))
     clean = F.aggregate(F.coalesce("_secrets", F.array().cast("array<string>")), F.col("text"),
                         lambda text, secret: F.replace(text, secret, F.lit(mark)))
     return (docs.join(found, docs["doc_id"].cast("long") == found["_id"], "left")

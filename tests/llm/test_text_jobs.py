@@ -274,6 +274,16 @@ def test_secrets_are_replaced_and_look_alikes_stay(spark):
     assert rows == {0: 'and token = "[SECRET]" of', **{k: texts[k] for k in range(1, 5)}}
 
 
+def test_short_secrets_and_those_without_digits(spark):
+    # Made-up passwords and keys.
+    texts = ["password = hunter2x9 and", "PASSWORD='qWzRtLpXvB'", 'api_key: "kJhGfDsAqWeRtZuIoP"', "password=Zk4vQ9pL2m", "password: required for all",
+             "the password was forgotten", "hunter2x9 alone"]
+    docs = documents(spark, texts)
+    rows = {r["doc_id"]: r["text"] for r in secrets.redact_secrets(docs, secrets.train_secrets(spark)).collect()}
+    assert rows == {0: "password = [SECRET] and", 1: "PASSWORD='[SECRET]'", 2: 'api_key: "[SECRET]"', 3: "password=[SECRET]",
+                    **{k: texts[k] for k in range(4, 7)}}
+
+
 def test_pipeline_keeps_clean_documents(spark, sf001):
     import corpus_pipeline
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
