@@ -117,11 +117,11 @@ def find_secrets(docs: DataFrame, model: PipelineModel) -> DataFrame:
             .withColumn("is_secret", F.col("probability") >= 0.5))
 
 
-def redact_secrets(docs: DataFrame, model: PipelineModel, mark: str = "[SECRET]") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced; other columns stay."""
-    found = (find_secrets(docs, model).filter("is_secret").groupBy("doc_id")
+def redact_secrets(docs: DataFrame, model: PipelineModel, mark: str = "[SECRET]", id_col: str = "doc_id") -> DataFrame:
+    """``docs`` with every secret in ``text`` replaced; other columns stay. ``id_col`` tells rows apart."""
+    found = (find_secrets(docs.select(F.col(id_col).alias("doc_id"), "text"), model).filter("is_secret").groupBy("doc_id")
              .agg(F.array_sort(F.collect_set("secret"), lambda a, b: F.length(b) - F.length(a)).alias("_secrets")).withColumnRenamed("doc_id", "_id"))
     clean = F.aggregate(F.coalesce("_secrets", F.array().cast("array<string>")), F.col("text"),
                         lambda text, secret: F.replace(text, secret, F.lit(mark)))
-    return (docs.join(found, docs["doc_id"].cast("long") == found["_id"], "left")
+    return (docs.join(found, docs[id_col].cast("long") == found["_id"], "left")
             .withColumn("text", clean).select(*docs.columns))

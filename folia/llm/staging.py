@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from folia.session import shared_dir
 
@@ -15,3 +17,19 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = shared_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def numbered(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with a column ``name`` that is unique to each row and the same on every read:
+    the number of its Parquet file and its place in it. Rows that do not come straight from
+    files are written first."""
+    def placed(df: DataFrame) -> DataFrame:
+        return df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    try:
+        found = placed(rows)
+    except AnalysisException:
+        found = placed(staged(rows, "rows"))
+    paths = sorted(r[0] for r in found.select("_file").distinct().collect())
+    files = rows.sparkSession.createDataFrame(list(enumerate(paths)), "_number long, _file string")
+    return (found.join(F.broadcast(files), "_file")
+            .select(*rows.columns, (F.shiftleft("_number", 38) + F.col("_place")).alias(name)))

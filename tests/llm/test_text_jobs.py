@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,12 @@ def test_near_duplicates_match_brute_force(spark):
     assert [got[k] for k in range(len(texts))] == want
 
 
+def test_a_pair_is_named_in_its_first_shared_bucket():
+    # The one-byte marks agree in both bands, the buckets only in the second.
+    group = pd.DataFrame({"node": [1, 2], "component": [1, 2], "band": [1, 1], "signature": [bytes(14)] * 2, "buckets": [[5, 7], [6, 7]]})
+    assert neardup._likely(0.8)(group).to_numpy().tolist() in ([[1, 2]], [[2, 1]])
+
+
 def test_near_duplicates_of_no_rows(spark):
     assert neardup.near_duplicates(documents(spark, ["x"]).filter("doc_id < 0")).count() == 0
 
@@ -292,3 +299,19 @@ def test_pipeline_keeps_clean_documents(spark, sf001):
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count(), name
         docs = kept
     assert corpus_pipeline.tokenize(spark, docs, sf001).filter("n_tokens > 0").count() > 0
+
+
+def test_pipeline_handles_null_and_repeated_ids(spark, sf001):
+    import corpus_pipeline
+    rng = random.Random(5)
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    item = spark.read.parquet(os.path.join(sf001, "benchmark.parquet")).filter("size(split(text, ' ')) > 9").first()["text"]
+    key = hashlib.sha1(b"made up").hexdigest()  # a made-up key
+    one, two, three = (prose(rng, 60) for _ in range(3))
+    rows = [(None, one), (None, one), (7, two), (7, two), (7, three), (None, item), (None, f'{prose(rng, 50)} token = "{key}"')]
+    own = spark.createDataFrame(rows, "doc_id long, text string").select(
+        *(F.col(c) if c in ("doc_id", "text") else F.lit(None).cast(docs.schema[c].dataType).alias(c) for c in docs.columns))
+    for name, stage in corpus_pipeline.STAGES[1:4]:
+        own = staged(stage(spark, own, sf001), "kept")
+    left = sorted((r["doc_id"] or 0, r["text"]) for r in own.collect())
+    assert left == sorted([(0, one), (7, two), (7, three), (0, rows[-1][1].replace(key, "[SECRET]"))])
