@@ -152,14 +152,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     same = staged(marks.groupBy("key_a", "key_b").agg(F.min(F.struct("id", "buckets", "signature")).alias("first"))
                   .select("key_a", "key_b", F.col("first.id").alias("node"), "first.buckets", "first.signature"),
                   "classes")
-    labels = _connect(same, docs, threshold, rows)
+    labels = _connect(same, docs, threshold)
     member = (marks.select("id", "key_a", "key_b").join(same.select("node", "key_a", "key_b"), ["key_a", "key_b"])
               .join(labels, "node", "left").groupBy("id").agg(F.min(F.coalesce("component", "node")).alias("class_id")))
     return (docs.select("id").distinct().join(member, "id", "left")
             .select("id", F.coalesce("class_id", "id").alias("class_id")))
 
 
-def _connect(same: DataFrame, docs: DataFrame, threshold: float, rows: int) -> DataFrame:
+def _connect(same: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """``(node, component)`` of the nodes that are linked with another one."""
     entries = same.select("node", F.posexplode("buckets").alias("band", "bucket"))
     crowded = staged(entries.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1"), "buckets")
@@ -181,11 +181,11 @@ def _connect(same: DataFrame, docs: DataFrame, threshold: float, rows: int) -> D
                    .filter("low < high").select("bucket", "blocks"), "buckets")
     # Each pair of a bucket's blocks is a group: a block meets itself and every other one.
     own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
-    blocks = (entries.join(apart, "bucket").join(same.select("node", "signature"), "node")
+    blocks = (entries.join(apart, "bucket").join(same.select("node", "signature", "buckets"), "node")
               .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                      "band", "node", "component", "signature"))
-    alike = blocks.groupBy("bucket", "i", "j").applyInPandas(_likely(threshold, rows), "node long, pivot long")
+                      "band", "node", "component", "signature", "buckets"))
+    alike = blocks.groupBy("bucket", "i", "j").applyInPandas(_likely(threshold), "node long, pivot long")
     rest = _ordered(alike, "node", "pivot").join(first, ["a", "b"], "left_anti")
     second = staged(compare_pairs(rest, texts), "compared")
     links = first.union(second).filter(F.col("similarity") >= threshold)
@@ -196,7 +196,7 @@ def _ordered(pairs: DataFrame, x: str, y: str) -> DataFrame:
     return pairs.select(F.greatest(x, y).alias("a"), F.least(x, y).alias("b")).distinct()
 
 
-def _likely(threshold: float, rows: int):
+def _likely(threshold: float):
     """Pairs of different components in a group whose signatures agree in as many
     registers as texts of the threshold's similarity do, less four standard
     deviations. A pair that shares several buckets is named in the first one only."""
@@ -205,13 +205,13 @@ def _likely(threshold: float, rows: int):
         node, component = group["node"].to_numpy(), group["component"].to_numpy()
         size = marks.shape[1]
         least = size * (threshold - 4 * (threshold * (1 - threshold) / size) ** 0.5)
-        bands, band = marks.reshape(len(group), -1, rows), group["band"].iloc[0]
+        buckets, band = np.stack(group["buckets"].to_list()), group["band"].iloc[0]
         names, counts = np.unique(component, return_counts=True)
         found = [np.empty((0, 2), np.int64)]
         # A pair across components has a member outside the largest one.
         for k in np.flatnonzero(component != names[counts.argmax()]):
             near = np.flatnonzero(((marks == marks[k]).sum(axis=1) >= least) & (component != component[k]))
-            near = near[(bands[near] == bands[k]).all(axis=2).argmax(axis=1) == band]
+            near = near[(buckets[near] == buckets[k]).argmax(axis=1) == band]
             found.append(np.stack([np.full(len(near), node[k]), node[near]], axis=1))
         return pd.DataFrame(np.concatenate(found), columns=["node", "pivot"])
     return run
