@@ -128,6 +128,13 @@ def test_chat_examples_round_trip(spark):
         assert got[conv]["loss_sha256"] == hashlib.sha256(said.encode()).hexdigest()
 
 
+def test_empty_replies_are_examples(spark):
+    # Made-up turns.
+    turns = [(1, 0, "user", "hi"), (1, 1, "assistant", ""), (1, 2, "assistant", None), (1, 3, "user", "bye")]
+    examples = chat.training_examples(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    assert sorted((r["example"], r["loss_end"] - r["loss_start"]) for r in chat.with_context(examples).collect()) == [(0, 0), (1, 0)]
+
+
 @pytest.mark.parametrize("text", ["a", "<|", "<\\|", "<\\\\|x<|", "\\<|\\"])
 def test_escape_is_reversible(text):
     assert chat.unescape(chat.escape(text)) == text and "<|" not in chat.escape(text)
