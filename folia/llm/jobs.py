@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folia.llm.alignment import align_tokens, read_tokenizers
 from folia.llm.bpe import decode, encode, read_ranks
 from folia.llm.decontamination import benchmark_matches
 from folia.llm.embeddings import similar_vectors
@@ -16,6 +17,7 @@ from folia.llm.licenses import find_licenses, train_licenses
 from folia.llm.neardup import near_duplicates
 from folia.llm.pii import personal_data
 from folia.llm.quality import score_quality, train_quality
+from folia.llm.repeats import remove_repeats
 from folia.llm.secrets import find_secrets, train_secrets
 from folia.llm.toxicity import score_toxicity, train_toxicity
 from folia.plans.common import table
@@ -94,3 +96,18 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidate secrets in documents, with the forest's probability and decision."""
     return find_secrets(table(spark, tables_dir, "documents"), train_secrets(spark))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str, byte_level_path: str | None = None, piece_path: str | None = None) -> DataFrame:
+    """Every document under two tokenizers: how many tokens, groups and links they have in
+    common, and how usual those links are in all documents."""
+    found = align_tokens(table(spark, tables_dir, "documents"), read_tokenizers(byte_level_path, piece_path))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumnRenamed("id", "doc_id").withColumn("groups_sha256", digest).drop("groups")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document holds already: how many
+    bytes and runs go, and the digest of what stays."""
+    found = remove_repeats(table(spark, tables_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
