@@ -19,7 +19,6 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -32,7 +31,7 @@ from folia.llm.perfect_hash import PerfectHash, build_shard, shard_of
 from folia.llm.staging import staged
 from folia.llm.words import text_slices
 
-KNOWN_PARTS = 250_000
+KNOWN_PARTS = 400_000
 SHARD_PAIRS = 500_000
 BLOCK = 1 << 16
 # Pairs whose counts are looked up in one pass; more take further passes.
@@ -64,7 +63,8 @@ class Aligner:
     """Aligned parts of texts. Part ``k`` has ``numbers[k]`` tokens of either kind, groups and
     links, and its links are ``pairs[at[k]:at[k + 1]]``; part 0 is one that cannot be aligned."""
 
-    def __init__(self, files: tuple[bytes, bytes]) -> None:
+    def __init__(self, files: tuple[bytes, bytes], named: bool) -> None:
+        """``named`` also writes out the groups of each part."""
         import regex
         import sentencepiece
         import tiktoken
@@ -78,13 +78,14 @@ class Aligner:
         model = sentencepiece.SentencePieceProcessor(model_proto=files[1])
         # The model puts a space before each text that it reads, but not before an empty one.
         space = [model.piece_to_id("▁")]
-        self.encode_b = lambda parts: [ids or space for ids in model.encode([p[1:] for p in parts], num_threads=1)]
+        self.encode_b = lambda texts: [i for ids in model.encode([t[1:] for t in texts], num_threads=1) for i in ids or space]
         pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.size_b = np.array([len(b) for b in self.bytes_b])
         marked = lambda n: [f"{i}{mark}" for mark in ",|;" for i in range(n)]
         self.names = marked(len(self.size_a)), marked(len(self.size_b))
         self.crowded, self.apart = regex.compile(r"\s ").search, regex.compile(r"(?V1)(?<=\S)(?= )").split
+        self.named = named
         self.clear()
 
     def clear(self) -> None:
@@ -100,33 +101,47 @@ class Aligner:
             cut.append(self.apart(text) if self.crowded(text) else [" " + part for part in text[1:].split(" ")])
         if len(self.known) > KNOWN_PARTS:
             self.clear()
-        new = [p for p in set().union(*cut) if p not in self.known]
-        if new:
-            self._align(new)
+        # Parts can be read as one text where no white space of theirs meets.
+        joined, closed, alone = [], [], []
+        for part in set().union(*cut):
+            if part not in self.known:
+                (joined if not part[-1].isspace() else alone if part[-1] == " " or part[1:2].isspace() else closed).append(part)
+        for parts in (joined + closed, *([part] for part in alone)):
+            self._align(parts)
         found = [np.fromiter(map(self.known.__getitem__, own), np.int64, len(own)) if text else np.empty(0, np.int64)
                  for text, own in zip(texts, cut)]
         found = [own if own.all() else own[:0] for own in found]
         return np.concatenate(found or [np.empty(0, np.int64)]), np.cumsum([0, *map(len, found)])
 
     def _align(self, new: list[str]) -> None:
-        b = self.encode_b(new)
-        sound = [b"".join(map(self.bytes_b.__getitem__, ids)) == p.encode() for p, ids in zip(new, b)]
-        self.known.update((p, 0) for p, ok in zip(new, sound) if not ok)
-        new, b = [p for p, ok in zip(new, sound) if ok], [ids for ids, ok in zip(b, sound) if ok]
+        text = "".join(new)
+        raw, a = text.encode(), self.encode_a(text)
+        b = self.encode_b(["".join(new[k:k + 16]) for k in range(0, len(new), 16)])  # its time grows faster than a text
+        if b"".join(map(self.bytes_b.__getitem__, b)) != raw:
+            half = len(new) // 2
+            if half:
+                self._align(new[:half])
+                self._align(new[half:])
+            else:
+                self.known[text] = 0
+            return
         if not new:
             return
-        a = list(map(self.encode_a, new))
-        self.known.update(zip(new, range(len(self.groups), len(self.groups) + len(new))))
-        n_a, n_b = (np.array(list(map(len, ids))) for ids in (a, b))
-        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a, b))
+        self.known.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
+        a, b = np.array(a), np.array(b)
         end_a, end_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
-        ends, common = np.union1d(end_a, end_b), np.intersect1d(end_a, end_b)
-        part_ends = end_a[np.cumsum(n_a) - 1]
-        links, groups = (np.searchsorted(x, part_ends, side="right") for x in (ends, common))
+        stops = np.zeros(len(raw) + 1, np.uint8)
+        stops[end_a] += 1
+        stops[end_b] += 1
+        ends, common = np.flatnonzero(stops), np.flatnonzero(stops == 2)
+        part_ends = np.cumsum([len(p) if p.isascii() else len(p.encode()) for p in new])
+        n_a, n_b, links, groups = (np.searchsorted(x, part_ends, side="right") for x in (end_a, end_b, ends, common))
         pairs = (a[np.searchsorted(end_a, ends)] << 32) | b[np.searchsorted(end_b, ends)]
-        self.numbers = np.concatenate([self.numbers, np.stack([n_a, n_b, np.diff(groups, prepend=0), np.diff(links, prepend=0)], axis=1)])
+        self.numbers = np.concatenate([self.numbers, np.diff(np.stack([n_a, n_b, groups, links], axis=1), axis=0, prepend=0)])
         self.at = np.concatenate([self.at, self.at[-1] + links])
         self.pairs = np.concatenate([self.pairs, pairs])
+        if not self.named:
+            return
         # Tokens by group, those of the first kind ahead; each names the mark that follows it.
         group = np.concatenate([np.searchsorted(common, end_a) * 2, np.searchsorted(common, end_b) * 2 + 1])
         order = np.argsort(group, kind="stable")
@@ -135,8 +150,8 @@ class Aligner:
         token = np.concatenate([a, b])[order]
         mark = np.where(last, kind + 1, 0)
         named = [self.names[k][i] for k, i in zip(kind.tolist(), (token + mark * np.where(kind, len(self.size_b), len(self.size_a))).tolist())]
-        stops = [0, *np.cumsum(n_a + n_b).tolist()]
-        self.groups += ["".join(named[x:y]) for x, y in zip(stops, stops[1:])]
+        at = [0, *(n_a + n_b).tolist()]
+        self.groups += ["".join(named[x:y]) for x, y in zip(at, at[1:])]
 
     def links(self, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The links of the given parts one after another, and how many each has."""
@@ -146,24 +161,27 @@ class Aligner:
 
 
 @lru_cache(maxsize=1)
-def aligner(files: tuple[bytes, bytes]) -> Aligner:
+def aligner(files: tuple[bytes, bytes], named: bool) -> Aligner:
     """The aligner that a Python worker keeps between its tasks."""
-    return Aligner(files)
+    return Aligner(files, named)
 
 
 def _summed(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, index = np.unique(pairs, return_inverse=True)
-    return distinct, np.bincount(index, weights=counts, minlength=len(distinct)).astype(np.int64)
+    order = np.argsort(pairs)
+    pairs = pairs[order]
+    heads = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]])[:len(pairs)])
+    return pairs[heads], np.add.reduceat(counts[order], heads) if len(heads) else counts
 
 
 def _count_links(files):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, held, size = aligner(files), [], 0
+        own, held, size = aligner(files, False), [], 0
         for batch in batches:
             for _, texts in text_slices(batch.column(0)):
-                parts, times = np.unique(own.parts(texts.to_pylist())[0], return_counts=True)
+                times = np.bincount(own.parts(texts.to_pylist())[0])
+                parts = np.flatnonzero(times)
                 pairs, sizes = own.links(parts)
-                held.append(_summed(pairs, np.repeat(times, sizes)))
+                held.append(_summed(pairs, np.repeat(times[parts], sizes)))
                 size += len(held[-1][0])
                 if size > 2_000_000:
                     held = [_summed(*map(np.concatenate, zip(*held)))]
@@ -226,12 +244,13 @@ def _highest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _look_up(files, numbers, table, first: int, schema_names: list[str]):
     """Add to each text what the counts of one part of the pairs contribute."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = aligner(files)
+        own = aligner(files, True)
         counts, pairs, best = table.value
         for batch in batches:
             for start, texts in text_slices(batch.column(1)):
                 parts, at = own.parts(texts.to_pylist())
-                distinct, index = np.unique(parts, return_inverse=True)
+                distinct = np.flatnonzero(np.bincount(parts))
+                index = np.searchsorted(distinct, parts)
                 links, sizes = own.links(distinct)
                 place = numbers.value(links) - first
                 inside = (place >= 0) & (place < len(counts))
