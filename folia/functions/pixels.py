@@ -7,8 +7,10 @@ at a time and never see a whole table.
 
 from __future__ import annotations
 
+import re
 import struct
 import zlib
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -149,38 +151,63 @@ def decode_png(content: bytes) -> np.ndarray:
     return np.ascontiguousarray(img)
 
 
-def _jpeg_shape(content: bytes) -> tuple[int, int, int]:
-    """Shape of a complete baseline or progressive JPEG from its frame header."""
-    if not content.startswith(b"\xff\xd8") or not content.rstrip(b"\x00").endswith(b"\xff\xd9"):
-        raise UndecodableImage("not a complete JPEG")
+JPEG_START = b"\xff\xd8\xff"
+# In coded pixel data, 0xFF is followed by 0x00 or by a restart marker; anything else ends it.
+_JPEG_MARKER = re.compile(rb"\xff[^\x00\xd0-\xd7\xff]", re.DOTALL)
+
+
+def jpeg_segments(content: bytes) -> Iterator[tuple[int, bytes]]:
+    """Marker and body of each segment of the main image up to its end marker. Thumbnails
+    lie inside the bodies of application segments. Raises where the file breaks off."""
+    if content is None or not content.startswith(JPEG_START):
+        raise UndecodableImage("not a JPEG")
     pos = 2
-    while pos + 4 <= len(content):
-        if content[pos] != 0xFF:
-            raise UndecodableImage("bad JPEG marker")
-        marker = content[pos + 1]
-        if marker in (0xD8, 0x01) or 0xD0 <= marker <= 0xD7:
-            pos += 2
-            continue
-        (length,) = struct.unpack(">H", content[pos + 2:pos + 4])
-        if marker in (0xC0, 0xC1, 0xC2):
-            if pos + 10 > len(content):
-                raise UndecodableImage("JPEG ends in its frame header")
-            _, h, w, c = struct.unpack(">BHHB", content[pos + 4:pos + 10])
-            return h, w, c
-        pos += 2 + length
+    while True:
+        found = _JPEG_MARKER.match(content, pos) or (content[pos:pos + 2] == b"\xff\xff" and _JPEG_MARKER.search(content, pos))
+        if not found:
+            raise UndecodableImage("JPEG breaks off or has a bad marker")
+        marker, pos = content[found.end() - 1], found.end()
+        if marker == 0xD9:
+            yield marker, b""
+            return
+        size = int.from_bytes(content[pos:pos + 2], "big")
+        if size < 2 or pos + size > len(content):
+            raise UndecodableImage("JPEG breaks off in a segment")
+        yield marker, content[pos + 2:pos + size]
+        pos += size
+        if marker == 0xDA:
+            found = _JPEG_MARKER.search(content, pos)
+            pos = found.start() if found else len(content)
+
+
+def jpeg_header(content: bytes) -> tuple[int, int, int]:
+    """Height, width and number of colour components as the main image's frame header states them."""
+    for marker, body in jpeg_segments(content):
+        # Frame headers; 0xC4, 0xC8 and 0xCC are tables.
+        if 0xC0 <= marker <= 0xCF and marker not in (0xC4, 0xC8, 0xCC) and len(body) >= 6:
+            return struct.unpack(">HHB", body[1:6])
     raise UndecodableImage("JPEG without a frame header")
 
 
+def _jpeg_shape(content: bytes) -> tuple[int, int, int]:
+    """Shape of a baseline or progressive JPEG that is complete up to its end marker;
+    what follows the marker does not count."""
+    markers = [marker for marker, _ in jpeg_segments(content)]
+    if 0xDA not in markers or not {0xC0, 0xC1, 0xC2} & set(markers):
+        raise UndecodableImage("JPEG without pixels")
+    return jpeg_header(content)
+
+
 def image_shape(content: bytes) -> tuple[int, int, int]:
     """Decoded ``(height, width, channels)`` of a PNG or JPEG, or raise."""
-    if content is not None and content.startswith(b"\xff\xd8"):
+    if content is not None and content.startswith(JPEG_START):
         return _jpeg_shape(content)
     return png_shape(content)
 
 
 def decode_image(content: bytes) -> np.ndarray:
-    """Decode image bytes to ``(h, w, c)`` uint8; PNG only (JPEG pixels
-    need the ``image`` data source, see ``folia.sources.images``)."""
+    """Decode the bytes of a PNG to ``(h, w, c)`` uint8. Tables of JPEG files go through
+    ``folia.operators.photos`` first, which has Spark decode them."""
     return decode_png(content)
 
 

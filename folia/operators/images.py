@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from folia.functions import pixels as px
 from folia.functions.keys import coin, uniform, uniform_int
+from folia.operators import photos
 
 # Rows per Arrow batch written back by a pixel pass.
 OUTPUT_ROWS_PER_BATCH = 32
@@ -109,9 +110,11 @@ def image_shapes(df: DataFrame, content_col: str = "content") -> DataFrame:
 
 
 def decode_images(df: DataFrame, content_col: str = "content", drop_undecodable: bool = True) -> DataFrame:
-    """Decode each row's file bytes into ``height, width, channels, data``
+    """Decode each row's file bytes, PNG or JPEG, into ``height, width, channels, data``
     (channels and their order as stored). The bytes column is dropped.
     Undecodable rows are dropped, or kept with null pixels."""
+    df = photos.jpeg_as_png(df, content_col)
+
     def decode(row):
         try:
             img = px.decode_image(row[content_col])
@@ -337,6 +340,7 @@ def decode_rgb(df: DataFrame, content_col: str = "content", size: tuple[int, int
     resize); with ``scale`` (or a smoothing ``method``) it is
     ``array<float>`` ``x * scale + offset`` in ``out_col`` (default
     ``pixels``)."""
+    df = photos.jpeg_as_png(df, content_col)
     as_float = scale is not None or (size is not None and method != "nearest")
     col = out_col or ("pixels" if as_float else "data")
     fields = SHAPE_FIELDS + [T.StructField(col, T.ArrayType(T.FloatType()) if as_float else T.BinaryType())]

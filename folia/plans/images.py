@@ -9,12 +9,14 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from folia.functions import pixels as px
 from folia.operators import augment, batches, images, profile, splits
 from folia.operators.features import extract_features as run_model
 from folia.operators.features import linear_probe
 from folia.operators.labels import encode_labels
-from folia.plans.common import corpus_files, image_files
+from folia.plans.common import corpus_files, image_files, table
 
 
 def load_images(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,3 +201,28 @@ def image_size_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     read, so no pixels are rebuilt."""
     shaped = images.image_shapes(corpus_files(spark, tables_dir))
     return profile.image_size_profile(shaped.filter(F.col("height").isNotNull()), n=100, seed=123)
+
+
+def jpeg_pixels_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every JPEG photo with the shape that its header states, the shape and the mean colour of
+    its decoded pixels, and whether the shapes agree. Files that are cut, or are no JPEG, have no pixels."""
+    files = table(spark, tables_dir, "photo_files").filter(F.lower("path").rlike(r"\.jpe?g$")).select("path", "content")
+
+    def header(row):
+        try:
+            return dict(zip(("header_height", "header_width", "header_channels"), px.jpeg_header(row["content"])))
+        except px.UndecodableImage:
+            return None
+
+    def mean(row):
+        if row["data"] is None or row["header_height"] is None:
+            return None
+        return {"mean": px.to_rgb(images._image(row)).reshape(-1, 3).mean(axis=0)}
+    stated = images.pixel_map(files, header, [T.StructField(f"header_{n}", T.IntegerType()) for n in ("height", "width", "channels")],
+                              inputs=["content"])
+    decoded = images.pixel_map(images.decode_images(stated, drop_undecodable=False), mean, [T.StructField("mean", T.ArrayType(T.DoubleType()))],
+                               inputs=["height", "width", "channels", "data", "header_height"], drop=["data"])
+    # A PNG under a JPEG's name decodes, but is none.
+    shape = [F.when(F.col("header_height").isNotNull(), F.col(n)).alias(n) for n in ("height", "width", "channels")]
+    same = (F.col("height") == F.col("header_height")) & (F.col("width") == F.col("header_width")) & (F.col("channels") == F.col("header_channels"))
+    return decoded.select("path", "header_height", "header_width", "header_channels", *shape, "mean", F.coalesce(same, F.lit(False)).alias("agrees"))
