@@ -383,3 +383,14 @@ def grid_features(df: DataFrame, side: int, grid: int = 4, scale: float = 1 / 25
                               px.resize_then_pool(w, side, grid, method)) * scale
         return {out_col: pooled.reshape(-1)}
     return pixel_map(df, run, [T.StructField(out_col, T.ArrayType(T.DoubleType()))], inputs=_IMAGE_INPUTS)
+
+
+def colour_features(df: DataFrame, out_col: str = "features") -> DataFrame:
+    """Nine numbers for each RGB image: mean and spread of every channel on the 0-1 scale, and the
+    logarithm of each mean's share of the overall brightness, which exposure does not change."""
+    def run(row):
+        x = _image(row).reshape(-1, row["channels"]) / 255.0
+        mean = x.mean(axis=0)
+        share = np.log(mean + 0.01)
+        return {out_col: np.concatenate([mean, x.std(axis=0), share - share.mean()])}
+    return pixel_map(df, run, [T.StructField(out_col, T.ArrayType(T.DoubleType()))], inputs=_IMAGE_INPUTS, drop=["data"])

@@ -21,7 +21,7 @@ from folia.operators.sizing import measured
 from folia.plans.common import (
     IMAGE_MANIFEST_CTE, LEAF_ROOT, MANIFEST_CTE, corpus_files, image_files, leaf_files, leaf_manifest, table)
 from folia.plans.manifests import IMAGE_STRATIFIED_SPLIT_CTE
-from folia.session import clear_own_folder, join_path, shared_dir
+from folia.session import join_path, output_folder, shared_dir
 from folia.sinks.files import write_files, write_image_tree, write_tree
 from folia.sinks.tables import read_partitioned, write_partitioned
 from folia.sources.corpus import corpus_candidates, read_tree
@@ -191,21 +191,18 @@ def training_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- generated images ------------------------------------------------------
 
-def _stem(name):
-    return F.regexp_replace(name, r"\.[^./]*$", "")
-
-
-def write_images(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded RGB images stored losslessly as ``<label>/aug-<stem>.png``
-    in an emptied output folder; read back and compared with the input."""
+def write_images(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Decoded RGB images stored losslessly as ``aug/<label>/aug-<file name>.png`` in the run's
+    output folder, read back and compared with the input. A later call with the same working
+    folder replaces the output."""
     rgb = images.decode_rgb(corpus_files(spark, tables_dir))
-    out = join_path(shared_dir(spark, "generated"), "images")
-    clear_own_folder(spark, out)
-    write_image_tree(rgb, out, prefix="aug-").write.parquet(out + "-written")
+    run = output_folder(spark, "generated", work)
+    out = join_path(run, "aug")
+    write_image_tree(rgb, out, prefix="aug-").write.parquet(join_path(run, "written"))
 
     decoded = images.decode_images(read_tree(spark, out, ["label"]))
     # Compare digests, so only hashes (not pixels) meet in the join.
-    source = rgb.select("label", F.concat(F.lit("aug-"), _stem(F.col("file_name")), F.lit(".png")).alias("file_name"),
+    source = rgb.select("label", F.concat(F.lit("aug-"), F.col("file_name"), F.lit(".png")).alias("file_name"),
                         F.sha2(F.col("data"), 256).alias("_source"))
     both = decoded.withColumn("_back", F.sha2(F.col("data"), 256)).join(source, ["label", "file_name"], "left")
     return both.select("label", "file_name", "height", "width",
@@ -222,6 +219,10 @@ def write_copies(files: DataFrame, copies: DataFrame, out: str, side: int, seed:
     which is also stored, as ``out-missing``."""
     sources = files.select(F.col("sample_id").alias("source_id"), "label", "file_name", "content")
     to_draw = sources.join(copies.select("sample_id", "source_id", "copy_no"), "source_id")
+    # Few bytes make many images: deal them by image, or adaptive execution puts them into one task.
+    spark = files.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    to_draw = to_draw.repartition(tasks, "sample_id")
     small = images.decode_rgb(to_draw, size=(side, side), method="nearest")
     preset = augment.PRESETS["geometric"]
     drawn = augment.draw_params(small, preset, seed=seed, epoch=1, id_col="sample_id")
@@ -236,7 +237,6 @@ def write_copies(files: DataFrame, copies: DataFrame, out: str, side: int, seed:
                            "^([^/]*)/", "$1/aug-")
     write_files(pngs.withColumn("_rel", rel), out, "_rel", "png").write.parquet(out + "-written")
 
-    spark = files.sparkSession
     written = spark.read.parquet(out + "-written").select(F.col("relative_path").alias("_rel"))
     (copies.withColumn("_rel", rel).join(written, "_rel", "left_anti")
      .select("sample_id", "source_id", "copy_no", F.lit("the source does not decode").alias("reason"))
@@ -244,11 +244,12 @@ def write_copies(files: DataFrame, copies: DataFrame, out: str, side: int, seed:
     return spark.read.parquet(out + "-missing")
 
 
-def balanced_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+def balanced_training_set(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """The stratified train split topped up to 200 rows per class with
     augmented copies (geometric preset at 200x200); the generated images
-    are written by class with the prefix 'aug-'. Copies whose source does not
-    decode stay in the result and are listed beside the images."""
+    are written by class with the prefix 'aug-', in place of the output of an earlier call with the
+    same working folder. Copies whose source does not decode stay in the result and are
+    listed beside the images."""
     target, seed = 200, 2
     manifest = image_files(spark, tables_dir).drop("content")
     train = splits.stratified_split(manifest, 0.9, 0.5, seed=12).filter(F.col("split") == "train")
@@ -260,11 +261,39 @@ def balanced_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
                              F.lit(0).alias("copy_no"), F.lit(False).alias("is_generated"))
     rows = originals.unionByName(generated)
 
-    out = join_path(shared_dir(spark, "balanced"), "images")
+    out = join_path(output_folder(spark, "balanced", work), "images")
     write_copies(image_files(spark, tables_dir), generated, out, target, seed)
     return rows
 
 
+def store_copies(files: DataFrame, train: DataFrame, out: str, target: int = 200, seed: int = 2) -> DataFrame:
+    """Top up each class of ``train`` (sample_id, label) to ``target`` rows with augmented copies of
+    its own images, stored under ``out/images``. Returns the stored files as listed from there:
+    ``path``, ``label``, ``file_name``, ``length`` and ``content``. Which image each was drawn from stands in
+    ``out/copies`` (sample_id, source_id, label, copy_no)."""
+    spark = files.sparkSession
+    plan = augment.plan_copies(train, target=target, seed=seed)
+    new_id = F.concat(F.col("source_id"), F.lit("#aug-"), F.col("copy_no").cast("string"))
+    plan.select(new_id.alias("sample_id"), "source_id", "label", "copy_no").write.parquet(join_path(out, "copies"))
+    write_copies(files, spark.read.parquet(join_path(out, "copies")), join_path(out, "images"), target, seed)
+    if spark.read.parquet(join_path(out, "images-written")).isEmpty():
+        return files.select("path", "label", "file_name", "length", "content", "sample_id").limit(0)
+    return read_tree(spark, join_path(out, "images"), ["label"])
+
+
+def composite_training_manifest(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """The training rows of the stratified split with the generated images that top up short
+    classes to 200. Every row names the file that holds its image, and its shape as decoded from there. Generated
+    images replace those of an earlier call with the same working folder."""
+    files = corpus_files(spark, tables_dir)
+    shaped = images.image_shapes(files).filter(F.col("height").isNotNull())
+    known = measured(shaped.select("sample_id", "path", "label", "height", "width"))
+    train = measured(splits.stratified_split(known, 0.9, 0.5, seed=12).filter(F.col("split") == "train").drop("split"))
+    stored = images.image_shapes(store_copies(files, train, output_folder(spark, "composite", work)))
+    columns = lambda generated: ["path", "label", F.lit(generated).alias("is_generated"), "height", "width"]
+    return train.select(*columns(False)).unionByName(stored.select(*columns(True)))
+
+
 # ---- previews ---------------------------------------------------------------
 
 BANNER_ROWS = 100

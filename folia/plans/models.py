@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from folia.operators import images, metrics as M, models, splits
 from folia.operators import features as feature_ops
+from folia.operators.sizing import measured
 from folia.plans.common import corpus_files, table
 from folia.session import join_path, shared_dir
 
@@ -85,6 +86,42 @@ def head_training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _summary(spark, train.count(), holdout.count(), len(vocab), float(row["acc"] or 0.0))
 
 
+# The project's classifier heads: hidden layers and the L2 penalty on their weights.
+HEAD_RECIPES = {
+    "cnn_small": ((128,), 0.0),
+    "cnn_wide": ((256, 512, 64), 0.0),
+    "frozen_backbone": ((512, 256), 0.0),
+    "tuned_backbone": ((256,), 0.016),
+}
+
+
+def head_recipe_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every head recipe trained on the same samples, with its loss and accuracy on validation
+    samples and its accuracy on test samples. The recipe with the lowest validation loss is
+    selected and its model saved; test samples neither train nor choose."""
+    vocab = M.vocabulary_from_catalogue(table(spark, tables_dir, "cultivars"))
+    base = shared_dir(spark, "head-recipes")
+    samples = measured(usable_features(spark, tables_dir, "mean_pool", vocab))
+    cut = measured(splits.random_split(samples, seed=17).select("sample_id", "split", "label_id", "features"))
+    train = cut.filter(F.col("split") == "train")
+    scaler = feature_ops.scaler_of(train)
+    ready = measured(feature_ops.apply_scaler(cut, scaler))
+    parts = {name: ready.filter(F.col("split") == name) for name in ("train", "valid", "test")}
+    sizes = {r["split"]: r["count"] for r in ready.groupBy("split").count().collect()}
+    rows, heads = [], {}
+    for recipe, (hidden, l2) in HEAD_RECIPES.items():
+        heads[recipe] = models.fit_classifier(parts["train"], vocab, hidden=hidden, l2=l2, seed=17, max_iter=100,
+                                              preprocessing={"features": "mean_pool", "scaler": scaler}, n_features=FEATURE_SIZE)
+        loss, accuracy = models.evaluate(heads[recipe], parts["valid"])
+        rows.append((recipe, list(hidden), *(sizes.get(n, 0) for n in ("train", "valid", "test")), loss, accuracy,
+                     models.evaluate(heads[recipe], parts["test"])[1]))
+    best = min((r for r in rows if r[5] == r[5]), key=lambda r: (r[5], r[0]))[0]
+    models.save_model(spark, heads[best], join_path(base, "selected"))
+    return spark.createDataFrame([(*r, r[0] == best) for r in rows],
+                                 "recipe string, hidden array<int>, n_train bigint, n_valid bigint, n_test bigint, val_loss double, "
+                                 "val_accuracy double, test_accuracy double, selected boolean")
+
+
 def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions on the training samples before saving and after
     reloading in a new session."""

@@ -122,6 +122,27 @@ def clear_own_folder(spark: SparkSession, path: str) -> None:
         fsys.delete_dir_contents(inner)
 
 
+# The last output folder of this process in each working folder.
+_LAST_OUTPUT: dict[tuple[str, str], str] = {}
+
+
+def output_folder(spark: SparkSession, purpose: str, work: str | None = None) -> str:
+    """A fresh folder for one run's output, in ``work`` or on the cluster's shared storage. It takes
+    the place of the one that this process made before for the same purpose in the same working
+    folder, which is removed. Anything else in the working folder stays: library code never
+    deletes what it did not create."""
+    if work is None:
+        return shared_dir(spark, purpose)
+    before = _LAST_OUTPUT.get((work, purpose))
+    if before is not None:
+        fsys, inner = filesystem(hadoop_path(spark, before)[1].toString())
+        fsys.delete_dir(inner)
+    path = join_path(work, f"{purpose}-{uuid.uuid4().hex[:12]}")
+    _LAST_OUTPUT[work, purpose] = path
+    _OWN_FOLDERS.add(path)
+    return path
+
+
 def join_path(base: str, *parts: str) -> str:
     """Join path parts for local paths and URIs alike."""
     if "://" in base or base.startswith("file:"):

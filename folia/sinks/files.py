@@ -64,10 +64,9 @@ def write_tree(df: DataFrame, out: str, folders: Sequence[str], name_col: str, b
 
 def write_image_tree(images: DataFrame, out: str, label_col: str = "label", name_col: str = "file_name",
                      prefix: str = "aug-") -> DataFrame:
-    """Store RGB image rows losslessly as ``out/<label>/<prefix><stem>.png``
-    (the stem is the name without its extension). Lazy, like
+    """Store RGB image rows losslessly as ``out/<label>/<prefix><file name>.png``, with the
+    source's whole name, so that ``x.png`` and ``x.jpg`` both keep their image. Lazy, like
     ``write_files``; returns the written files."""
     from folia.operators.images import encode_png_files
-    stem = F.regexp_replace(F.col(name_col), r"\.[^./]*$", "")
-    named = encode_png_files(images).withColumn("_png_name", F.concat(F.lit(prefix), stem, F.lit(".png")))
+    named = encode_png_files(images).withColumn("_png_name", F.concat(F.lit(prefix), F.col(name_col), F.lit(".png")))
     return write_tree(named, out, [label_col], "_png_name", "png")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folia.functions.labels import is_hidden_name
+from folia.session import hadoop_path
 
 # The fixed schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = T.StructType([
@@ -83,7 +84,11 @@ def read_tree(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
     folder level (e.g. ``["split", "label"]``): those columns,
     ``file_name``, ``sample_id`` (last folder and file name), ``path``,
     ``length`` and the lazily read ``content``."""
-    listing = read_file_listing(spark, root, "/".join(["*"] * (len(folders) + 1)))
+    # Globs over folders only: one over files makes the driver look up each file by itself.
+    whole = hadoop_path(spark, root)[1].toString().rstrip("/")
+    below = F.size(F.split("path", "/")) - len(whole.split("/"))
+    listing = (spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
+               .load("/".join([root.rstrip("/"), *["*"] * len(folders)])).filter(below == len(folders) + 1))
     parts = F.split(F.col("path"), "/")
     depth = len(folders) + 1
     cols = [F.element_at(parts, -depth + i).alias(name) for i, name in enumerate(folders)]

@@ -107,7 +107,7 @@ def test_quarantine_and_profile(spark, tiny_tables):
 def test_write_images_round_trip(spark, tiny_tables):
     rows = exports.write_images(spark, tiny_tables).collect()
     assert len(rows) == 9 and all(r["same"] for r in rows)
-    assert {r["file_name"] for r in rows if r["label"] == "Alba"} >= {"aug-x+y (2).png", "aug-rgba (5).png"}
+    assert {r["file_name"] for r in rows if r["label"] == "Alba"} >= {"aug-x+y (2).png.png", "aug-rgba (5).jpg.png"}
 
 
 def test_split_tree_export_counts(spark, tiny_tables):
