@@ -130,9 +130,10 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def compare_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``(a, b, similarity)`` of pairs ``(a, b)`` of ids in ``texts`` (id, text)."""
-    left = texts.select(F.col("id").alias("a"), F.col("text").alias("left"))
-    right = texts.select(F.col("id").alias("b"), F.col("text").alias("right"))
+    """``(a, b, similarity)`` of pairs ``(a, b)`` of ids in ``texts`` (id, text). The pairs grow
+    with the texts, so neither side is broadcast, however few there are."""
+    left = texts.select(F.col("id").alias("a"), F.col("text").alias("left")).hint("merge")
+    right = texts.select(F.col("id").alias("b"), F.col("text").alias("right")).hint("merge")
     return (pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
             .mapInArrow(_compare, "a long, b long, similarity double"))
 
@@ -167,7 +168,7 @@ def _connect(same: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     # The text that others were copied from shares the most with all of them.
     central = staged(entries.groupBy("node").agg(F.sum("size").alias("weight")), "weights")
     entries = staged(entries.drop("size").join(central, "node"), "members")
-    texts = staged(docs.join(entries.select(F.col("node").alias("id")).distinct(), "id", "left_semi"), "texts")
+    texts = staged(docs.join(entries.select(F.col("node").alias("id")).distinct().hint("merge"), "id", "left_semi"), "texts")
     pivots = staged(entries.groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("pivot"))
                     .select("bucket", F.col("pivot.node").alias("pivot")), "pivots")
     pairs = entries.join(pivots, "bucket").filter("node <> pivot")
