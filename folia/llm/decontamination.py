@@ -123,11 +123,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
 
     Items are taken in blocks of a fixed number, so a benchmark of any size fits the
     tasks. Items under five words say too little to tell a leak and match nothing, as
-    do null and empty texts.
+    do null and empty texts. Documents without an id are searched like others.
     """
     items = benchmark.select("item_id", "text").filter("item_id is not null and text is not null")
-    blocks = max(1, -(-items.count() // items_at_once))
-    found = None
+    schema = "doc_id long, item_id long, word_start long, n_words long, similarity double"
+    found, blocks = docs.sparkSession.createDataFrame([], schema), -(-items.count() // items_at_once)
     for k in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).collect()
         ids, texts = [r[0] for r in rows], [r[1] for r in rows]
@@ -147,9 +147,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
                            for m in match_text(shingles[ends[d]:ends[d + 1]], index, threshold)]
                     if out:
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(c) for c in zip(*out)],
+                            [pa.array(c, pa.float64() if k == 4 else pa.int64()) for k, c in enumerate(zip(*out))],
                             names=["doc_id", "item_id", "word_start", "n_words", "similarity"])
-        part = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null").mapInArrow(
-            run, "doc_id long, item_id long, word_start long, n_words long, similarity double")
-        found = part if found is None else found.union(part)
+        part = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+        found = found.union(part)
     return found

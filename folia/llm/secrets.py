@@ -1,7 +1,8 @@
 """Secrets in texts: patterns propose candidates, a random forest removes the false ones.
 
-Candidates are runs of 16 or more characters with a digit, and whatever of 8 or more
-characters is assigned to a name such as ``password`` or ``api_key``.
+Candidates are runs of 16 or more characters with a digit, whatever of 8 or more
+characters is assigned to a name such as ``password`` or ``api_key``, and the password
+of a URL with credentials.
 
 The forest sees a candidate's length, how its characters change kind, how much of it
 common words cover, whether it looks like a path or an address, and the words around
@@ -24,7 +25,8 @@ LEAST_CHARS = 16
 NAMED = r"(?i:token|secret|passw(?:or)?d|passphrase|pwd|api.?key|access.?key|private.?key|credentials?)"
 ASSIGNED = r"[\"']?\s{0,3}[=:]\s{0,3}[\"']?"
 # The short look-behind spares most positions the long one.
-CANDIDATE = (rf"(?<=[=:]\s{{0,3}}[\"']?)(?<={NAMED}{ASSIGNED})[^\s\"'<>,;=:][^\s\"'<>,;]{{7,}}+"
+CANDIDATE = (r"(?<=:)(?<=://[^\s/:@]{0,40}:)[^\s/@]{8,}+(?=@)"
+             rf"|(?<=[=:]\s{{0,3}}[\"']?)(?<={NAMED}{ASSIGNED})[^\s\"'<>,;=:][^\s\"'<>,;]{{7,}}+"
              rf"|(?<![A-Za-z0-9+/=_.@-])(?![A-Za-z0-9_.-]{{0,40}}{NAMED}=[^\s\"'<>,;=:][^\s\"'<>,;]{{7}})"
              r"(?=[A-Za-z+/=_.@-]*+[0-9])[A-Za-z0-9+/=_.@-]{16,}+")
 # Words that real secrets rarely hold.
@@ -79,7 +81,9 @@ def labelled_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     spoken = F.concat(pick(["sunny", "tiger", "dragon", "blue", "coffee", "summer"], 10), pick(["flower", "river", "monkey", "horse", "castle"], 11))
     filler = pick(["required", "optional", "disabled", "undefined", "os.environ", "settings.value", "forgotten", "incorrect",
                    "config.default", "function(user)", "missing.", "your-password-must", "changed."], 12)
+    address_of = pick(["postgres://admin:", "https://user:", "redis://default:", "amqp://app:"], 14)
     forms = [
+        (address_of, F.substring(mixed, 1, 24), 1), (address_of, size(mixed), 1), (address_of, spoken, 1),
         (assigned, size(mixed), 1), (assigned, size(letters), 1), (assigned, letters, 1), (assigned, spoken, 1),
         (assigned, F.concat(spoken, F.substring(number, 1, 2)), 1), (assigned, filler, 0), (assigned, filler, 0), (assigned, filler, 0),
         (named, F.substring(h, 1, 40), 1), (named, F.upper(F.substring(h, 1, 40)), 1), (named, F.substring(mixed, 1, 32), 1),
@@ -118,10 +122,15 @@ def find_secrets(docs: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, model: PipelineModel, mark: str = "[SECRET]", id_col: str = "doc_id") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced; other columns stay. ``id_col`` tells rows apart."""
-    found = (find_secrets(docs.select(F.col(id_col).alias("doc_id"), "text"), model).filter("is_secret").groupBy("doc_id")
-             .agg(F.array_sort(F.collect_set("secret"), lambda a, b: F.length(b) - F.length(a)).alias("_secrets")).withColumnRenamed("doc_id", "_id"))
-    clean = F.aggregate(F.coalesce("_secrets", F.array().cast("array<string>")), F.col("text"),
-                        lambda text, secret: F.replace(text, secret, F.lit(mark)))
-    return (docs.join(found, docs[id_col].cast("long") == found["_id"], "left")
-            .withColumn("text", clean).select(*docs.columns))
+    """``docs`` with every secret in ``text`` replaced where it stands; the same characters elsewhere, and
+    other columns, stay. ``id_col`` tells rows apart."""
+    found = (find_secrets(docs.select(F.col(id_col).alias("doc_id"), "text"), model).filter("is_secret")
+             .groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("position").alias("places")))
+    # The row travels as one column, so its names cannot clash with ours.
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.struct("*").alias("row")).join(found, "id", "left")
+    text = F.col("row")["text"]
+    parts = F.arrays_zip(F.split(text, CANDIDATE).alias("between"), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("candidate"))
+    clean = F.array_join(F.transform(parts, lambda part, place: F.concat(
+        part["between"], F.when(F.array_contains("places", place), F.lit(mark)).otherwise(F.coalesce(part["candidate"], F.lit(""))))), "")
+    clean = F.when(F.col("places").isNull(), text).otherwise(clean)
+    return rows.select(*(clean.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

@@ -24,12 +24,12 @@ def numbered(rows: DataFrame, name: str) -> DataFrame:
     the number of its Parquet file and its place in it. Rows that do not come straight from
     files are written first."""
     def placed(df: DataFrame) -> DataFrame:
-        return df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+        return df.select("*", F.col("_metadata.file_path").alias(f"{name}_file"), F.col("_metadata.row_index").alias(f"{name}_place"))
     try:
         found = placed(rows)
     except AnalysisException:
         found = placed(staged(rows, "rows"))
-    paths = sorted(r[0] for r in found.select("_file").distinct().collect())
-    files = rows.sparkSession.createDataFrame(list(enumerate(paths)), "_number long, _file string")
-    return (found.join(F.broadcast(files), "_file")
-            .select(*rows.columns, (F.shiftleft("_number", 38) + F.col("_place")).alias(name)))
+    paths = sorted(r[0] for r in found.select(f"{name}_file").distinct().collect())
+    files = rows.sparkSession.createDataFrame(list(enumerate(paths)), f"{name}_number long, {name}_file string")
+    return (found.join(F.broadcast(files), f"{name}_file")
+            .select(*rows.columns, (F.shiftleft(f"{name}_number", 38) + F.col(f"{name}_place")).alias(name)))

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from folia.llm import bpe, chat, decontamination, embeddings, graph, licenses, neardup, pii, quality, secrets, toxicity, words
-from folia.llm.staging import staged
+from folia.llm.staging import numbered, staged
 
 WORDS = [a + b + c for a in ("ta", "re", "mo", "li", "ku") for b in ("n", "st", "r", "v") for c in ("a", "e", "o", "ing", "us")]
 
@@ -322,3 +322,29 @@ def test_pipeline_handles_null_and_repeated_ids(spark, sf001):
         own = staged(stage(spark, own, sf001), "kept")
     left = sorted((r["doc_id"] or 0, r["text"]) for r in own.collect())
     assert left == sorted([(0, one), (7, two), (7, three), (0, rows[-1][1].replace(key, "[SECRET]"))])
+
+
+def test_secrets_go_where_they_stand_only(spark):
+    key = "q7" + "Zr4kT9wLx2Vb8Nc5" + "Hd"  # made up
+    texts = ["password = sunnyriver and the sunnyriver flows past sunnyriverside", f"postgres://admin:{key}@db.example.com/x", None, "", "nothing here"]
+    docs = spark.createDataFrame([(k, t, "mine", "too") for k, t in enumerate(texts)], "doc_id long, text string, _secrets string, places string")
+    rows = sorted(secrets.redact_secrets(docs, secrets.train_secrets(spark)).collect())
+    assert [r["text"] for r in rows] == ["password = [SECRET] and the sunnyriver flows past sunnyriverside",
+                                         "postgres://admin:[SECRET]@db.example.com/x", *texts[2:]]
+    assert all((r["_secrets"], r["places"]) == ("mine", "too") for r in rows)
+
+
+def test_leaks_in_documents_without_an_id_and_empty_benchmarks(spark):
+    item = prose(random.Random(8), 40)
+    docs = spark.createDataFrame([(None, "before " + item + " after"), (2, item), (3, "clean text")], "doc_id long, text string")
+    schema = "item_id long, text string"
+    found = decontamination.benchmark_matches(docs, spark.createDataFrame([(5, item)], schema)).collect()
+    assert sorted((r["doc_id"] or 0, r["item_id"]) for r in found) == [(0, 5), (2, 5)]
+    for rows in ([], [(1, None)], [(2, "short")]):
+        assert decontamination.benchmark_matches(docs, spark.createDataFrame(rows, schema)).collect() == []
+
+
+def test_numbering_rows_leaves_their_columns_alone(spark, tmp_path):
+    spark.range(4).selectExpr("id", "'x' as _file").write.parquet(str(tmp_path / "rows"))
+    rows = numbered(spark.read.parquet(str(tmp_path / "rows")), "_row").collect()
+    assert len({r["_row"] for r in rows}) == 4 and {r["_file"] for r in rows} == {"x"}
