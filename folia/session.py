@@ -39,11 +39,6 @@ def build_session(master: str | None = None, app_name: str = "folia",
     return builder.getOrCreate()
 
 
-# Folders this process created through ``shared_dir``; only these may be
-# cleared by library code.
-_OWN_FOLDERS: set[str] = set()
-
-
 _LOCAL_ROOTS: dict[int, str] = {}
 
 
@@ -78,16 +73,7 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     is read from the session. Only when the session names none (a local
     session) is a private one made and set.
     """
-    path = join_path(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
-    _OWN_FOLDERS.add(path.rstrip("/"))
-    return path
-
-
-def is_own_folder(path: str) -> bool:
-    """True for a folder (or one inside a folder) made by ``shared_dir`` in
-    this process."""
-    path = path.rstrip("/")
-    return any(path == own or path.startswith(own + "/") for own in _OWN_FOLDERS)
+    return join_path(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -111,17 +97,6 @@ def filesystem(path: str):
     return filesystem_, inner
 
 
-def clear_own_folder(spark: SparkSession, path: str) -> None:
-    """Empty a folder this process made with ``shared_dir``. Any other
-    path is refused: library code never deletes what it did not create."""
-    if not is_own_folder(path):
-        raise PermissionError(f"refusing to clear a folder this job did not create: {path}")
-    fsys, inner = filesystem(hadoop_path(spark, path)[1].toString())
-    from pyarrow import fs
-    if fsys.get_file_info(inner).type == fs.FileType.Directory:
-        fsys.delete_dir_contents(inner)
-
-
 # The last output folder of this process in each working folder.
 _LAST_OUTPUT: dict[tuple[str, str], str] = {}
 
@@ -139,7 +114,6 @@ def output_folder(spark: SparkSession, purpose: str, work: str | None = None) ->
         fsys.delete_dir(inner)
     path = join_path(work, f"{purpose}-{uuid.uuid4().hex[:12]}")
     _LAST_OUTPUT[work, purpose] = path
-    _OWN_FOLDERS.add(path)
     return path
 
 
