@@ -260,7 +260,6 @@ def test_licenses(spark):
              "Her driving license expired last week and she asked for permission to drive.",
              "This work is licensed under the GNU General Public License, version 3."] + [prose(rng, 20) for _ in range(50)]
     docs = documents(spark, texts)
-    assert all(any(c in t.lower() for c in licenses.CUES) for _, t in licenses.TEMPLATES)
     got = {r["doc_id"]: r["family"] for r in licenses.find_licenses(docs, licenses.train_licenses(docs)).filter("confirmed").collect()}
     assert got == {0: "MIT", 1: "CC", 6: "GPL"}
 
@@ -279,6 +278,26 @@ def test_wrapped_and_short_licence_notices(spark):
         (0, 0, "GPL"), (1, 1, "GPL"), (2, 0, "GPL"), (3, 0, "GPL"), (4, 1, "CC"), (5, 0, "BSD"), (5, 1, "MIT")]
 
 
+def test_short_licence_forms_and_families(spark):
+    rng = random.Random(4)
+    known = {"SPDX-License-Identifier: MIT": "MIT", "MIT License": "MIT", "Licensed under the ISC License.": "ISC",
+             "Licensed under the zlib License.": "zlib", "Licensed under the Eclipse Public License 2.0": "EPL",
+             "Lizenziert unter der MIT-Lizenz.": "MIT", "// SPDX-License-Identifier: GPL-2.0-only": "GPL",
+             "Licensed under the GNU Lesser General Public License, version 2.1.": "LGPL",
+             "Distributed under the Boost Software License, Version 1.0.": "Boost"}
+    other = ["Licensed under the Sunny Meadow License.", prose(rng, 9000), "mit mit mit", "Sie kam mit dem Hund."]
+    docs = documents(spark, [*known, *other, *(prose(rng, 20) for _ in range(50))])
+    model = licenses.train_licenses(docs)
+    rows = licenses.find_licenses(docs, model).collect()
+    assert {r["doc_id"]: r["family"] for r in rows if r["confirmed"]} == dict(enumerate(known.values()))
+    assert len(known) in {r["doc_id"] for r in rows}  # a notice of an unlisted licence
+    assert max(r["doc_id"] for r in rows) < len(known) + 2
+    # Paragraphs that are not classified are those in which the model finds nothing.
+    every = licenses.LicenseModel(model.pipeline, model.families, model.least)
+    assert model.evidence and sorted(rows) == sorted(licenses.find_licenses(docs, every).collect())
+    assert licenses.find_licenses(docs.limit(0), licenses.train_licenses(docs.limit(0))).count() == 0
+
+
 def test_secrets_are_replaced_and_look_alikes_stay(spark):
     # Made-up keys.
     key = hashlib.sha1(b"made up").hexdigest()
