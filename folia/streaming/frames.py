@@ -9,10 +9,15 @@ Parquet sink whose checkpoint makes restarts neither repeat nor lose rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from folia.operators import images
 
@@ -51,11 +56,42 @@ def frames_to_rgb(frames: DataFrame) -> DataFrame:
     return images.to_rgb(frames, channel_order="bgr")
 
 
+# Frame numbers that share one state entry. Small enough to spread a busy camera over many tasks.
+FRAMES_PER_BLOCK = 4096
+
+
+def add_numbers(starts: np.ndarray, ends: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add distinct numbers that no range holds to disjoint, ascending ranges (both ends included).
+    Neighbouring ranges become one."""
+    starts, ends = np.sort(np.concatenate([starts, new])), np.sort(np.concatenate([ends, new]))
+    gap = starts[1:] > ends[:-1] + 1
+    return starts[np.append(True, gap)], ends[np.append(gap, True)]
+
+
+def _unseen(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    starts, ends = (np.array(v, dtype=np.int64) for v in (state.get if state.exists else ([], [])))
+    for rows in batches:
+        # Frames without a number have a block of their own and count as one frame there.
+        numbers = rows["frame_no"].fillna(0).to_numpy(np.int64)
+        at = np.searchsorted(starts, numbers, side="right") - 1
+        seen = (at >= 0) & (numbers <= np.append(ends, 0)[at])
+        fresh = rows[~(seen | rows["frame_no"].duplicated().to_numpy())]
+        if len(fresh):
+            starts, ends = add_numbers(starts, ends, fresh["frame_no"].fillna(0).to_numpy(np.int64))
+            yield fresh.drop(columns="_block")
+    state.update((starts.tolist(), ends.tolist()))
+
+
 def dedupe_frames(frames: DataFrame) -> DataFrame:
-    """One row per (stream_id, frame_no), however late a frame or its copy
-    lands. The keys seen so far are the query's state; ``RECOMMENDED_CONF``
-    keeps them in RocksDB, on disk rather than in executor memory."""
-    return frames.dropDuplicates(["stream_id", "frame_no"])
+    """One row per (stream_id, frame_no) of a stream, however late a frame or its copy
+    lands.
+
+    The state holds the numbers seen so far as ranges, one entry for each ``FRAMES_PER_BLOCK``
+    numbers of a camera, so it grows with the gaps between frames and not with the frames.
+    ``RECOMMENDED_CONF`` keeps it in RocksDB, on disk rather than in executor memory."""
+    blocks = frames.withColumn("_block", F.floor(F.col("frame_no") / F.lit(FRAMES_PER_BLOCK)))
+    return blocks.groupBy("stream_id", "_block").applyInPandasWithState(
+        _unseen, frames.schema, "starts array<bigint>, ends array<bigint>", "append", GroupStateTimeout.NoTimeout)
 
 
 def write_stream(df: DataFrame, out: str, checkpoint: str, available_now: bool = True,

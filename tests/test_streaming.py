@@ -142,3 +142,26 @@ def test_an_expired_timeout_raises():
     with pytest.raises(TimeoutError):
         S.run_to_completion(query, timeout_s=1)
     assert query.stopped
+
+
+def test_seen_numbers_are_kept_as_ranges():
+    starts = ends = np.array([], dtype=np.int64)
+    for new in ([5, 3], [4, 9], [10, 1], [2]):
+        starts, ends = S.add_numbers(starts, ends, np.array(new))
+    assert starts.tolist() == [1, 9] and ends.tolist() == [5, 10]
+
+
+def test_copies_are_dropped_across_files_blocks_and_restarts(spark, tmp_path):
+    landing = tmp_path / "copies"
+    base = shared_dir(spark, "copied-frames")
+    out, ckpt = join_path(base, "out"), join_path(base, "ckpt")
+    when = dt.datetime(2026, 4, 1)
+    # Made-up frames: two cameras, numbers on both sides of a block's end, and frames without a number.
+    landed = [[("a", n) for n in (4094, 4095, 4096, 4096, -1)] + [("b", 4096), ("a", None)],
+              [("a", n) for n in (4097, 4095, 0, -1)] + [("b", 4096), ("a", None), ("b", 0)]]
+    for frames in landed:
+        rows = [(cam, n, when, None, None, 2, 3, bytearray(b"abc")) for cam, n in frames]
+        spark.createDataFrame(rows, S.FRAME_SCHEMA).write.mode("append").parquet(str(landing))
+        S.run_to_completion(S.write_stream(S.dedupe_frames(S.read_frame_stream(spark, str(landing))), out, ckpt))
+    got = [(r["stream_id"], r["frame_no"]) for r in spark.read.parquet(out).collect()]
+    assert len(got) == len(set(got)) and set(got) == {frame for frames in landed for frame in frames}
