@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from folia.functions.keys import seeded_key
 from folia.operators.ranking import seeded_rank
+from folia.operators.sizing import measured
 
 
 def _ratio(fraction: float) -> Fraction:
@@ -96,6 +97,27 @@ def per_class_split(df: DataFrame, train: float = 0.8, seed: int = 0,
     ).drop("_key", "_rank", "_q_label", "_q")
 
 
+def split_in_place(df: DataFrame, split: DataFrame, seed: int, purpose: str, first: str, second: str,
+                   by: str | None = None, id_col: str = "sample_id", split_col: str = "split") -> DataFrame:
+    """Give wide rows, such as those with file bytes, their part of a two-way ``split`` without moving them.
+
+    ``split`` holds thin rows (``id_col``, ``by``, ``split_col``) cut in the seeded order of ``purpose``, so
+    ``first`` ends at one key in each group of ``by``. Each row of ``df`` compares its own key with that
+    one. The table of last keys has a row per group, and Spark broadcasts it by its size. Rows that repeat
+    an id fall in the same part; groups without a row in ``first`` are all ``second``."""
+    own = lambda: F.struct(seeded_key(seed, purpose, F.col(id_col)).alias("key"), F.col(id_col).alias("id"))
+    of_first = split.filter(F.col(split_col) == first)
+    part = lambda last: F.when(own() <= last, first).otherwise(second)
+    if by is None:
+        last = of_first.agg(F.max(own())).first()[0]
+        if last is None:
+            return df.withColumn(split_col, F.lit(second))
+        return df.withColumn(split_col, part(F.struct(F.lit(last["key"]).alias("key"), F.lit(last["id"]).alias("id"))))
+    ends = measured(of_first.groupBy(F.col(by).alias("_group")).agg(F.max(own()).alias("_last")))
+    return (df.join(ends, df[by].eqNullSafe(ends["_group"]), "left")
+            .withColumn(split_col, part(F.col("_last"))).drop("_group", "_last"))
+
+
 def _global_rank(df: DataFrame, seed: int, purpose: str, id_col: str) -> DataFrame:
     keyed = df.withColumn("_key", seeded_key(seed, purpose, F.col(id_col)))
     return seeded_rank(keyed, "_key", rank_col="_rank", tie_col=id_col,

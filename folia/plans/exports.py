@@ -19,12 +19,13 @@ from folia.operators.images import pixel_map
 from folia.operators.labels import encode_labels
 from folia.operators.sizing import measured
 from folia.plans.common import (
-    IMAGE_MANIFEST_CTE, LEAF_ROOT, MANIFEST_CTE, corpus_files, image_files, leaf_files, leaf_manifest, table)
+    IMAGE_MANIFEST_CTE, LEAF_ROOT, MANIFEST_CTE, corpus_files, image_files, image_manifest, leaf_files,
+    leaf_manifest, table)
 from folia.plans.manifests import IMAGE_STRATIFIED_SPLIT_CTE
 from folia.session import join_path, output_folder, shared_dir
 from folia.sinks.files import write_files, write_image_tree, write_tree
 from folia.sinks.tables import read_partitioned, write_partitioned
-from folia.sources.corpus import corpus_candidates, read_tree
+from folia.sources.corpus import corpus_candidates, read_contents, read_tree
 
 # ---- ingest and quarantine -------------------------------------------------
 
@@ -131,13 +132,22 @@ def write_split_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_partitioned(spark, out, ["split", "label"]).select("sample_id", "label", "split", "length")
 
 
+def split_files(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    """The image-extension manifest files with their bytes and their part of the 80/20 split. The
+    split is settled on thin rows, so the bytes are never shuffled."""
+    names = ("training", "testing")
+    split = splits.per_class_split(image_manifest(spark, tables_dir), train=0.8, seed=seed, names=names)
+    files = corpus_candidates(leaf_files(spark, tables_dir).select("path", "length", "content"), LEAF_ROOT)
+    files = files.filter((F.col("length") > 0) & is_image_name(F.col("file_name")))
+    return splits.split_in_place(files, split, seed, "per_class", *names, by="label")
+
+
 def export_split_tree(spark: SparkSession, tables_dir: str, out: str, seed: int = 0) -> DataFrame:
     """Write every image-extension manifest file, bytes unchanged, to
     ``out/<training|testing>/<label>/<file_name>``: in each class
     ``floor(0.8 n)`` seeded picks train. Returns the written files."""
-    files = image_files(spark, tables_dir)
-    split = splits.per_class_split(files, train=0.8, seed=seed, names=("training", "testing"))
-    write_tree(split, out, ["split", "label"], "file_name", "content").write.parquet(out + "-written")
+    write_tree(split_files(spark, tables_dir, seed), out, ["split", "label"], "file_name", "content") \
+        .write.parquet(out + "-written")
     return spark.read.parquet(out + "-written")
 
 
@@ -147,6 +157,15 @@ def read_split_tree(spark: SparkSession, out: str) -> DataFrame:
     return read_tree(spark, out, ["split", "label"])
 
 
+def tree_contents(rows: DataFrame, out: str) -> DataFrame:
+    """Thin rows of a split tree (``split``, ``label``, ``file_name``, ``sample_id``) with their files' bytes,
+    dealt evenly over the cluster before the files are read."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    dealt = rows.withColumn("_file", F.concat_ws("/", "split", "label", "file_name")).repartition(tasks, "sample_id")
+    return read_contents(dealt, out, "_file").drop("_file")
+
+
 def split_tree_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per split and class of an exported 80/20 split tree, read back: files and bytes."""
     out = join_path(shared_dir(spark, "split-tree"), "tree")
@@ -161,30 +180,31 @@ def training_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     augmented with the wide-rotation preset, validation ('testing') as is,
     both at 300x300 and scaled to [0, 1], with one-hot targets over one
     shared vocabulary, in batches of 100 (reshuffled per epoch) and 50
-    (fixed order). The feed is written with its pixels; the thin columns
-    are returned."""
+    (fixed order). Batches are settled on thin rows, whose files are read after that. The feed is
+    written with its pixels; the thin columns are returned."""
     base = shared_dir(spark, "training-feed")
     tree_path = join_path(base, "tree")
     export_split_tree(spark, tables_dir, tree_path)
     tree = read_split_tree(spark, tree_path)
     # A class whose files are all undecodable still has its place in the targets.
     vocab = profile.class_vocabulary(tree.select("label"))
-    tree = images.image_shapes(tree).filter(F.col("height").isNotNull())
+    tree = images.image_shapes(tree).filter(F.col("height").isNotNull()).select("sample_id", "split", "label", "file_name")
+    tree = measured(tree)
     train = tree.filter(F.col("split") == "training")
     valid = tree.filter(F.col("split") == "testing")
     epoch = 1
     train_b = batches.assign_batches(train, 100, shuffle=True, seed=1, epoch=epoch)
     valid_b = batches.assign_batches(valid, 50, shuffle=False)
-    train_px = augment.augment_images(images.decode_rgb(train_b, size=(300, 300), method="nearest"),
+    train_px = augment.augment_images(images.decode_rgb(tree_contents(train_b, tree_path), size=(300, 300), method="nearest"),
                                       "wide_rotation", seed=1, epochs=(epoch,))
-    valid_px = images.decode_rgb(valid_b, size=(300, 300), method="nearest", scale=1 / 255.0).withColumn(
+    valid_px = images.decode_rgb(tree_contents(valid_b, tree_path), size=(300, 300), method="nearest", scale=1 / 255.0).withColumn(
         "epoch", F.lit(epoch))
     cols = ["sample_id", "label", "epoch", "batch_id", "pixels"]
     feed = (train_px.select(*cols, F.lit("training").alias("role"))
             .unionByName(valid_px.select(*cols, F.lit("validation").alias("role"))))
     feed = encode_labels(feed, vocab, one_hot=True)
     feed_path = join_path(base, "feed")
-    write_partitioned(feed, feed_path, ["role"])
+    write_partitioned(feed, feed_path, ["role"], gather=False)
     return read_partitioned(spark, feed_path, ["role"]).select(
         "sample_id", "role", "batch_id", "label_id", "one_hot")
 

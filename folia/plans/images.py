@@ -16,6 +16,7 @@ from folia.operators import augment, batches, images, profile, splits
 from folia.operators.features import extract_features as run_model
 from folia.operators.features import linear_probe
 from folia.operators.labels import encode_labels
+from folia.operators.sizing import measured
 from folia.plans.common import corpus_files, image_files, table
 
 
@@ -148,9 +149,10 @@ def extract_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _decodable(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Image-extension files whose bytes decode, with their shape only."""
+    """``sample_id`` and ``label`` of the image-extension files whose bytes decode. They are stored, so
+    that what is worked out from them doesn't parse the files again."""
     shaped = images.image_shapes(image_files(spark, tables_dir))
-    return shaped.filter(F.col("height").isNotNull()).drop("content")
+    return measured(shaped.filter(F.col("height").isNotNull()).select("sample_id", "label"))
 
 
 def image_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,25 +167,26 @@ def image_dataset_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """300x300 bilinear RGB float pixels on the 0-255 scale, label ids and a
     seeded 80/20 training/validation subset.
 
-    Labels, ids and subsets are settled on thin rows first and joined to the
-    compressed file bytes, so the wide decoded pixels are never shuffled."""
-    kept = _decodable(spark, tables_dir).select("sample_id", "label")
-    vocab = profile.class_vocabulary(kept)
-    subsets = encode_labels(splits.validation_subset(kept, 0.2, seed=123), vocab)
-    files = image_files(spark, tables_dir).select("sample_id", "content")
-    rgb = images.decode_rgb(subsets.join(files, "sample_id"), size=(300, 300), method="bilinear")
+    Ids and subsets are settled on thin rows; each file then finds its own, so
+    neither file bytes nor pixels are shuffled for them."""
+    kept = _decodable(spark, tables_dir)
+    subsets = splits.validation_subset(kept, 0.2, seed=123)
+    files = splits.split_in_place(image_files(spark, tables_dir), subsets, 123, "validation_subset",
+                                  "training", "validation", split_col="subset")
+    files = encode_labels(files, profile.class_vocabulary(kept))
+    rgb = images.decode_rgb(files, size=(300, 300), method="bilinear")
     return rgb.select("sample_id", "label", "label_id", "subset", "height", "width", "pixels")
 
 
 def validation_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decodable images split by one seeded order: the last fifth validates."""
-    kept = _decodable(spark, tables_dir).select("sample_id", "label")
+    kept = _decodable(spark, tables_dir)
     return splits.validation_subset(kept, 0.2, seed=123).select("sample_id", "label", "subset")
 
 
 def holdout_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation images in seeded batches of 8; the first fifth of the batches test."""
-    kept = _decodable(spark, tables_dir).select("sample_id", "label")
+    kept = _decodable(spark, tables_dir)
     valid = splits.subset(kept, "validation", 0.2, seed=123)
     return batches.holdout_batches(valid, batch_size=8, divisor=5, seed=123).select(
         "sample_id", "batch_id", "role")
@@ -198,9 +201,11 @@ def limit_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def image_size_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile of a seeded sample of 100 decodable files; only shapes are
-    read, so no pixels are rebuilt."""
-    shaped = images.image_shapes(corpus_files(spark, tables_dir))
-    return profile.image_size_profile(shaped.filter(F.col("height").isNotNull()), n=100, seed=123)
+    read, so no pixels are rebuilt, and only of as many files as it takes to find the 100."""
+    def shapes(files: DataFrame) -> DataFrame:
+        return images.image_shapes(files).filter(F.col("height").isNotNull()).drop("content")
+    sample = profile.sample_passing(corpus_files(spark, tables_dir), shapes, n=100, seed=123)
+    return profile.image_size_profile(sample, n=100, seed=123)
 
 
 def jpeg_pixels_report(spark: SparkSession, tables_dir: str) -> DataFrame:

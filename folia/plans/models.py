@@ -207,15 +207,20 @@ def image_features(df: DataFrame, spec: dict) -> DataFrame:
     return images.grid_features(df, spec["side"], spec["grid"], spec["scale"], spec["method"])
 
 
+def corpus_features(spark: SparkSession, tables_dir: str, spec: dict = IMAGE_PREPROCESSING) -> DataFrame:
+    """``sample_id``, ``label`` and ``features`` of every decodable corpus image."""
+    return image_features(images.decode_rgb(corpus_files(spark, tables_dir)), spec).select("sample_id", "label", "features")
+
+
 def train_image_classifier(spark: SparkSession, tables_dir: str, vocab: list[str],
-                           spec: dict = IMAGE_PREPROCESSING) -> str:
+                           spec: dict = IMAGE_PREPROCESSING, features: DataFrame | None = None) -> str:
     """Train a softmax head on decodable corpus images whose folder label
     is in the vocabulary; save it with vocabulary and preprocessing and
-    return its folder."""
-    rgb = images.decode_rgb(corpus_files(spark, tables_dir))
-    labelled = rgb.withColumn("label_id", M.label_to_id(F.col("label"), vocab)).filter(
+    return its folder. ``features`` are stored ``corpus_features`` with the same preprocessing."""
+    if features is None:
+        features = corpus_features(spark, tables_dir, spec)
+    feats = features.select("features", M.label_to_id(F.col("label"), vocab).alias("label_id")).filter(
         F.col("label_id").isNotNull())
-    feats = image_features(labelled, spec).select("features", "label_id")
     # Each optimizer iteration is a distributed pass; 40 L-BFGS iterations
     # settle a softmax head over 48 pooled features.
     head = models.fit_classifier(feats, vocab, seed=0, max_iter=40, preprocessing=dict(spec),
@@ -232,11 +237,12 @@ def score_image_table(head: models.HeadModel, rgb: DataFrame) -> DataFrame:
 
 
 def score_images(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every decodable corpus image scored by a saved image classifier."""
+    """Every decodable corpus image scored by a saved image classifier. Images are decoded once:
+    training and scoring use the same stored features."""
     vocab = M.vocabulary_from_catalogue(table(spark, tables_dir, "cultivars"))
-    head = models.load_model(spark, train_image_classifier(spark, tables_dir, vocab))
-    rgb = images.decode_rgb(corpus_files(spark, tables_dir))
-    return score_image_table(head, rgb).select("sample_id", "scores", "pred_id", "pred_label", "confidence")
+    features = measured(corpus_features(spark, tables_dir))
+    head = models.load_model(spark, train_image_classifier(spark, tables_dir, vocab, features=features))
+    return models.predict(head, features).select("sample_id", "scores", "pred_id", "pred_label", "confidence")
 
 
 def feature_extraction_job(spark: SparkSession, tables_dir: str) -> DataFrame:

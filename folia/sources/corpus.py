@@ -9,12 +9,15 @@ and the ``binaryFile`` reader skip the bytes.
 
 from __future__ import annotations
 
+import posixpath
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folia.functions.labels import is_hidden_name
-from folia.session import hadoop_path
+from folia.session import filesystem, hadoop_path
 
 # The fixed schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = T.StructType([
@@ -96,3 +99,22 @@ def read_tree(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
     last = folders[-1] if folders else None
     sample = F.concat_ws("/", F.col(last), F.col("file_name")) if last else F.col("file_name")
     return out.withColumn("sample_id", sample)
+
+
+def read_contents(df: DataFrame, root: str, path_col: str, batch_rows: int = 32) -> DataFrame:
+    """``df`` with the bytes of each row's file ``root/<path_col>`` in ``content``, read where the row is.
+    Rows can so be ranked, joined and dealt out while they are thin."""
+    whole = hadoop_path(df.sparkSession, root)[1].toString()
+
+    def run(batches):
+        fsys, base = filesystem(whole)
+        for batch in batches:
+            for start in range(0, batch.num_rows, batch_rows):
+                part = batch.slice(start, batch_rows)
+                contents = []
+                for rel in part.column(path_col).to_pylist():
+                    with fsys.open_input_stream(posixpath.join(base, rel)) as stream:
+                        contents.append(stream.read())
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(contents, pa.binary())],
+                                                 names=[*part.schema.names, "content"])
+    return df.mapInArrow(run, T.StructType([*df.schema.fields, T.StructField("content", T.BinaryType())]))

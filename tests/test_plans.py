@@ -8,7 +8,8 @@ import re
 
 import pytest
 
-from folia.plans import evaluation, manifests
+from folia.operators import batches
+from folia.plans import evaluation, exports, manifests
 
 
 def formatted_plan(df) -> str:
@@ -40,3 +41,24 @@ def test_single_partition_exchanges_carry_no_sample_rows(spark, sf01, job):
         if section.startswith("Exchange") and "SinglePartition" in section:
             inputs = re.search(r"Input \[\d+\]: \[([^\]]*)\]", section).group(1)
             assert "sample_id" not in inputs and "score_id" not in inputs, section
+
+
+def shuffled_columns(df) -> list[str]:
+    sections = re.split(r"\n\(\d+\) ", formatted_plan(df))
+    return [re.search(r"Input \[\d+\]: \[([^\]]*)\]", s).group(1) for s in sections if s.startswith("Exchange")]
+
+
+def test_splitting_files_does_not_shuffle_their_bytes(spark, sf01):
+    moved = shuffled_columns(exports.split_files(spark, sf01))
+    assert not any("content" in columns for columns in moved)
+
+
+def test_feed_files_are_read_after_the_last_shuffle(spark, tiny_tables, tmp_path):
+    exports.export_split_tree(spark, tiny_tables, str(tmp_path / "tree"))
+    rows = exports.read_split_tree(spark, str(tmp_path / "tree"))
+    thin = batches.assign_batches(rows.drop("content"), 4, shuffle=True, seed=1)
+    loaded = exports.tree_contents(thin, str(tmp_path / "tree"))
+    moved = shuffled_columns(loaded)
+    assert moved and not any("content" in columns for columns in moved)
+    want = {r["sample_id"]: bytes(r["content"]) for r in rows.collect()}
+    assert {r["sample_id"]: bytes(r["content"]) for r in loaded.collect()} == want and len(want) == 10

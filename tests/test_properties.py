@@ -7,8 +7,9 @@ from fractions import Fraction
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from folia.operators import augment, splits
+from folia.operators import augment, profile, splits
 
 CLASS_SIZES = st.dictionaries(st.sampled_from(["a", "B", "c c", "Ševina", "é"]), st.integers(1, 60),
                               min_size=1, max_size=4)
@@ -58,3 +59,18 @@ def test_generated_rows_come_from_training_rows_only(spark):
     plan = augment.plan_copies(train, target=50, seed=2)
     train_ids = {r["sample_id"] for r in train.collect()}
     assert {r["source_id"] for r in plan.collect()} <= train_ids
+
+
+def test_sampling_checks_only_as_many_rows_as_it_needs(spark):
+    df = spark.range(3000).selectExpr("cast(id as string) AS sample_id", "id")
+    for keep, least in ((2, 20), (40, 20), (1000, 3)):  # every second, fortieth or thousandth row passes
+        checked = []
+
+        def check(rows):
+            checked.append(rows.count())
+            return rows.filter(F.col("id") % keep == 0)
+        got = profile.sample_passing(df, check, n=20, seed=1)
+        want = profile.sample_n(df.filter(F.col("id") % keep == 0), 20, seed=1)
+        assert sorted(got.collect()) == sorted(want.collect()) and got.count() == least
+        assert sum(checked) < 300 if keep == 2 else sum(checked) <= 3000
+    assert profile.sample_passing(df.limit(0), lambda rows: rows, n=5).count() == 0

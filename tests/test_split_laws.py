@@ -92,3 +92,18 @@ def test_value_rank_equals_a_global_rank(spark):
     for parts in (1, 3, 8):
         got = {r["id"]: r["rank"] for r in value_rank(df.repartition(5), "v", partitions=parts).collect()}
         assert got == want
+
+
+def test_wide_rows_find_the_part_that_thin_rows_were_given(spark):
+    # Made-up labels: one large class, one of a single row (which can't train), and rows without a label.
+    rows = [(f"r{i}", "big" if i < 60 else "one" if i == 60 else None, b"x") for i in range(80)]
+    df = spark.createDataFrame(rows, "sample_id string, label string, content binary")
+    thin = splits.per_class_split(df.drop("content"), 0.8, seed=3)
+    wide = splits.split_in_place(df, thin, 3, "per_class", "train", "test", by="label")
+    pairs = lambda d: {(r["sample_id"], r["split"]) for r in d.collect()}
+    assert pairs(wide) == pairs(thin) and wide.filter("split = 'train'").count() == 48 + 15
+
+    thin = splits.validation_subset(df.drop("content"), 0.2, seed=5, subset_col="split")
+    wide = splits.split_in_place(df, thin, 5, "validation_subset", "training", "validation")
+    assert pairs(wide) == pairs(thin) and wide.filter("split = 'validation'").count() == 16
+    assert pairs(splits.split_in_place(df.limit(0), thin.limit(0), 5, "validation_subset", "a", "b")) == set()
