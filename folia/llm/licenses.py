@@ -11,8 +11,10 @@ may be wrapped and may stand inside prose. Only DataFrame operations and MLlib a
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, NGram, StringIndexer, VectorAssembler
@@ -178,15 +180,39 @@ def _background(docs: DataFrame, rows: int) -> DataFrame:
     return plain.orderBy(F.xxhash64("doc_id", "plain"), "paragraph").limit(rows).select(_words("plain").alias("words"))
 
 
-def _evidence(fitted: PipelineModel, families: list[str]) -> list[str] | None:
-    """The words that can make a family likelier than none, alone or as the first of a pair."""
-    one, two = (stage.vocabulary for stage in fitted.stages if hasattr(stage, "vocabulary"))
-    model, none = fitted.stages[-1], families.index(NONE)
-    start, weights = model.interceptVector.toArray(), model.coefficientMatrix.toArray()
-    if start.argmax() != none:
+def evidence_words(words: list[str], pairs: list[str], start: np.ndarray, weights: np.ndarray, none: int) -> list[str] | None:
+    """Words of which a paragraph must hold one for any family to be likelier than ``none``.
+
+    ``words`` and ``pairs`` are the terms of the columns of ``weights``, frequent ones first; ``start`` holds the
+    families' intercepts. Frequent words are left out as long as all of them together, with the pairs that
+    they form, can't raise a family above ``none``. None: a family needs no word at all."""
+    lead = start[none] - np.delete(start, none) - 1e-6
+    if (lead <= 0).any():
         return None
-    gains = (weights - weights[none]).max(axis=0)
-    return sorted({term.split(" ")[0] for term, gain in zip([*one, *two], gains) if gain > 0})
+    gains = np.maximum(0, np.delete(weights - weights[none], none, axis=0)).T
+    of = dict(zip([*words, *pairs], gains))
+    partners = defaultdict(set)
+    for pair in pairs:
+        if of[pair].any():
+            a, b = pair.split(" ")
+            partners[a].add(pair)
+            partners[b].add(pair)
+    weak, total, needed = set(), np.zeros(len(lead)), []
+    for word in [*words, *sorted(partners.keys() - set(words))]:
+        formed = [pair for pair in partners[word] if set(pair.split(" ")) <= weak | {word}]
+        more = total + of.get(word, 0) + sum(of[pair] for pair in formed)
+        if (more < lead).all():
+            weak.add(word)
+            total = more
+        else:
+            needed.append(word)
+    return sorted(needed)
+
+
+def _evidence(fitted: PipelineModel, families: list[str]) -> list[str] | None:
+    words, pairs = (stage.vocabulary for stage in fitted.stages if hasattr(stage, "vocabulary"))
+    model = fitted.stages[-1]
+    return evidence_words(words, pairs, model.interceptVector.toArray(), model.coefficientMatrix.toArray(), families.index(NONE))
 
 
 def train_licenses(docs: DataFrame, background_rows: int = 2000) -> LicenseModel:
@@ -231,9 +257,12 @@ def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     paragraph that is a notice; ``paragraph`` is the number of its first line. ``family``
     is ``unknown`` where the model is unsure, the family's own words are missing or none of
     its notices agrees. Null and empty texts have none."""
-    parts = _paragraphs(docs).withColumn("words", _words("plain"))
-    if model.evidence is not None:  # the model finds nothing in any other paragraph
-        parts = parts.filter(F.arrays_overlap("words", F.array(*map(F.lit, model.evidence))))
+    parts = lambda some: _paragraphs(some).withColumn("words", _words("plain"))
+    if model.evidence is None:
+        parts = parts(docs)
+    else:  # the model finds nothing in any other text or paragraph
+        needed = lambda words: F.arrays_overlap(words, F.array(*map(F.lit, model.evidence)).cast("array<string>"))
+        parts = parts(docs.filter(needed(_words(_plain("text"))))).filter(needed("words"))
     scored = _classify(parts, model).filter(F.col("top") != NONE)
     own = F.filter(_notices(SENTENCES + TITLES), lambda notice: notice["family"] == F.col("top"))
     told = F.lit(False)
