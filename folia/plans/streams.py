@@ -17,7 +17,11 @@ from folia.plans.models import score_image_table, train_image_classifier
 from folia.session import join_path, shared_dir
 from folia.streaming import frames as S
 
-FRAME_FILES = "frame_feed.parquet"
+
+def frame_files(tables_dir: str) -> str:
+    """The ``frame_feed`` table as the path of a stream, be it one Parquet file or a folder of
+    them. Spark streams a single file only where a pattern names it."""
+    return join_path(tables_dir, "{frame_feed.parquet}")
 
 
 def _run(spark: SparkSession, stream: DataFrame, purpose: str, restarts: int = 0) -> DataFrame:
@@ -29,7 +33,7 @@ def _run(spark: SparkSession, stream: DataFrame, purpose: str, restarts: int = 0
 
 
 def _frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.read_frame_stream(spark, tables_dir, FRAME_FILES)
+    return S.read_frame_stream(spark, frame_files(tables_dir))
 
 
 def read_frame_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,6 +112,6 @@ def frame_stream_classification(spark: SparkSession, tables_dir: str) -> DataFra
     base = shared_dir(spark, "frame-classification")
     out, ckpt = join_path(base, "out"), join_path(base, "checkpoint")
     for _ in range(2):
-        S.run_to_completion(start_frame_classification(spark, tables_dir, model_path, out, ckpt,
-                                                       FRAME_FILES, available_now=True))
+        S.run_to_completion(start_frame_classification(spark, frame_files(tables_dir), model_path, out, ckpt,
+                                                       available_now=True))
     return spark.read.parquet(out)
