@@ -28,6 +28,7 @@ def foldered(tiny_tables, tmp_path_factory) -> str:
     ("drop_missing_frames", 6),
     ("frames_to_rgb", 6),
     ("read_frame_stream", 8),
+    ("write_prediction_stream", 6),
     ("frame_stream_classification", 6),
 ])
 def test_every_file_of_the_table_is_streamed(spark, foldered, job, rows):
