@@ -85,15 +85,16 @@ def training_examples(conversations: DataFrame) -> DataFrame:
             .mapInArrow(_expand, _SPARK))
 
 
-def with_context(examples: DataFrame) -> DataFrame:
+def with_context(examples: DataFrame, unanswered: bool = False) -> DataFrame:
     """``(conv_id, example, text, loss_start, loss_end)`` with the full text of every
-    example that ends in a reply, be it an empty one."""
+    example that ends in a reply, be it an empty one. With ``unanswered``, turns after the last reply
+    have a row too, after all that came before them and without loss."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             prefix = ""
             for conv_id, example, context, start, end, text, reply in _rows(batches):
                 prefix = prefix + text if context else text
-                if reply:
+                if reply or unanswered:
                     yield conv_id, example, prefix, start, end
         yield from _in_batches(rows(), pa.schema([EXAMPLE.field(0), EXAMPLE.field(1), EXAMPLE.field(5),
                                                   EXAMPLE.field(3), EXAMPLE.field(4)]))
@@ -128,3 +129,31 @@ def read_back(examples: DataFrame) -> DataFrame:
         yield from _in_batches(rows(), DIGEST)
     return examples.mapInArrow(run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
                                     "loss_sha256 string, formatted_chars long")
+
+
+def read_examples(full: DataFrame) -> DataFrame:
+    """What ``read_back`` returns, read from the rows of ``with_context`` with ``unanswered``: the text under
+    the loss mask of every example, and the turns of the last one, which has them all."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def summary():
+            n, turns = 0, hashlib.sha256()
+            for n, turn in enumerate(_TURN.finditer(last), 1):
+                turns.update(f"{unescape(turn[1])}\n{unescape(turn[2])}\n".encode())
+            return conv, n, turns.hexdigest(), chars, loss.hexdigest(), len(last)
+        conv, last, chars, loss = None, None, 0, hashlib.sha256()
+
+        def rows():
+            nonlocal conv, last, chars, loss
+            for conv_id, example, text, start, end in _rows(batches):
+                if example == 0:
+                    if last is not None:
+                        yield summary()
+                    conv, chars, loss = conv_id, 0, hashlib.sha256()
+                trained = unescape(text[start:end])
+                loss.update(trained.encode())
+                last, chars = text, chars + len(trained)
+            if last is not None:
+                yield summary()
+        yield from _in_batches(rows(), DIGEST)
+    return full.mapInArrow(run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
+                                "loss_sha256 string, formatted_chars long")

@@ -135,6 +135,21 @@ def test_empty_replies_are_examples(spark):
     assert sorted((r["example"], r["loss_end"] - r["loss_start"]) for r in chat.with_context(examples).collect()) == [(0, 0), (1, 0)]
 
 
+def test_examples_with_context_hold_all_turns(spark):
+    # Made-up turns; the second conversation has no reply.
+    turns = [(1, 0, "user", "<|hi"), (1, 1, "assistant", "yes"), (1, 2, "user", "and"), (1, 3, "assistant", "no"), (1, 4, "user", "bye"), (2, 0, "user", "alone")]
+    examples = chat.training_examples(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    full = chat.with_context(examples, unanswered=True)
+    rows = {(r["conv_id"], r["example"]): r for r in full.collect()}
+    assert sorted(rows) == [(1, 0), (1, 1), (1, 2), (2, 0)]
+    assert rows[1, 2]["text"].startswith(rows[1, 1]["text"]) and rows[1, 1]["text"].startswith(rows[1, 0]["text"])
+    got = {r["conv_id"]: r for r in chat.read_examples(full).collect()}
+    for conv, said in ((1, "yesno"), (2, "")):
+        own = "".join(f"{role}\n{text}\n" for c, _, role, text in turns if c == conv)
+        assert got[conv]["turns_sha256"] == hashlib.sha256(own.encode()).hexdigest()
+        assert got[conv]["loss_sha256"] == hashlib.sha256(said.encode()).hexdigest() and got[conv]["loss_chars"] == len(said)
+
+
 @pytest.mark.parametrize("text", ["a", "<|", "<\\|", "<\\\\|x<|", "\\<|\\"])
 def test_escape_is_reversible(text):
     assert chat.unescape(chat.escape(text)) == text and "<|" not in chat.escape(text)
