@@ -14,14 +14,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folia.llm.fitting import fit_logistic, labelled_sample
+from folia.functions.keys import seeded_key
+from folia.llm.fitting import fit_logistic
 from folia.llm.words import shingle_hashes, text_bytes, text_slices, word_hashes
+from folia.operators.ranking import seeded_rank
+from folia.operators.sizing import measured
 
-SAMPLE_ROWS = 6000
 PAIRS = 20000
+# Pairs in which each document of the larger group stands.
+PAIRS_PER_DOCUMENT = 4
 
 _KIND = np.full(256, 7, np.uint8)          # symbols
 _KIND[128:] = 0                            # letters beyond ASCII count as lower case
@@ -75,7 +81,7 @@ class QualityModel:
 
 
 def fit_ranking(features: np.ndarray, better: np.ndarray, pairs: int = PAIRS) -> QualityModel:
-    """Fit on random pairs of a document with ``better`` 1 and one with 0. The
+    """Fit features that are in memory, on random pairs of a document with ``better`` 1 and one with 0. The
     threshold is the score quantile at the share of documents with 0. Where one of
     the two is missing, all documents score alike."""
     mean, scale = features.mean(axis=0), features.std(axis=0) + 1e-6
@@ -95,18 +101,54 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, texts in text_slices(batch.column(0)):
             rows = text_features(texts)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(1).slice(start, len(texts)), pa.array(list(rows), pa.list_(pa.float64()))],
-                names=["label", "features"])
-
-
-def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
-    """Fit on at most ``sample_rows`` labelled documents (``quality`` 1 or 0)."""
-    sample = labelled_sample(docs, labels, "quality", sample_rows)
-    rows = sample.select("text", "label").mapInArrow(_features, "label int, features array<double>").toPandas()
-    if not len(rows):
-        width = text_features(pa.array([""], pa.large_string())).shape[1]
+                [batch.column(1).slice(start, len(texts)), batch.column(2).slice(start, len(texts)),
+                 pa.array(list(rows), pa.list_(pa.float64()))], names=["label", "doc_id", "features"])
+
+
+def preference_pairs(rows: DataFrame, per_row: int = PAIRS_PER_DOCUMENT) -> DataFrame:
+    """``(gap, first)`` from rows ``(doc_id, label, features)``: the features of one document minus
+    those of another, and whether the first is the better one.
+
+    Both groups are put in a seeded order. Each document of the larger group meets ``per_row`` of the smaller
+    group, in turn, so every document stands in a pair. There are no pairs where one group is empty."""
+    keyed = rows.withColumn("_key", seeded_key(7, "pairs", F.col("doc_id")))
+    ranked = measured(seeded_rank(keyed, "_key", by=["label"], rank_col="_rank", tie_col="doc_id").drop("_key"))
+    sizes = {r["label"]: r["count"] for r in ranked.groupBy("label").count().collect()}
+    large, small = (1, 0) if sizes.get(1, 0) >= sizes.get(0, 0) else (0, 1)
+    n = max(sizes.get(small, 0), 1)
+    turn = F.explode(F.sequence(F.lit(0), F.lit(min(per_row, n) - 1)))
+    many = (ranked.filter(F.col("label") == large).select("_rank", F.col("features").alias("_many"), turn.alias("_turn"))
+            .withColumn("_with", (F.col("_rank") - 1 + F.col("_turn") * F.lit(max(n // per_row, 1))) % n + 1))
+    few = ranked.filter(F.col("label") == small).select(F.col("_rank").alias("_with"), F.col("features").alias("_few"))
+    # Every other pair is turned round, so that both outcomes occur.
+    swap = (F.col("_rank") + F.col("_turn")) % 2 == 1
+    gap = F.zip_with("_many", "_few", lambda a, b: F.when(swap, b - a).otherwise(a - b))
+    return many.join(few, "_with").select(gap.alias("gap"), (swap != F.lit(large == 1)).cast("double").alias("first"))
+
+
+def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on every labelled document (``quality`` 1 or 0). Their features are computed once and stored; the
+    threshold is the score quantile at the share of documents with 0."""
+    known = (labels.filter(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
+             .groupBy("doc_id").agg(F.max("quality").cast("int").alias("label")))
+    rows = measured(docs.select("doc_id", "text").join(measured(known), "doc_id").select("text", "label", F.col("doc_id").cast("long"))
+                    .mapInArrow(_features, "label int, doc_id long, features array<double>"))
+    width = text_features(pa.array([""], pa.large_string())).shape[1]
+    at = [F.col("features")[k] for k in range(width)]
+    stats = rows.agg(F.count("*"), F.count_if(F.col("label") == 0), *(F.avg(x) for x in at), *(F.stddev_pop(x) for x in at)).first()
+    if not stats[0]:
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
-    return fit_ranking(np.stack(rows["features"]), rows["label"].to_numpy())
+    mean, scale = np.array(stats[2:2 + width]), np.array(stats[2 + width:]) + 1e-6
+    ends = F.array(*(F.struct(F.lit(float(m)).alias("m"), F.lit(float(s)).alias("s")) for m, s in zip(mean, scale)))
+    scaled = rows.withColumn("features", F.zip_with("features", ends, lambda x, e: (x - e["m"]) / e["s"]))
+    pairs = measured(preference_pairs(scaled))
+    if pairs.isEmpty():
+        return QualityModel(mean, scale, np.zeros(width), 0.0)
+    fit = LogisticRegression(featuresCol="gap", labelCol="first", fitIntercept=False, standardization=False, regParam=1e-3)
+    weights = fit.fit(pairs.select(array_to_vector("gap").alias("gap"), "first")).coefficients.toArray()
+    score = F.aggregate(F.zip_with("features", F.array(*map(F.lit, weights.tolist())), lambda x, w: x * w), F.lit(0.0), lambda a, b: a + b)
+    threshold = scaled.agg(F.percentile_approx(score, stats[1] / stats[0], 100_000)).first()[0]
+    return QualityModel(mean, scale, weights, float(threshold))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

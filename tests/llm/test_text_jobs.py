@@ -211,6 +211,25 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
         assert {(r["doc_id"], r["item_id"]) for r in got} == {(0, 0), (1, 1), (2, 2)}
 
 
+@pytest.mark.parametrize("good, bad", [(30, 7), (3, 20), (1, 1), (5, 0)])
+def test_every_labelled_document_is_compared(spark, good, bad):
+    rows = [(k, int(k < good), [float(k), float(k < good)]) for k in range(good + bad)]
+    pairs = quality.preference_pairs(spark.createDataFrame(rows, "doc_id long, label int, features array<double>")).collect()
+    assert len(pairs) == (max(good, bad) * min(4, good, bad))
+    # The second feature is 1 for the better document, so its difference tells who came first.
+    assert all(p["gap"][1] == (1 if p["first"] else -1) for p in pairs)
+
+
+def test_quality_learns_from_all_labels(spark):
+    # Made-up texts: the worse ones repeat themselves.
+    texts = [" ".join(f"word{(k * 7 + i * (k % 3 > 0)) % 50}" for i in range(40)) for k in range(90)]
+    labels = spark.createDataFrame([(k, int(k % 3 > 0)) for k in range(90)], "doc_id long, quality int")
+    docs = documents(spark, texts)
+    model = quality.train_quality(docs, labels)
+    scores = {r["doc_id"]: r["score"] for r in quality.score_quality(docs, model).collect()}
+    assert all((scores[k] >= 0.5) == (k % 3 > 0) for k in range(90))
+
+
 def test_quality_ranks_held_out_texts():
     rng = random.Random(2)
     texts = [prose(rng, 100) if k % 2 else re.sub(r"\S+", lambda m: m[0] + "###", prose(rng, 100)) for k in range(400)]
