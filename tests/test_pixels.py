@@ -168,3 +168,12 @@ def test_flip_rotate_preset_flips_then_turns_with_reflected_edges():
     # Two places to the right of a row a b c d: c d d c.
     row = np.array([[1, 2, 3, 4]])
     assert px.warp(row, np.zeros((1, 4)), np.arange(2, 6)[None], "reflect").tolist() == [[3, 4, 4, 3]]
+
+
+def test_colour_steps_equal_those_on_every_pixel():
+    img = np.random.default_rng(3).integers(20, 230, (9, 7, 3), dtype=np.uint8)
+    row = {"channel_offset": 0.6, "brightness": 1.3, "flip_h": True}
+    got = apply_preset(img, row, PRESETS["photometric"], np.float32)
+    shifted = np.clip(img[:, ::-1] + 0.6, img.min(), img.max())
+    want = np.clip(shifted * 1.3, 0, 255) * (1 / 127.5) - 1
+    assert got.dtype == np.float32 and (got == want.astype(np.float32)).all()
