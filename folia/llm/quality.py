@@ -98,11 +98,12 @@ def fit_ranking(features: np.ndarray, better: np.ndarray, pairs: int = PAIRS) ->
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start, texts in text_slices(batch.column(0)):
+        for start, texts in text_slices(batch.column(1)):
             rows = text_features(texts)
+            ends = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(1).slice(start, len(texts)), batch.column(2).slice(start, len(texts)),
-                 pa.array(list(rows), pa.list_(pa.float64()))], names=["label", "doc_id", "features"])
+                [batch.column(0).slice(start, len(texts)), pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.ravel()))],
+                names=["doc_id", "features"])
 
 
 def preference_pairs(rows: DataFrame, per_row: int = PAIRS_PER_DOCUMENT) -> DataFrame:
@@ -126,13 +127,20 @@ def preference_pairs(rows: DataFrame, per_row: int = PAIRS_PER_DOCUMENT) -> Data
     return many.join(few, "_with").select(gap.alias("gap"), (swap != F.lit(large == 1)).cast("double").alias("first"))
 
 
+def labelled_features(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(label, doc_id, features)`` of every document with a ``quality`` label. Texts become features before
+    they meet their labels, so no text is shuffled."""
+    known = (labels.filter(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
+             .groupBy("doc_id").agg(F.max("quality").cast("int").alias("label")))
+    named = docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull())
+    featured = named.mapInArrow(_features, f"doc_id {named.schema['doc_id'].dataType.simpleString()}, features array<double>")
+    return featured.join(measured(known), "doc_id").select("label", F.col("doc_id").cast("long"), "features")
+
+
 def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on every labelled document (``quality`` 1 or 0). Their features are computed once and stored; the
     threshold is the score quantile at the share of documents with 0."""
-    known = (labels.filter(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
-             .groupBy("doc_id").agg(F.max("quality").cast("int").alias("label")))
-    rows = measured(docs.select("doc_id", "text").join(measured(known), "doc_id").select("text", "label", F.col("doc_id").cast("long"))
-                    .mapInArrow(_features, "label int, doc_id long, features array<double>"))
+    rows = measured(labelled_features(docs, labels))
     width = text_features(pa.array([""], pa.large_string())).shape[1]
     at = [F.col("features")[k] for k in range(width)]
     stats = rows.agg(F.count("*"), F.count_if(F.col("label") == 0), *(F.avg(x) for x in at), *(F.stddev_pop(x) for x in at)).first()

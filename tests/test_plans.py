@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from folia.llm import quality
 from folia.operators import batches
 from folia.plans import evaluation, exports, manifests
 
@@ -62,3 +63,18 @@ def test_feed_files_are_read_after_the_last_shuffle(spark, tiny_tables, tmp_path
     assert moved and not any("content" in columns for columns in moved)
     want = {r["sample_id"]: bytes(r["content"]) for r in rows.collect()}
     assert {r["sample_id"]: bytes(r["content"]) for r in loaded.collect()} == want and len(want) == 10
+
+
+def test_quality_training_does_not_shuffle_texts(spark):
+    docs = spark.createDataFrame([(1, "a text"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        rows = quality.labelled_features(docs, labels)
+        moved = shuffled_columns(rows)
+    finally:
+        spark.conf.set(limit, before)
+    assert moved and not any("text" in columns for columns in moved)
+    assert {(r["doc_id"], r["label"]) for r in rows.collect()} == {(1, 1), (2, 0)}
