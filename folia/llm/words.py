@@ -1,7 +1,7 @@
 """Words and word shingles of whole Arrow text columns as 64-bit hashes.
 
 Words are runs of characters between ASCII white space, in lower case. All
-work is array arithmetic over the column's own buffer, a few megabytes of text
+work is array arithmetic over the column's own buffer, half a megabyte of text
 at a time, so memory does not grow with the batch.
 """
 
@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 
 _random = np.random.default_rng(20240229)
 _BYTES = _random.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -42,13 +42,12 @@ def mix(x: np.ndarray) -> np.ndarray:
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive parts of a text column of about ``limit`` bytes each (one
     text at least), with the index of their first row. Nulls become empty."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     first = 0
     while first < len(texts):
         done = ends[first - 1] if first else 0
         last = max(first + 1, int(np.searchsorted(ends, done + limit, side="right")))
-        yield first, texts.slice(first, last - first)
+        yield first, pc.fill_null(texts.slice(first, last - first).cast(pa.large_string()), "")
         first = last
 
 

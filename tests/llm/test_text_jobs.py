@@ -401,3 +401,11 @@ def test_numbering_rows_leaves_their_columns_alone(spark, tmp_path):
     spark.range(4).selectExpr("id", "'x' as _file").write.parquet(str(tmp_path / "rows"))
     rows = numbered(spark.read.parquet(str(tmp_path / "rows")), "_row").collect()
     assert len({r["_row"] for r in rows}) == 4 and {r["_file"] for r in rows} == {"x"}
+
+
+def test_text_slices_are_small_and_whole():
+    texts = ["a" * 100_000, None, "b"] * 20
+    parts = list(words.text_slices(pa.array(texts)))
+    assert [start for start, _ in parts] == [sum(len(p) for _, p in parts[:k]) for k in range(len(parts))]
+    assert [t for _, p in parts for t in p.to_pylist()] == [t or "" for t in texts]
+    assert all(sum(map(len, p.to_pylist())) <= 1 << 20 for _, p in parts)
