@@ -10,6 +10,7 @@ import pytest
 
 from folia.functions import pixels as px
 from folia.operators.augment import PRESETS, apply_preset
+from folia.operators.features import colour_backbone
 from folia.plans.exports import preview
 
 
@@ -177,3 +178,18 @@ def test_colour_steps_equal_those_on_every_pixel():
     shifted = np.clip(img[:, ::-1] + 0.6, img.min(), img.max())
     want = np.clip(shifted * 1.3, 0, 255) * (1 / 127.5) - 1
     assert got.dtype == np.float32 and (got == want.astype(np.float32)).all()
+
+
+def test_mirrored_points_equal_mirrored_pixels():
+    img = np.random.default_rng(5).integers(0, 256, (9, 7, 3), dtype=np.uint8)
+    turned = px.affine(img, angle_deg=17.0, zoom_y=1.1)
+    for flips in ((True, False), (False, True), (True, True)):
+        assert (px.affine(img, "nearest", *flips, angle_deg=17.0, zoom_y=1.1) == px.flip(turned, *flips)).all()
+
+
+def test_backbone_averages_blocks_of_pixels():
+    batch = np.random.default_rng(6).uniform(-1, 1, (2, 23, 30, 3))
+    rng = np.random.default_rng(0)
+    bank, bias = rng.standard_normal((3, 96)), rng.uniform(-1, 1, 96)
+    blocks = batch[:, :21, :28].reshape(2, 3, 7, 4, 7, 3).mean(axis=(2, 4))
+    assert np.allclose(colour_backbone()()(batch), np.maximum(blocks @ bank + bias, 0).mean(axis=(1, 2)))
