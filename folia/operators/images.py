@@ -385,12 +385,22 @@ def grid_features(df: DataFrame, side: int, grid: int = 4, scale: float = 1 / 25
     return pixel_map(df, run, [T.StructField(out_col, T.ArrayType(T.DoubleType()))], inputs=_IMAGE_INPUTS)
 
 
+BYTE_VALUES = np.arange(256) / 255.0
+
+
+def colour_moments(img: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and spread of every channel on the 0-1 scale, from how often each of the 256 byte values occurs."""
+    x = img.reshape(-1, img.shape[2])
+    shares = np.stack([np.bincount(channel, minlength=256) for channel in x.T]) / len(x)
+    mean = shares @ BYTE_VALUES
+    return mean, np.sqrt((shares * (BYTE_VALUES - mean[:, None]) ** 2).sum(axis=1))
+
+
 def colour_features(df: DataFrame, out_col: str = "features") -> DataFrame:
     """Nine numbers for each RGB image: mean and spread of every channel on the 0-1 scale, and the
     logarithm of each mean's share of the overall brightness, which exposure does not change."""
     def run(row):
-        x = _image(row).reshape(-1, row["channels"]) / 255.0
-        mean = x.mean(axis=0)
+        mean, spread = colour_moments(_image(row))
         share = np.log(mean + 0.01)
-        return {out_col: np.concatenate([mean, x.std(axis=0), share - share.mean()])}
+        return {out_col: np.concatenate([mean, spread, share - share.mean()])}
     return pixel_map(df, run, [T.StructField(out_col, T.ArrayType(T.DoubleType()))], inputs=_IMAGE_INPUTS, drop=["data"])

@@ -11,6 +11,7 @@ import pytest
 from folia.functions import pixels as px
 from folia.operators.augment import PRESETS, apply_preset
 from folia.operators.features import colour_backbone
+from folia.operators.images import colour_moments
 from folia.plans.exports import preview
 
 
@@ -193,3 +194,10 @@ def test_backbone_averages_blocks_of_pixels():
     bank, bias = rng.standard_normal((3, 96)), rng.uniform(-1, 1, 96)
     blocks = batch[:, :21, :28].reshape(2, 3, 7, 4, 7, 3).mean(axis=(2, 4))
     assert np.allclose(colour_backbone()()(batch), np.maximum(blocks @ bank + bias, 0).mean(axis=(1, 2)))
+
+
+def test_colour_moments_equal_those_of_the_pixels():
+    img = np.random.default_rng(7).integers(0, 256, (11, 6, 3), dtype=np.uint8)
+    mean, spread = colour_moments(img)
+    x = img.reshape(-1, 3) / 255.0
+    assert np.allclose(mean, x.mean(axis=0)) and np.allclose(spread, x.std(axis=0))
