@@ -228,6 +228,18 @@ def write_images(spark: SparkSession, tables_dir: str, work: str | None = None)
                        F.coalesce(F.col("_back") == F.col("_source"), F.lit(False)).alias("same"))
 
 
+# Copies that one task draws. Their pixels pass between Spark and Python together.
+COPIES_PER_TASK = 500
+
+
+def deal_copies(to_draw: DataFrame, n: int) -> DataFrame:
+    """``n`` copies dealt by image. Few bytes make many images, so adaptive execution would put them into
+    one task; and tasks grow in number with the copies, not in size, so each needs the same memory."""
+    spark = to_draw.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n // COPIES_PER_TASK))
+    return to_draw.repartition(tasks, "sample_id")
+
+
 def write_copies(files: DataFrame, copies: DataFrame, out: str, side: int, seed: int) -> DataFrame:
     """Draw each of ``copies`` (``sample_id, source_id, copy_no``) from its source's
     bytes with the geometric preset at ``side x side`` pixels, and store it as
@@ -238,24 +250,22 @@ def write_copies(files: DataFrame, copies: DataFrame, out: str, side: int, seed:
     which is also stored, as ``out-missing``."""
     sources = files.select(F.col("sample_id").alias("source_id"), "label", "file_name", "content")
     to_draw = sources.join(copies.select("sample_id", "source_id", "copy_no"), "source_id")
-    # Few bytes make many images: deal them by image, or adaptive execution puts them into one task.
-    spark = files.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    to_draw = to_draw.repartition(tasks, "sample_id")
-    small = images.decode_rgb(to_draw, size=(side, side), method="nearest")
+    small = images.decode_rgb(deal_copies(to_draw, copies.count()))
     preset = augment.PRESETS["geometric"]
     drawn = augment.draw_params(small, preset, seed=seed, epoch=1, id_col="sample_id")
 
     def render(row):
-        return {"png": px.encode_png(augment.apply_preset(images._image(row), row, preset).astype("uint8"))}
+        img = px.resize(images._image(row), side, side)
+        return {"png": px.encode_png(augment.apply_preset(img, row, preset).astype("uint8"))}
     pngs = pixel_map(drawn, render, [T.StructField("png", T.BinaryType())],
                      inputs=["height", "width", "channels", "data", "angle", "shift_x", "shift_y",
-                             "zoom_x", "zoom_y", "flip_h"])
+                             "zoom_x", "zoom_y", "flip_h"], drop=["data"])
     # A source's id is its label and its file name.
     rel = F.regexp_replace(F.concat("source_id", F.lit("-"), F.col("copy_no").cast("string"), F.lit(".png")),
                            "^([^/]*)/", "$1/aug-")
     write_files(pngs.withColumn("_rel", rel), out, "_rel", "png").write.parquet(out + "-written")
 
+    spark = files.sparkSession
     written = spark.read.parquet(out + "-written").select(F.col("relative_path").alias("_rel"))
     (copies.withColumn("_rel", rel).join(written, "_rel", "left_anti")
      .select("sample_id", "source_id", "copy_no", F.lit("the source does not decode").alias("reason"))

@@ -7,6 +7,7 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from folia.llm import quality
 from folia.operators import batches
@@ -78,3 +79,9 @@ def test_quality_training_does_not_shuffle_texts(spark):
         spark.conf.set(limit, before)
     assert moved and not any("text" in columns for columns in moved)
     assert {(r["doc_id"], r["label"]) for r in rows.collect()} == {(1, 1), (2, 0)}
+
+
+def test_copies_are_dealt_into_tasks_of_bounded_size(spark):
+    few = spark.range(1).select(F.col("id").cast("string").alias("sample_id"))
+    tasks = exports.deal_copies(few, 100_001).rdd.getNumPartitions()
+    assert tasks == 201
