@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from folia.llm import quality
 from folia.operators import batches
-from folia.plans import evaluation, exports, manifests
+from folia.plans import evaluation, exports, manifests, models
 
 
 def formatted_plan(df) -> str:
@@ -85,3 +85,16 @@ def test_copies_are_dealt_into_tasks_of_bounded_size(spark):
     few = spark.range(1).select(F.col("id").cast("string").alias("sample_id"))
     tasks = exports.deal_copies(few, 100_001).rdd.getNumPartitions()
     assert tasks == 201
+
+
+def tasks_with_rows(df) -> int:
+    return df.select(F.spark_partition_id()).distinct().count()
+
+
+def test_training_rows_are_shared_out_over_the_cores(spark):
+    rows = spark.range(20_000).select(F.col("id").cast("string").alias("sample_id"), F.array(F.col("id")).alias("features"))
+    train, holdout = models._holdout(spark, rows.coalesce(1), seed=3)
+    assert tasks_with_rows(train) == 8 and tasks_with_rows(holdout) == 4
+    assert train.unionByName(holdout).select("sample_id").distinct().count() == train.count() + holdout.count() == 20_000
+    small, _ = models._holdout(spark, rows.limit(500), seed=3)
+    assert tasks_with_rows(small) == 1
