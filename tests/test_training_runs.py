@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from folia.operators import images as ops
 from folia.operators import models as heads
-from folia.operators import splits
+from folia.operators import sizing, splits
 from folia.plans import exports, images, models, training
 
 
@@ -119,3 +120,17 @@ def test_photos_of_unknown_classes_stay_in_the_report(spark, sf01):
     known = [r for r in rows if r["known"]]
     assert sum(r["n_correct"] for r in known) >= 0.35 * sum(r["n_photos"] for r in known)
     assert all(r["n_correct"] == 0 for r in rows if not r["known"])
+
+
+def test_the_report_trains_on_rows_shared_out_over_the_cores(spark, tiny_tables, tmp_path, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def watched(train, *args, **kwargs):
+        raise Seen(train.count(), train.select(F.spark_partition_id()).distinct().count())
+    monkeypatch.setattr(heads, "fit_with_validation", watched)
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    with pytest.raises(Seen) as seen:
+        training.folder_to_test_report(spark, tiny_tables, str(tmp_path))
+    rows, tasks = seen.value.args
+    assert tasks == min(8, rows // 100) > 1
