@@ -21,7 +21,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -125,7 +124,9 @@ def _kernel_rows(words: list[str]) -> np.ndarray:
     out = np.zeros((len(words), LETTERS ** 3), np.float32)
     for at, sub, weight in _subsequences(codes, word):
         np.add.at(out, (rows[word[at]], sub), np.float32(weight))
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-6)
+    for part in np.split(out, range(20, len(out), 20)):
+        part /= np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1e-6)
+    return out
 
 
 @dataclass(frozen=True)
@@ -155,7 +156,7 @@ class ToxicityModel:
 def _text_words(text: str) -> set[str]:
     plain = " ".join(filter(None, (re.sub(r"[\W\d_]+", "", w) for w in text.lower().split())))
     # Single letters in a row are one word.
-    return {intern(w) for w in re.sub(r"(?<!\S)(\S) (?=\S(?!\S))", r"\1", plain).split() if 3 <= len(w) <= 40}
+    return {w for w in re.sub(r"(?<!\S)(\S) (?=\S(?!\S))", r"\1", plain).split() if 3 <= len(w) <= 40}
 
 
 def _toxic_share(toxic: int, clean: int, share: float) -> float:
@@ -170,6 +171,22 @@ def _surely_more(toxic: int, clean: int, share: float) -> bool:
     return odds - 2 * np.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5)) > np.log(2)
 
 
+def _fit_words(marks: list[str], words: list[str], sign: np.ndarray, weight: np.ndarray) -> ToxicityModel:
+    """A machine without calibration for words with signs and weights; ``marks`` are the landmarks."""
+    basis = _kernel_rows(marks)
+    values, vectors = np.linalg.eigh(basis @ basis.T + 1e-3 * np.eye(len(marks)))
+    root = vectors / np.sqrt(np.maximum(values, 1e-6))
+    x = np.ones((len(words), len(marks) + 1))
+    for i in range(0, len(words), 60):
+        x[i:i + 60, :-1] = (_kernel_rows(words[i:i + 60]) @ basis.T) @ root
+    fitted = fit_svm(x, sign, weight)
+    del x
+    share = root @ fitted[:-1]
+    # In parts, as each becomes double precision.
+    table = np.concatenate([part.T @ share for part in np.split(basis, 16, axis=1)])
+    return ToxicityModel(table.astype(np.float32), float(fitted[-1]), np.zeros(4))
+
+
 def fit_machine(texts: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS) -> ToxicityModel:
     """Fit on whole texts with labels 1 (toxic) or 0. Where one of the two is
     missing, every text gets the share of toxic ones."""
@@ -178,22 +195,24 @@ def fit_machine(texts: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS)
     flat = ToxicityModel(np.zeros(LETTERS ** 3, np.float32), 0.0, np.array([0, 0, 0, np.log(share / (1 - share))]))
     if not (toxic == 1).any() or not (toxic == 0).any():
         return flat
-    words = [_text_words(t) for t in texts]
     seen = (Counter(), Counter())
     grams = lambda w: {w[i:i + 5] for i in range(len(w) - 4)} | {" " + w[:k] for k in range(3, min(len(w), 8) + 1)}
-    for own in (own for own, label in zip(words, toxic) if label):
+    # In how many texts of either kind the words that both have stand. The words of
+    # clean texts, which are most, are kept once and not for each text.
+    bad, clean, held, both_have = [], set(), Counter(), Counter()
+    for own in (_text_words(t) for t, label in zip(texts, toxic) if label):
         seen[1].update({g for w in own for g in grams(w)})
-    for own in (own for own, label in zip(words, toxic) if not label):
+        held.update(own)
+        bad.append(sorted(own))
+    for own in (_text_words(t) for t, label in zip(texts, toxic) if not label):
         seen[0].update({g for w in own for g in grams(w) if g in seen[1]})
-    # In how many texts of either kind the words that both have stand.
-    held = Counter(w for own, label in zip(words, toxic) if label for w in own)
-    both_have = Counter(w for own, label in zip(words, toxic) if not label for w in own if w in held)
+        both_have.update(w for w in own if w in held)
+        clean |= own
     telling = {w: _toxic_share(held[w], n, share) for w, n in both_have.items() if _surely_more(held[w], n, share)}
     odds = lambda w: max(np.log((seen[1][g] + 0.1) / (seen[0][g] * share / (1 - share) + 0.5)) for g in grams(w))
-    bad = [sorted(own) for own, label in zip(words, toxic) if label]
-    clean = sorted(set().union(*(own for own, label in zip(words, toxic) if not label)) - telling.keys())
+    clean = sorted(clean - telling.keys())
     rank = {w: odds(w) for own in bad for w in own}
-    del words, seen, held
+    del seen, held
     common = both_have.keys() - telling.keys()
     least = min(2.3, max(rank.values(), default=0.0))
     picked = Counter(w for own in bad for w in sorted(own, key=rank.get)[-6:] if (rank[w] >= least or w in telling) and w not in common)
@@ -205,19 +224,13 @@ def fit_machine(texts: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS)
         # Words count as often as toxic texts have them.
         chosen = [w for w, _ in picked.most_common(4000)]
         marks = chosen[:landmarks // 2] + negative[-(landmarks // 2):]
-        basis = _kernel_rows(marks)
-        values, vectors = np.linalg.eigh(basis @ basis.T + 1e-3 * np.eye(len(marks)))
-        root = vectors / np.sqrt(np.maximum(values, 1e-6))
         mixed = [w for w in chosen if w in telling]
         both = chosen + negative + mixed
-        x = np.concatenate([_kernel_rows(both[i:i + 300]) @ basis.T for i in range(0, len(both), 300)]) @ root
-        x = np.column_stack([x, np.ones(len(x))])
         sign = np.repeat([1.0, -1.0], [len(chosen), len(negative) + len(mixed)])
         total = sum(picked[w] for w in chosen)
         weight = np.array([picked[w] * telling.get(w, 1.0) / total for w in chosen] + [1 / len(negative)] * len(negative)
                           + [picked[w] * (1 - telling[w]) / total for w in mixed]) * len(both) / 2
-        fitted = fit_svm(x, sign, weight)
-        model = ToxicityModel((basis.T @ (root @ fitted[:-1])).astype(np.float32), float(fitted[-1]), np.zeros(4))
+        model = _fit_words(marks, both, sign, weight)
         # Next: the clean words it takes for toxic, and each toxic text's highest words.
         order = lambda ws: model.intercept + np.concatenate(
             [word_scores(_spaced(ws[i:i + 20_000]), model.table)[0] for i in range(0, len(ws), 20_000)])
@@ -231,14 +244,14 @@ def fit_machine(texts: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS)
                 score = order(own)
                 again.update(own[i] for i in np.argsort(score)[-6:] if score[i] > 0 and own[i] not in common)
         picked = again or picked
-    evidence = np.concatenate([model.evidence(part) for _, part in text_slices(pa.array(texts, pa.large_string()))])
+    evidence = np.concatenate([model.evidence(part) for _, part in text_slices(pa.array(texts, pa.large_string()), 64 << 10)])
     return ToxicityModel(model.table, model.intercept, fit_logistic(evidence, toxic.astype(float)))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Fit on at most ``sample_rows`` labelled documents (``toxic`` 1 or 0)."""
-    rows = labelled_sample(docs, labels, "toxic", sample_rows).select("text", "label").toPandas()
-    return fit_machine(rows["text"].fillna("").tolist(), rows["label"].to_numpy(dtype=int))
+    rows = labelled_sample(docs, labels, "toxic", sample_rows).select("text", "label").toArrow()
+    return fit_machine(pc.fill_null(rows["text"], "").to_pylist(), rows["label"].to_numpy().astype(int))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

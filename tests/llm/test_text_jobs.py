@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -288,6 +289,17 @@ def test_toxic_words_may_be_spelled_with_spaces():
     assert all((x == y).all() for x, y in zip(joined, apart))
 
 
+def test_toxicity_training_needs_little_memory():
+    # Made-up insults.
+    rng = random.Random(10)
+    texts = [prose(rng, 60) + (" plofferdunk" if k % 4 == 0 else f" {prose(rng, 1)}{'abcdefgh'[k % 8] * 3}") for k in range(400)]
+    tracemalloc.start()
+    toxicity.fit_machine(texts, np.array([int(k % 4 == 0) for k in range(400)]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80 << 20
+
+
 def test_licenses(spark):
     rng = random.Random(1)
     texts = [prose(rng, 30) + "\nReleased under the MIT License.", "Licensed under CC BY-NC 4.0.", prose(rng, 50), "", None,
